@@ -146,12 +146,13 @@ def write_typed_snapshot(df: DataFrame, path: str, mode: str = "errorifexists")
 
 
 # CSV options that keep quoted text, quotes, newlines, spaces and empty text intact.
-# A null is written as an empty field and an empty text as "", so the two stay apart.
+# A null is written as \N and an empty text as "", so the two stay apart on reading.
+CSV_NULL = "\\N"
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "nullValue": "",
+    "nullValue": CSV_NULL,
     "emptyValue": '""',
     "encoding": "UTF-8",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -164,7 +165,7 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "quote": '"',
     "multiLine": "true",
-    "nullValue": "",
+    "nullValue": CSV_NULL,
     "encoding": "UTF-8",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
