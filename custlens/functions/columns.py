@@ -67,3 +67,17 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
     """``num / den``, null when the denominator is 0 or either side is null."""
     d = col(den)
     return F.when(d != 0, col(num).cast(T.DoubleType()) / d.cast(T.DoubleType()))
+
+
+def literal_frame(spark, rows: list[tuple], schema: str | T.StructType):
+    """A small DataFrame of driver-side values built from literals on the JVM.
+
+    Used for cut points, fences, fitted parameters and bracket tables: no Python
+    worker or serialisation is involved, and the plan is a projection of literals.
+    """
+    st = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    if not rows:
+        return spark.createDataFrame([], st)
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, st.fields)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import clamp
+from ..functions.columns import clamp, literal_frame
 from ..sources import snapshot as s
 from .quantiles import approx_quantiles, exact_quantiles
 
@@ -55,7 +55,7 @@ def approx_outlier_fences(df: DataFrame, columns: list[str] | None = None,
 
 def fences_frame(spark, fences: dict) -> DataFrame:
     rows = [(c, float(v[0]), float(v[1]), int(v[2]), int(v[3])) for c, v in fences.items()]
-    return spark.createDataFrame(rows, FENCE_SCHEMA)
+    return literal_frame(spark, rows, FENCE_SCHEMA)
 
 
 def cap_outliers(typed: DataFrame, fences: dict) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.columns import literal_frame
 from ..session import checkpoint_dir
 
 GROUP = "_qgroup"
@@ -137,34 +138,49 @@ def order_statistics(values: DataFrame, wanted: dict[str, Iterable[int]],
     else:
         raise RuntimeError("order statistics did not narrow within the round limit")
 
+    found = finish_positions(values, [(t["g"], t["k"], t["lo"], t["hi"]) for t in targets])
+    out = {}
+    for i, t in enumerate(targets):
+        if i not in found:
+            raise RuntimeError(f"position {t['k']} of {t['g']} not found")
+        out[(t["g"], t["k"])] = found[i]
+    return out
+
+
+def finish_positions(values: DataFrame, targets: list[tuple]) -> dict[int, float]:
+    """Exact values at absolute positions from brackets that should contain them.
+
+    ``targets`` holds ``(group, position, lo, hi)``; ``None`` bounds are open. Every
+    value up to ``hi`` joins its group's (few, broadcast) brackets; values below
+    ``lo`` collapse into one null-keyed count per bracket before the shuffle, so the
+    window that accumulates counts only sorts the distinct values inside the
+    bracket. Returns ``{target index: value}``; a target whose bracket missed its
+    position is absent.
+    """
     spark = values.sparkSession
     bracket_ids: dict[tuple, int] = {}
-    for t in targets:
-        t["bid"] = bracket_ids.setdefault((t["g"], t["lo"], t["hi"]), len(bracket_ids))
-    bschema = "bid int, g string, lo double, hi double"
-    brackets_df = spark.createDataFrame(
-        [(b, g, lo, hi) for (g, lo, hi), b in bracket_ids.items()], bschema)
-    tschema = "bid int, tid int, j long"
-    targets_df = spark.createDataFrame(
-        [(t["bid"], i, t["k"] - t["offset"]) for i, t in enumerate(targets)], tschema)
+    for g, _, lo, hi in targets:
+        bracket_ids.setdefault((g, lo, hi), len(bracket_ids))
+    brackets_df = literal_frame(
+        spark, [(b, g, lo, hi) for (g, lo, hi), b in bracket_ids.items()],
+        "bid int, g string, lo double, hi double")
+    targets_df = literal_frame(
+        spark, [(bracket_ids[(g, lo, hi)], i, int(k)) for i, (g, k, lo, hi) in enumerate(targets)],
+        "bid int, tid int, k long")
     cond = ((F.col(GROUP) == F.col("g"))
-            & (F.col("lo").isNull() | (F.col(VALUE) >= F.col("lo")))
             & (F.col("hi").isNull() | (F.col(VALUE) <= F.col("hi"))))
-    distinct = (values.join(F.broadcast(brackets_df), cond)
-                .groupBy("bid", VALUE).agg(F.count(F.lit(1)).alias("c")))
-    w = (Window.partitionBy("bid").orderBy(VALUE)
+    inside = F.col("lo").isNull() | (F.col(VALUE) >= F.col("lo"))
+    keyed = (values.join(F.broadcast(brackets_df), cond)
+             .select("bid", F.when(inside, F.col(VALUE)).alias("_v")))
+    distinct = keyed.groupBy("bid", "_v").agg(F.count(F.lit(1)).alias("c"))
+    w = (Window.partitionBy("bid").orderBy(F.col("_v").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cum = distinct.withColumn("cum", F.sum("c").over(w))
     picked = (cum.join(F.broadcast(targets_df), "bid")
-              .where((F.col("cum") - F.col("c") <= F.col("j")) & (F.col("j") < F.col("cum")))
-              .select("tid", VALUE).collect())
-    found = {int(r["tid"]): float(r[VALUE]) for r in picked}
-    out = {}
-    for i, t in enumerate(targets):
-        if i not in found:
-            raise RuntimeError(f"position {t['k']} of {t['g']} not found")
-        out[(t["g"], t["k"])] = found[i]
-    return out
+              .where(F.col("_v").isNotNull() & (F.col("cum") - F.col("c") <= F.col("k"))
+                     & (F.col("k") < F.col("cum")))
+              .select("tid", "_v").collect())
+    return {int(r["tid"]): float(r["_v"]) for r in picked}
 
 
 def interpolation_positions(n: int, p: float) -> tuple[int, int, float]:
@@ -182,24 +198,104 @@ def interpolate(lo_value: float, hi_value: float, frac: float) -> float:
     return lo_value + frac * (hi_value - lo_value)
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    **kwargs) -> dict[tuple[str, float], float | None]:
+def _clean(c: str) -> Column:
+    x = F.col(c).cast(T.DoubleType())
+    return F.when(~F.isnan(x), x)
+
+
+def sketch_positions(df: DataFrame, columns: Sequence[str], probs: Sequence[float], accuracy: int
+                     ) -> tuple[dict[str, int], dict[str, list[float]]]:
+    """One job: values per column and sketch values a margin either side of each ``p``."""
+    margin = 3.0 / accuracy
+    fracs = []
+    for p in probs:
+        fracs += [max(0.0, p - margin), min(1.0, p + margin)]
+    frac_array = F.array(*[F.lit(f) for f in fracs])
+    row = df.agg(*[e for i, c in enumerate(columns) for e in (
+        F.count(_clean(c)).alias(f"n{i}"),
+        F.percentile_approx(_clean(c), frac_array, accuracy).alias(f"q{i}"))]).first()
+    counts = {c: int(row[f"n{i}"]) for i, c in enumerate(columns)}
+    sketch = {c: list(row[f"q{i}"]) for i, c in enumerate(columns) if row[f"q{i}"] is not None}
+    return counts, sketch
+
+
+def finish_columns(df: DataFrame, targets: list[tuple]) -> dict[int, float]:
+    """Exact values at absolute positions of columns of ``df`` from brackets around them.
+
+    ``targets`` holds ``(column, position, lo, hi)``. Only values inside a bracket
+    are emitted as rows; the values below each bracket are counted by one
+    aggregate in the same job. A window over each bracket's distinct values,
+    the below-count first, then reads off the positions. Returns
+    ``{target index: value}``; a target whose bracket missed is absent.
+    """
+    spark = df.sparkSession
+    bracket_ids: dict[tuple, int] = {}
+    for c, _, lo, hi in targets:
+        bracket_ids.setdefault((c, lo, hi), len(bracket_ids))
+    members = F.array(*[
+        F.when(_clean(c).between(F.lit(lo), F.lit(hi)),
+               F.struct(F.lit(b).alias("bid"), _clean(c).alias("_v")))
+        for (c, lo, hi), b in bracket_ids.items()])
+    inside = (df.select(F.explode(members).alias("_m")).where(F.col("_m").isNotNull())
+              .select("_m.bid", "_m._v", F.lit(1).cast(T.LongType()).alias("c")))
+    below_counts = df.agg(*[F.count_if(_clean(c) < F.lit(lo)).alias(f"b{b}")
+                            for (c, lo, hi), b in bracket_ids.items()])
+    below = below_counts.select(F.inline(F.array(*[
+        F.struct(F.lit(b).alias("bid"), F.lit(None).cast(T.DoubleType()).alias("_v"),
+                 F.col(f"b{b}").cast(T.LongType()).alias("c"))
+        for b in bracket_ids.values()])))
+    distinct = inside.unionByName(below).groupBy("bid", "_v").agg(F.sum("c").alias("c"))
+    targets_df = literal_frame(
+        spark, [(bracket_ids[(c, lo, hi)], i, int(k)) for i, (c, k, lo, hi) in enumerate(targets)],
+        "bid int, tid int, k long")
+    w = (Window.partitionBy("bid").orderBy(F.col("_v").asc_nulls_first())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cum = distinct.withColumn("cum", F.sum("c").over(w))
+    picked = (cum.join(F.broadcast(targets_df), "bid")
+              .where(F.col("_v").isNotNull() & (F.col("cum") - F.col("c") <= F.col("k"))
+                     & (F.col("k") < F.col("cum")))
+              .select("tid", "_v").collect())
+    return {int(r["tid"]): float(r["_v"]) for r in picked}
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], *,
+                    accuracy: int = 2_000, finish_rows: int = 200_000, **kwargs
+                    ) -> tuple[dict[tuple[str, float], float | None], dict[str, int]]:
     """Linearly interpolated quantiles of several columns; nulls and NaN skipped.
 
-    Returns ``{(column, p): value}``; a column without values gives ``None``.
-    Two small jobs for all columns together at the usual sizes.
+    Returns ``({(column, p): value}, {column: count})``; a column without values
+    gives ``None``. The first job counts the values and brackets each wanted
+    position with the sketch; the second reads the exact values from the
+    brackets. Columns too large for one bracket window, or a bracket that
+    missed, go through the narrowing loop of ``order_statistics``.
     """
-    values = long_values(df, columns)
-    counts = group_counts(values)
-    wanted: dict[str, set[int]] = {}
+    counts, sketch = sketch_positions(df, columns, probs, accuracy)
+    targets, keys = [], []
+    slow: dict[str, set[int]] = {}
     for c in columns:
         n = counts.get(c, 0)
         if n == 0:
             continue
-        for p in probs:
+        small = 6.0 * n / accuracy + 2 <= finish_rows
+        for i, p in enumerate(probs):
             lo, hi, _ = interpolation_positions(n, p)
-            wanted.setdefault(c, set()).update({lo, hi})
-    stats = order_statistics(values, wanted, counts, **kwargs)
+            for k in {lo, hi}:
+                if small:
+                    targets.append((c, k, sketch[c][2 * i], sketch[c][2 * i + 1]))
+                    keys.append((c, k))
+                else:
+                    slow.setdefault(c, set()).add(k)
+    stats: dict[tuple[str, int], float] = {}
+    if targets:
+        found = finish_columns(df, targets)
+        for i, key in enumerate(keys):
+            if i in found:
+                stats[key] = found[i]
+            else:
+                slow.setdefault(key[0], set()).add(key[1])
+    if slow:
+        stats.update(order_statistics(long_values(df, list(slow)), slow, counts,
+                                      accuracy=accuracy, finish_rows=finish_rows, **kwargs))
     out: dict[tuple[str, float], float | None] = {}
     for c in columns:
         n = counts.get(c, 0)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.columns import literal_frame
 from .lifetime import AGE_W, CUSTOMER_ID, FREQUENCY, MONETARY_AVG, RECENCY_W
 from .prepare import top_k
 from .quantiles import approx_quantiles, bin_by_edges, check_edges, quantile_edges
@@ -47,7 +48,7 @@ def assign_tiers(scores: DataFrame, edges: list[float], value: str = CLTV) -> Da
 
 def tier_edges_frame(spark, edges: list[float]) -> DataFrame:
     rows = [(j + 1, float(e), TIER_LABELS[j], TIER_LABELS[j + 1]) for j, e in enumerate(edges)]
-    return spark.createDataFrame(rows, "j int, edge double, lower_tier string, upper_tier string")
+    return literal_frame(spark, rows, "j int, edge double, lower_tier string, upper_tier string")
 
 
 def tier_summary(tiered: DataFrame) -> DataFrame:

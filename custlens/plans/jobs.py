@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import contains_text, money_sum_or_zero, sum_or_zero
+from ..functions.columns import contains_text, literal_frame, money_sum_or_zero, sum_or_zero
 from ..operators import audiences as aud
 from ..operators import lifetime as lt
 from ..operators import models as md
@@ -130,7 +130,7 @@ def top_by_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def _quantile_rows(spark, q: dict, columns, probs) -> DataFrame:
     rows = [(c, float(p), q[(c, p)]) for c in columns for p in probs]
-    return spark.createDataFrame(rows, "column_name string, p double, value double")
+    return literal_frame(spark, rows, "column_name string, p double, value double")
 
 
 def exact_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,7 +199,7 @@ def rfm_bin_edges(spark: SparkSession, folder: str) -> DataFrame:
         for j, p in enumerate(probs, start=1):
             edge = 1 + j * (n - 1) / rfm.QUINTILES if name == rfm.FREQUENCY_RANK else q[(name, p)]
             rows.append((name, j, float(edge)))
-    return spark.createDataFrame(rows, "metric string, j int, edge double")
+    return literal_frame(spark, rows, "metric string, j int, edge double")
 
 
 def _scored(spark, folder, keep_row_count=True):
@@ -411,14 +411,14 @@ def gamma_gamma_loglik(spark: SparkSession, folder: str,
 def bgnbd_fit(spark: SparkSession, folder: str) -> DataFrame:
     fit = md.fit_bgnbd(model_rows(spark, folder))
     p = fit.params
-    return spark.createDataFrame([(fit.n, p.r, p.alpha, p.a, p.b)],
+    return literal_frame(spark, [(fit.n, p.r, p.alpha, p.a, p.b)],
                                  "n bigint, r double, alpha double, a double, b double")
 
 
 def gamma_gamma_fit(spark: SparkSession, folder: str) -> DataFrame:
     fit = md.fit_gamma_gamma(model_rows(spark, folder))
     p = fit.params
-    return spark.createDataFrame([(fit.n, p.p, p.q, p.v)], "n bigint, p double, q double, v double")
+    return literal_frame(spark, [(fit.n, p.p, p.q, p.v)], "n bigint, p double, q double, v double")
 
 
 def expected_purchases(spark: SparkSession, folder: str,
@@ -510,7 +510,7 @@ def cltv_horizons(spark: SparkSession, folder: str, bg: md.BetaGeoParams = DECLA
         raise ValueError(f"{n_settings} settings; at most {MAX_SETTINGS} are scored in one pass")
     rows = settings.collect()
     if not rows:
-        return spark.createDataFrame([], "setting_id bigint, customer_id string, cltv double")
+        return literal_frame(spark, [], "setting_id bigint, customer_id string, cltv double")
     max_months = max(r["months"] for r in rows)
     features = model_rows(spark, folder).select(
         lt.CUSTOMER_ID, md.expected_order_value(gg).alias("_value"),

@@ -8,6 +8,7 @@ into null; it is the only cleaning every later operator relies on.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,9 +131,21 @@ def type_snapshot(df: DataFrame) -> DataFrame:
     return df.withColumns({c: nan_to_null(c) for c in doubles})
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over at least ``min_partitions`` partitions (default: the
+    session's parallelism) when the scan yields fewer, for example a small file with a
+    single row group, and keep that small spread copy cached for the jobs that follow.
+    Large inputs already have many splits and pass through unchanged."""
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The raw snapshot from a Parquet file or folder, validated against the declared types."""
-    return validate_snapshot(spark.read.parquet(path))
+    return spread(validate_snapshot(spark.read.parquet(path)))
 
 
 def read_typed_snapshot(spark: SparkSession, path: str) -> DataFrame:

@@ -114,3 +114,14 @@ def test_approx_quantiles_within_rank_error(spark):
     for p, v in zip(probs, got):
         ranks = np.nonzero(ordered == v)[0] + 1
         assert ranks.size and min(abs(ranks - p * n)) <= 0.001 * n + 1
+
+
+@pytest.mark.parametrize("accuracy,finish_rows", [(10_000, 200_000), (100, 200_000), (50, 30)])
+def test_exact_quantiles_on_every_path(spark, accuracy, finish_rows):
+    rng = np.random.default_rng(19)
+    values = list(np.round(rng.gamma(2.0, 40.0, 5000), 2)) + [0.0] * 1500 + [None] * 30
+    df = frame(spark, values).repartition(6)
+    probs = [0.0, 0.01, 0.2, 0.5, 0.77, 0.99, 1.0]
+    q, counts = qt.exact_quantiles(df, ["v"], probs, accuracy=accuracy, finish_rows=finish_rows)
+    for p in probs:
+        assert q[("v", p)] == pytest.approx(numpy_quantile(values, p), rel=1e-12, abs=1e-12)
