@@ -14,11 +14,11 @@ def lgamma(x: float) -> float:
 
 
 def digamma(x: float) -> float:
-    """psi(x) for x > 0: recurrence up to x >= 6, then the asymptotic series."""
+    """psi(x) for x > 0: recurrence up to x >= 10, then the asymptotic series."""
     if x <= 0:
         raise ValueError("digamma needs x > 0")
     result = 0.0
-    while x < 6.0:
+    while x < 10.0:
         result -= 1.0 / x
         x += 1.0
     f = 1.0 / (x * x)
@@ -27,11 +27,11 @@ def digamma(x: float) -> float:
 
 
 def trigamma(x: float) -> float:
-    """psi'(x) for x > 0: recurrence up to x >= 6, then the asymptotic series."""
+    """psi'(x) for x > 0: recurrence up to x >= 10, then the asymptotic series."""
     if x <= 0:
         raise ValueError("trigamma needs x > 0")
     result = 0.0
-    while x < 6.0:
+    while x < 10.0:
         result += 1.0 / (x * x)
         x += 1.0
     f = 1.0 / (x * x)

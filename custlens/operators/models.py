@@ -226,12 +226,21 @@ def _bgnbd_gamma_sums(hist: dict[int, int], p: np.ndarray) -> dict:
 
 # ---------------------------------------------------------------- optimiser
 
-def _newton_minimise(evaluate, theta0: np.ndarray, tol: float, max_iter: int, name: str):
+def _newton_minimise(evaluate, theta0: np.ndarray, tol: float, max_iter: int, name: str,
+                     step_tol: float = 1e-7):
     """Damped Newton on log-parameters; ``evaluate(theta) -> (F, grad, hess)`` in theta.
 
     Each evaluation is one Spark aggregate. Steps are Levenberg-damped until the
     Hessian is positive definite and halved until the objective decreases.
-    Stops on the gradient, never on parameter change.
+
+    Converged means either the largest gradient entry is below ``tol``, or the
+    Hessian is positive definite without damping and the full Newton step, the
+    local estimate of the distance to the optimum, is below ``step_tol`` in every
+    log-parameter (a relative error of ``step_tol`` in every parameter). The
+    second test matters near the optimum of large sums: there the decrease a
+    gradient of ``tol`` promises is far below the rounding of the objective, so
+    no line search can reach it, while the Newton step still measures how close
+    the parameters are. Damped or halved steps never count as convergence.
     """
     theta = np.array(theta0, dtype=float)
     f, g, h = evaluate(theta)
@@ -249,6 +258,8 @@ def _newton_minimise(evaluate, theta0: np.ndarray, tol: float, max_iter: int, na
                 mu = max(2 * mu, 1e-6 * max(1.0, float(np.max(np.abs(np.diag(h))))))
         step = -np.linalg.solve(h + mu * eye, g)
         largest = float(np.max(np.abs(step)))
+        if mu == 0.0 and largest < step_tol:
+            return theta + step, f, it, gnorm
         if largest > 3.0:
             step *= 3.0 / largest
         scale, accepted = 1.0, False
@@ -261,9 +272,6 @@ def _newton_minimise(evaluate, theta0: np.ndarray, tol: float, max_iter: int, na
                 break
             scale *= 0.5
         if not accepted:
-            gnorm = float(np.max(np.abs(g)))
-            if gnorm < tol * 100:
-                return theta, f, it, gnorm
             raise ModelFitError(f"{name} fit stalled: no descent step (gradient {gnorm:.3g})")
     gnorm = float(np.max(np.abs(g)))
     if gnorm < tol:
