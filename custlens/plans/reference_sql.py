@@ -214,7 +214,7 @@ ORDER BY total_customer_value DESC NULLS LAST, master_id LIMIT 10""")
 TOP_BY_ORDERS = _with(PREPARED, """SELECT master_id, total_order_num FROM prepared
 ORDER BY total_order_num DESC NULLS LAST, master_id LIMIT 10""")
 EXACT_QUANTILES = _with(TYPED, _union_rows(
-    "SELECT '{c}' AS column_name, unnest([0.01, 0.25, 0.5, 0.75, 0.99]) AS p, "
+    "SELECT '{c}' AS column_name, unnest([0.01, 0.25, 0.5, 0.75, 0.99]::DOUBLE[]) AS p, "
     "unnest(quantile_cont({c}, [0.01, 0.25, 0.5, 0.75, 0.99])) AS value FROM typed",
     ["order_num_total_ever_online", "order_num_total_ever_offline",
      "customer_value_total_ever_online", "customer_value_total_ever_offline"]))

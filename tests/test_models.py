@@ -127,3 +127,33 @@ def test_horizon_setting_one_reproduces_cltv_scores(spark, sf0001):
     b = sorted(scores.select("customer_id", "cltv").collect())
     assert len(a) == len(b)
     assert all(x[0] == y[0] and x[1] == pytest.approx(y[1], rel=1e-9) for x, y in zip(a, b))
+
+
+def test_newton_stops_on_a_tiny_newton_step_when_the_gradient_has_a_floor():
+    # Quadratic with its minimum at theta = (1, -2), but every gradient carries
+    # an error of 2e-8 whose sign changes from one evaluation to the next, as
+    # rounding in large sums does: the gradient test alone can never pass, the
+    # Newton step test must.
+    centre = np.array([1.0, -2.0])
+    hess = np.array([[2.0, 0.3], [0.3, 1.0]])
+    calls = []
+
+    def evaluate(theta):
+        calls.append(1)
+        d = theta - centre
+        bias = np.array([2e-8, -2e-8]) * (-1) ** len(calls)
+        return 0.5 * float(d @ hess @ d), hess @ d + bias, hess
+
+    theta, _, iters, gnorm = md._newton_minimise(evaluate, np.zeros(2), 1e-8, 50, "test")
+    assert gnorm >= 1e-8
+    assert iters < 10
+    assert theta == pytest.approx(centre, abs=1e-6)
+
+
+def test_newton_fails_rather_than_returning_when_it_cannot_descend():
+    def evaluate(theta):
+        # A gradient that points the wrong way: no step ever lowers the objective.
+        return float(theta @ theta), -2 * theta - 1.0, np.eye(len(theta))
+
+    with pytest.raises(md.ModelFitError):
+        md._newton_minimise(evaluate, np.ones(2), 1e-8, 50, "test")
