@@ -465,41 +465,43 @@ def series_terms(params: BetaGeoParams, t_max: float, x_min: float = 0.0,
 HORNER_MAX_TERMS = 48
 
 
-def _hyp2f1(a_: float, b_: float, c: Column, z: Column, terms: int) -> Column:
-    """2F1(a_, b_; c; z) truncated after ``terms`` terms.
+def _hyp2f1(a_: float, b_: float, c: str, z: str, terms: int) -> str:
+    """SQL text of 2F1(a_, b_; c; z) truncated after ``terms`` terms.
 
     Short series use Horner form, ``1 + k1 (1 + k2 (1 + ...))`` with
     ``k_j = (a_+j-1)(b_+j-1) z / ((c+j-1) j)``: plain arithmetic that Spark
     compiles into generated code. Long series (small ``alpha`` with long
     horizons) run the same recurrence in an ``aggregate`` loop instead of one
-    deeply nested expression.
+    deeply nested expression. ``c`` and ``z`` are SQL expressions.
+
+    The series is written as SQL text and parsed once: building the same tree
+    one column operation at a time costs a round trip to the JVM per node.
     """
-    one = F.lit(1.0)
     if terms <= HORNER_MAX_TERMS:
-        inner = one
+        inner = "1.0D"
         for j in range(terms - 1, 0, -1):
             coef = (a_ + j - 1) * (b_ + j - 1) / j
-            inner = one + F.lit(coef) * z / (c + F.lit(float(j - 1))) * inner
+            inner = f"(1.0D + {_num(coef)} * {z} / ({c} + {_num(float(j - 1))}) * {inner})"
         return inner
-    init = F.struct(one.alias("u"), one.alias("s"))
+    jd = "CAST(_j AS DOUBLE)"
+    u = f"_acc.u * ({_num(a_)} + {jd}) * ({_num(b_)} + {jd}) * {z} / (({c} + {jd}) * ({jd} + 1.0D))"
+    return (f"aggregate(sequence(0, {terms - 2}), named_struct('u', 1.0D, 's', 1.0D), "
+            f"(_acc, _j) -> named_struct('u', {u}, 's', _acc.s + {u}), _acc -> _acc.s)")
 
-    def step(acc, j):
-        jd = j.cast(T.DoubleType())
-        u = acc["u"] * (F.lit(a_) + jd) * (F.lit(b_) + jd) * z / ((c + jd) * (jd + one))
-        return F.struct(u.alias("u"), (acc["s"] + u).alias("s"))
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(terms - 2)), init, step, lambda acc: acc["s"])
+def _expected_purchases_at(r, alpha, a, b, t: str, x: str, tx: str, big_t: str, terms) -> str:
+    """SQL text of Y(t) for one parameter set; ``t``, ``x``, ``tx``, ``big_t`` are SQL."""
+    c = f"({_num(a + b - 1.0)} + {x})"
+    z = f"({t} / ({_num(alpha)} + {big_t} + {t}))"
+    h = f"(exp({_num(a - 1.0)} * ln(1.0D - {z})) * {_hyp2f1(a + b - 1.0 - r, a - 1.0, c, z, terms)})"
+    log_odds = (f"({_num(math.log(a))} - ln({_num(b - 1.0)} + {x}) + ({_num(r)} + {x}) * "
+                f"(ln({_num(alpha)} + {big_t}) - ln({_num(alpha)} + {tx})))")
+    denom = f"(1.0D + CASE WHEN {x} > 0 THEN exp({log_odds}) ELSE 0.0D END)"
+    return f"({c} / {_num(a - 1.0)} * (1.0D - {h}) / {denom})"
 
 
-def _expected_purchases_at(r, alpha, a, b, t_weeks, x, tx, big_t, terms) -> Column:
-    c = F.lit(a + b - 1.0) + x
-    t = t_weeks if isinstance(t_weeks, Column) else F.lit(float(t_weeks))
-    z = t / (F.lit(alpha) + big_t + t)
-    h = F.exp(F.lit(a - 1.0) * F.log(F.lit(1.0) - z)) * _hyp2f1(a + b - 1.0 - r, a - 1.0, c, z, terms)
-    log_odds = (F.lit(math.log(a)) - F.log(F.lit(b - 1.0) + x)
-                + (F.lit(r) + x) * (F.log(F.lit(alpha) + big_t) - F.log(F.lit(alpha) + tx)))
-    denom = F.lit(1.0) + F.when(x > 0, F.exp(log_odds)).otherwise(F.lit(0.0))
-    return c / F.lit(a - 1.0) * (F.lit(1.0) - h) / denom
+def _column_sql(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def expected_purchases(params: BetaGeoParams, t_weeks: float, x: str = FREQUENCY,
@@ -512,22 +514,23 @@ def expected_purchases(params: BetaGeoParams, t_weeks: float, x: str = FREQUENCY
     """
     if t_weeks == 0:
         return F.lit(0.0)
-    xs = F.col(x).cast(T.DoubleType())
-    txs, ts = F.col(tx), F.col(big_t)
-    return _expected_purchases(params, t_weeks, xs, txs, ts, terms)
+    xs = f"CAST({_column_sql(x)} AS DOUBLE)"
+    return F.expr(_expected_purchases(params, t_weeks, _num(float(t_weeks)), xs,
+                                      _column_sql(tx), _column_sql(big_t), terms))
 
 
-def _expected_purchases(params, t_weeks, xs, txs, ts, terms=None) -> Column:
+def _expected_purchases(params, t_max, t, xs, txs, ts, terms=None) -> str:
+    """SQL text of Y(t); ``t_max`` bounds ``t`` and fixes the number of series terms."""
     r, alpha, a, b = params.r, params.alpha, params.a, params.b
     if terms is None:
         near = [BetaGeoParams(r, alpha, 1.0 - 1e-6, b), BetaGeoParams(r, alpha, 1.0 + 1e-6, b)]
-        terms = max(series_terms(q, float(t_weeks)) for q in
+        terms = max(series_terms(q, float(t_max)) for q in
                     (near if abs(a - 1.0) < 1e-6 else [params]))
     if abs(a - 1.0) < 1e-6:
-        lo = _expected_purchases_at(r, alpha, 1.0 - 1e-6, b, t_weeks, xs, txs, ts, terms)
-        hi = _expected_purchases_at(r, alpha, 1.0 + 1e-6, b, t_weeks, xs, txs, ts, terms)
-        return (lo + hi) / F.lit(2.0)
-    return _expected_purchases_at(r, alpha, a, b, t_weeks, xs, txs, ts, terms)
+        lo = _expected_purchases_at(r, alpha, 1.0 - 1e-6, b, t, xs, txs, ts, terms)
+        hi = _expected_purchases_at(r, alpha, 1.0 + 1e-6, b, t, xs, txs, ts, terms)
+        return f"(({lo} + {hi}) / 2.0D)"
+    return _expected_purchases_at(r, alpha, a, b, t, xs, txs, ts, terms)
 
 
 def expected_purchases_by_month(params: BetaGeoParams, months: int,
@@ -541,12 +544,11 @@ def expected_purchases_by_month(params: BetaGeoParams, months: int,
     near = [BetaGeoParams(r, alpha, 1.0 - 1e-6, b), BetaGeoParams(r, alpha, 1.0 + 1e-6, b)]
     terms = max(series_terms(q, months * weeks_per_month)
                 for q in (near if abs(a - 1.0) < 1e-6 else [params]))
-    xs = F.col(FREQUENCY).cast(T.DoubleType())
-    txs, ts = F.col(RECENCY_W), F.col(AGE_W)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(months)),
-        lambda i: _expected_purchases(params, i.cast(T.DoubleType()) * F.lit(weeks_per_month),
-                                      xs, txs, ts, terms))
+    xs = f"CAST({_column_sql(FREQUENCY)} AS DOUBLE)"
+    t = f"(CAST(_i AS DOUBLE) * {_num(weeks_per_month)})"
+    y = _expected_purchases(params, months * weeks_per_month, t, xs, _column_sql(RECENCY_W),
+                            _column_sql(AGE_W), terms)
+    return F.expr(f"transform(sequence(0, {months}), _i -> {y})")
 
 
 def expected_order_value(params: GammaGammaParams, x: Column | None = None,

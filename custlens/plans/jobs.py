@@ -30,7 +30,7 @@ from ..operators import quantiles as qt
 from ..operators import rfm
 from ..operators import tiers as tr
 from ..operators.joins import attach_per_key
-from ..session import run_folder
+from ..session import run_concurrently, run_folder
 from ..sources import snapshot as s
 
 SNAPSHOT = "shopper_profiles"
@@ -339,18 +339,23 @@ def rfm_campaign_run(spark: SparkSession, folder: str, out_dir: str | None = Non
     side["channel_summary"] = pr.channel_summary(prepared)
     side["top_by_spend"] = pr.top_k(prepared, pr.TOTAL_VALUE, 10)
     side["top_by_orders"] = pr.top_k(prepared, pr.TOTAL_ORDERS, 10)
-    for name, frame in side.items():
-        s.write_csv(frame, f"{out}/{name}", single_file=True)
     as_of = pr.analysis_date_value(prepared)
     metrics = rfm.rfm_metrics(prepared, as_of, keep_row_count=True)
     segmented = rfm.rfm_segments(rfm.rfm_scores(metrics, keep=[rfm.ROW_COUNT]))
-    s.write_csv(rfm.rfm_segment_summary(segmented), f"{out}/rfm_segment_summary", single_file=True)
+    side["rfm_segment_summary"] = rfm.rfm_segment_summary(segmented)
     table = rfm.attach_interests(segmented, prepared).persist(StorageLevel.MEMORY_AND_DISK)
-    s.write_csv(table, f"{out}/rfm_table")
     new_brand = aud.audience_new_brand(table)
     discount = aud.audience_discount(table)
-    s.write_csv(new_brand, f"{out}/audience_new_brand")
-    s.write_csv(discount, f"{out}/audience_discount")
+    writes = {name: (lambda name=name, frame=frame: s.write_csv(frame, f"{out}/{name}", single_file=True))
+              for name, frame in side.items()}
+    # Writing the RFM table fills its cache; the audiences read it afterwards.
+    first = {name: writes.pop(name) for name in ("table_shape", "column_profile", "null_counts",
+                                                 "describe_numeric")}
+    first["rfm_table"] = lambda: s.write_csv(table, f"{out}/rfm_table")
+    run_concurrently(first)
+    writes["audience_new_brand"] = lambda: s.write_csv(new_brand, f"{out}/audience_new_brand")
+    writes["audience_discount"] = lambda: s.write_csv(discount, f"{out}/audience_discount")
+    run_concurrently(writes)
     return (new_brand.select(F.lit("new_brand").alias("audience"), s.ID)
             .unionByName(discount.select(F.lit("discount").alias("audience"), s.ID)))
 
@@ -591,8 +596,11 @@ def customer_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 def fit_and_score(features: DataFrame, month: int = 6) -> tuple[DataFrame, dict]:
     """Fit both models on the model rows, score them for ``month`` months and tier them."""
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
-    bg_fit = md.fit_bgnbd(features, penalizer=md.BGNBD_PENALTY)
-    gg_fit = md.fit_gamma_gamma(features, penalizer=md.GAMMA_GAMMA_PENALTY)
+    features.count()  # fill the cache once before both fits read it side by side
+    fits = run_concurrently({
+        "bgnbd": lambda: md.fit_bgnbd(features, penalizer=md.BGNBD_PENALTY),
+        "gamma_gamma": lambda: md.fit_gamma_gamma(features, penalizer=md.GAMMA_GAMMA_PENALTY)})
+    bg_fit, gg_fit = fits["bgnbd"], fits["gamma_gamma"]
     scores = md.score_lifetime(features, bg_fit.params, gg_fit.params, month)
     scores = scores.select(*SCORE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     edges = tr.tier_edges(scores)
@@ -629,9 +637,10 @@ def cltv_report_run(spark: SparkSession, folder: str, out_dir: str | None = None
     side["top_expected_6m"] = pr.top_k(tiered, "exp_sales_6_month", 10, id_col=lt.CUSTOMER_ID)
     side["top_expected_value"] = pr.top_k(tiered, "exp_average_value", 10, id_col=lt.CUSTOMER_ID)
     side["top_cltv"] = tr.top_lifetime_value(tiered, 20)
-    for name, frame in side.items():
-        s.write_csv(frame, f"{out}/{name}", single_file=name != "cap_outliers")
     summary = tr.tier_summary(tiered)
-    s.write_csv(tiered, f"{out}/cltv_table")
-    s.write_csv(summary, f"{out}/cltv_tier_summary", single_file=True)
+    side["cltv_tier_summary"] = summary
+    writes = {name: (lambda name=name, frame=frame: s.write_csv(
+        frame, f"{out}/{name}", single_file=name != "cap_outliers")) for name, frame in side.items()}
+    writes["cltv_table"] = lambda: s.write_csv(tiered, f"{out}/cltv_table")
+    run_concurrently(writes)
     return summary

@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+R = TypeVar("R")
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -63,3 +69,23 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty output folder for one run of a job, under the checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks: dict[str, Callable[[], R]], workers: int = 4) -> dict[str, R]:
+    """Run independent Spark actions from several driver threads; ``{name: result}``.
+
+    Spark schedules jobs from different threads side by side, so small
+    independent jobs (model fits made of many short aggregates, summary
+    exports) share the executors instead of queueing one after another. Each
+    thread inherits the caller's local properties (job group, scheduler pool).
+    The first failure is raised after every task has finished.
+    """
+    if len(tasks) <= 1 or workers <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(inheritable_thread_target(task)) for name, task in tasks.items()}
+        done = {name: future.exception() for name, future in futures.items()}
+    for name, error in done.items():
+        if error is not None:
+            raise error
+    return {name: future.result() for name, future in futures.items()}
