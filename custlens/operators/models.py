@@ -106,10 +106,23 @@ def bgnbd_gamma_part(params: BetaGeoParams, x: int) -> float:
             - lgamma(a + b + x) + r * math.log(params.alpha))
 
 
-def frequency_histogram(df: DataFrame, x_col: str = FREQUENCY, weight: str | None = None) -> dict[int, int]:
-    """Rows per distinct order count; bounded by the number of distinct counts."""
+MAX_DISTINCT_FREQUENCIES = 100_000
+
+
+def frequency_histogram(df: DataFrame, x_col: str = FREQUENCY, weight: str | None = None,
+                        max_distinct: int = MAX_DISTINCT_FREQUENCIES) -> dict[int, int]:
+    """Rows per distinct order count, brought to the driver.
+
+    Capped order counts take few distinct values, whatever the number of rows.
+    At most ``max_distinct`` are accepted (the driver holds the histogram and
+    the log-gamma lookups built from it); more raise ``ValueError``: cap the
+    order counts first.
+    """
     w = F.sum(F.col(weight)) if weight else F.count(F.lit(1))
-    rows = df.groupBy(x_col).agg(w.alias("n")).collect()
+    rows = df.groupBy(x_col).agg(w.alias("n")).limit(max_distinct + 1).collect()
+    if len(rows) > max_distinct:
+        raise ValueError(f"more than {max_distinct} distinct order counts; "
+                         "cap the order counts before fitting")
     hist = {}
     for row in rows:
         x = row[x_col]

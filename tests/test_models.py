@@ -157,3 +157,10 @@ def test_newton_fails_rather_than_returning_when_it_cannot_descend():
 
     with pytest.raises(md.ModelFitError):
         md._newton_minimise(evaluate, np.ones(2), 1e-8, 50, "test")
+
+
+def test_frequency_histogram_refuses_too_many_distinct_counts(spark):
+    df = spark.range(1, 51).selectExpr("id AS frequency")
+    assert md.frequency_histogram(df, max_distinct=50) == {i: 1 for i in range(1, 51)}
+    with pytest.raises(ValueError, match="distinct order counts"):
+        md.frequency_histogram(df, max_distinct=49)
