@@ -593,13 +593,19 @@ def customer_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- full lifetime-value job
 
-def fit_and_score(features: DataFrame, month: int = 6) -> tuple[DataFrame, dict]:
-    """Fit both models on the model rows, score them for ``month`` months and tier them."""
+def fit_models(features: DataFrame) -> tuple[DataFrame, dict[str, md.FitResult]]:
+    """Cache the model rows and fit BG/NBD (penalty 0.001) and Gamma-Gamma (0.01) side by side."""
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
     features.count()  # fill the cache once before both fits read it side by side
     fits = run_concurrently({
         "bgnbd": lambda: md.fit_bgnbd(features, penalizer=md.BGNBD_PENALTY),
         "gamma_gamma": lambda: md.fit_gamma_gamma(features, penalizer=md.GAMMA_GAMMA_PENALTY)})
+    return features, fits
+
+
+def fit_and_score(features: DataFrame, month: int = 6) -> tuple[DataFrame, dict]:
+    """Fit both models on the model rows, score them for ``month`` months and tier them."""
+    features, fits = fit_models(features)
     bg_fit, gg_fit = fits["bgnbd"], fits["gamma_gamma"]
     scores = md.score_lifetime(features, bg_fit.params, gg_fit.params, month)
     scores = scores.select(*SCORE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
@@ -619,6 +625,28 @@ def cltv_prediction(spark: SparkSession, folder: str, month: int = 6, out_dir: s
     return tiered
 
 
+def model_fit_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """How both fits converged, one row per fitted parameter: rows used, the penalised
+    objective at the optimum, Newton iterations, the largest gradient entry (in
+    log-parameters) and the parameter's value. Lets a scheduled run check its fits
+    without reading logs."""
+    _, fits = fit_models(model_rows(spark, folder))
+    rows = []
+    for model, fit in fits.items():
+        for name, value in fit.params.__dict__.items():
+            rows.append((model, fit.n, fit.objective, fit.iterations, fit.gradient_norm,
+                         name, float(value)))
+    return literal_frame(spark, rows, "model string, n bigint, objective double, iterations int, "
+                                      "gradient_norm double, parameter string, value double")
+
+
+def cltv_horizons_fitted(spark: SparkSession, folder: str) -> DataFrame:
+    """CLTV of every model row under every horizon and discount setting, with both
+    models fitted on the same rows instead of declared parameters."""
+    _, fits = fit_models(model_rows(spark, folder))
+    return cltv_horizons(spark, folder, fits["bgnbd"].params, fits["gamma_gamma"].params)
+
+
 def cltv_report_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The whole lifetime-value report with fitted models; returns the tier summary."""
     out = out_dir or run_folder(spark, "cltv_report_run")

@@ -164,3 +164,26 @@ def test_frequency_histogram_refuses_too_many_distinct_counts(spark):
     assert md.frequency_histogram(df, max_distinct=50) == {i: 1 for i in range(1, 51)}
     with pytest.raises(ValueError, match="distinct order counts"):
         md.frequency_histogram(df, max_distinct=49)
+
+
+def test_fit_diagnostics_report_the_fits_of_the_fit_queries(spark, sf0001):
+    diag = jobs.model_fit_diagnostics(spark, sf0001).collect()
+    assert sorted((r["model"], r["parameter"]) for r in diag) == sorted(
+        [("bgnbd", p) for p in ("r", "alpha", "a", "b")] + [("gamma_gamma", p) for p in ("p", "q", "v")])
+    bg = jobs.bgnbd_fit(spark, sf0001).first()
+    gg = jobs.gamma_gamma_fit(spark, sf0001).first()
+    for r in diag:
+        fit = bg if r["model"] == "bgnbd" else gg
+        assert r["n"] == fit["n"]
+        assert r["value"] == pytest.approx(fit[r["parameter"]], rel=1e-9)
+        assert r["iterations"] >= 1
+        assert r["gradient_norm"] < 1e-6
+
+
+def test_fitted_horizon_setting_one_reproduces_cltv_prediction(spark, sf0001):
+    horizons = jobs.cltv_horizons_fitted(spark, sf0001).where("setting_id = 1")
+    tiered = jobs.cltv_prediction(spark, sf0001, export=False)
+    a = sorted(horizons.select("customer_id", "cltv").collect())
+    b = sorted(tiered.select("customer_id", "cltv").collect())
+    assert len(a) == len(b) > 0
+    assert all(x[0] == y[0] and x[1] == pytest.approx(y[1], rel=1e-9) for x, y in zip(a, b))
