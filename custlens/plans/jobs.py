@@ -335,7 +335,9 @@ def rfm_campaign_run(spark: SparkSession, folder: str, out_dir: str | None = Non
             "null_counts": pf.null_counts(raw)}
     doubles = [f.name for f in raw.schema.fields if isinstance(f.dataType, T.DoubleType)]
     side["describe_numeric"] = pf.describe_numeric(raw, doubles)
-    prepared = pr.add_totals(s.type_snapshot(raw)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Not cached: typing is a cheap projection, and each later pass reads only the
+    # columns it needs (small single-split inputs are already cached by read_snapshot).
+    prepared = pr.add_totals(s.type_snapshot(raw))
     side["channel_summary"] = pr.channel_summary(prepared)
     side["top_by_spend"] = pr.top_k(prepared, pr.TOTAL_VALUE, 10)
     side["top_by_orders"] = pr.top_k(prepared, pr.TOTAL_ORDERS, 10)
@@ -654,7 +656,7 @@ def cltv_report_run(spark: SparkSession, folder: str, out_dir: str | None = None
     doubles = [f.name for f in raw.schema.fields if isinstance(f.dataType, T.DoubleType)]
     side = {"table_shape": pf.table_shape(raw), "column_profile": pf.column_profile(raw),
             "describe_numeric": pf.describe_numeric(raw, doubles), "null_counts": pf.null_counts(raw)}
-    typed = s.type_snapshot(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = s.type_snapshot(raw)  # not cached, as in rfm_campaign_run
     fences = ol.outlier_fences(typed)
     side["outlier_fences"] = ol.fences_frame(spark, fences)
     capped = ol.cap_outliers(typed, fences)
