@@ -478,19 +478,21 @@ def series_terms(params: BetaGeoParams, t_max: float, x_min: float = 0.0,
 HORNER_MAX_TERMS = 48
 
 
-def _hyp2f1(a_: float, b_: float, c: str, z: str, terms: int) -> str:
+def _hyp2f1(a_: float, b_: float, c: str, z: str, terms: int, horner: bool = False) -> str:
     """SQL text of 2F1(a_, b_; c; z) truncated after ``terms`` terms.
 
     Short series use Horner form, ``1 + k1 (1 + k2 (1 + ...))`` with
     ``k_j = (a_+j-1)(b_+j-1) z / ((c+j-1) j)``: plain arithmetic that Spark
     compiles into generated code. Long series (small ``alpha`` with long
     horizons) run the same recurrence in an ``aggregate`` loop instead of one
-    deeply nested expression. ``c`` and ``z`` are SQL expressions.
+    deeply nested expression; ``horner`` keeps Horner form at any length, for
+    use inside higher-order functions, which are interpreted either way.
+    ``c`` and ``z`` are SQL expressions.
 
     The series is written as SQL text and parsed once: building the same tree
     one column operation at a time costs a round trip to the JVM per node.
     """
-    if terms <= HORNER_MAX_TERMS:
+    if horner or terms <= HORNER_MAX_TERMS:
         inner = "1.0D"
         for j in range(terms - 1, 0, -1):
             coef = (a_ + j - 1) * (b_ + j - 1) / j
@@ -502,15 +504,26 @@ def _hyp2f1(a_: float, b_: float, c: str, z: str, terms: int) -> str:
             f"(_acc, _j) -> named_struct('u', {u}, 's', _acc.s + {u}), _acc -> _acc.s)")
 
 
-def _expected_purchases_at(r, alpha, a, b, t: str, x: str, tx: str, big_t: str, terms) -> str:
-    """SQL text of Y(t) for one parameter set; ``t``, ``x``, ``tx``, ``big_t`` are SQL."""
+def _expected_purchases_at(r, alpha, a, b, t: str, x: str, tx: str, big_t: str, terms,
+                           horner: bool = False) -> str:
+    """SQL text of Y(t) for one parameter set; ``t``, ``x``, ``tx``, ``big_t`` are SQL.
+
+    With ``horner`` (used inside higher-order functions, which Spark interprets
+    without eliminating common subexpressions) ``c`` and ``z`` are computed once
+    and bound to a lambda variable instead of being repeated at every series term.
+    """
     c = f"({_num(a + b - 1.0)} + {x})"
     z = f"({t} / ({_num(alpha)} + {big_t} + {t}))"
-    h = f"(exp({_num(a - 1.0)} * ln(1.0D - {z})) * {_hyp2f1(a + b - 1.0 - r, a - 1.0, c, z, terms)})"
+    c_ref, z_ref = ("_v.c", "_v.z") if horner else (c, z)
+    series = _hyp2f1(a + b - 1.0 - r, a - 1.0, c_ref, z_ref, terms, horner)
+    h = f"(exp({_num(a - 1.0)} * ln(1.0D - {z_ref})) * {series})"
     log_odds = (f"({_num(math.log(a))} - ln({_num(b - 1.0)} + {x}) + ({_num(r)} + {x}) * "
                 f"(ln({_num(alpha)} + {big_t}) - ln({_num(alpha)} + {tx})))")
     denom = f"(1.0D + CASE WHEN {x} > 0 THEN exp({log_odds}) ELSE 0.0D END)"
-    return f"({c} / {_num(a - 1.0)} * (1.0D - {h}) / {denom})"
+    y = f"({c_ref} / {_num(a - 1.0)} * (1.0D - {h}) / {denom})"
+    if horner:
+        return f"element_at(transform(array(named_struct('c', {c}, 'z', {z})), _v -> {y}), 1)"
+    return y
 
 
 def _column_sql(name: str) -> str:
@@ -532,7 +545,7 @@ def expected_purchases(params: BetaGeoParams, t_weeks: float, x: str = FREQUENCY
                                       _column_sql(tx), _column_sql(big_t), terms))
 
 
-def _expected_purchases(params, t_max, t, xs, txs, ts, terms=None) -> str:
+def _expected_purchases(params, t_max, t, xs, txs, ts, terms=None, horner=False) -> str:
     """SQL text of Y(t); ``t_max`` bounds ``t`` and fixes the number of series terms."""
     r, alpha, a, b = params.r, params.alpha, params.a, params.b
     if terms is None:
@@ -540,10 +553,10 @@ def _expected_purchases(params, t_max, t, xs, txs, ts, terms=None) -> str:
         terms = max(series_terms(q, float(t_max)) for q in
                     (near if abs(a - 1.0) < 1e-6 else [params]))
     if abs(a - 1.0) < 1e-6:
-        lo = _expected_purchases_at(r, alpha, 1.0 - 1e-6, b, t, xs, txs, ts, terms)
-        hi = _expected_purchases_at(r, alpha, 1.0 + 1e-6, b, t, xs, txs, ts, terms)
+        lo = _expected_purchases_at(r, alpha, 1.0 - 1e-6, b, t, xs, txs, ts, terms, horner)
+        hi = _expected_purchases_at(r, alpha, 1.0 + 1e-6, b, t, xs, txs, ts, terms, horner)
         return f"(({lo} + {hi}) / 2.0D)"
-    return _expected_purchases_at(r, alpha, a, b, t, xs, txs, ts, terms)
+    return _expected_purchases_at(r, alpha, a, b, t, xs, txs, ts, terms, horner)
 
 
 def expected_purchases_by_month(params: BetaGeoParams, months: int,
@@ -560,7 +573,7 @@ def expected_purchases_by_month(params: BetaGeoParams, months: int,
     xs = f"CAST({_column_sql(FREQUENCY)} AS DOUBLE)"
     t = f"(CAST(_i AS DOUBLE) * {_num(weeks_per_month)})"
     y = _expected_purchases(params, months * weeks_per_month, t, xs, _column_sql(RECENCY_W),
-                            _column_sql(AGE_W), terms)
+                            _column_sql(AGE_W), terms, horner=True)
     return F.expr(f"transform(sequence(0, {months}), _i -> {y})")
 
 

@@ -187,3 +187,18 @@ def test_fitted_horizon_setting_one_reproduces_cltv_prediction(spark, sf0001):
     b = sorted(tiered.select("customer_id", "cltv").collect())
     assert len(a) == len(b) > 0
     assert all(x[0] == y[0] and x[1] == pytest.approx(y[1], rel=1e-9) for x, y in zip(a, b))
+
+
+def test_monthly_series_matches_single_horizons_for_long_series(spark):
+    # A small alpha and two years of months need well over 48 series terms.
+    params = md.BetaGeoParams(1.54, 24.0, 0.24, 3.65)
+    assert md.series_terms(params, 24 * md.WEEKS_PER_MONTH) > md.HORNER_MAX_TERMS
+    df = spark.createDataFrame([("a", 30.43, 38.86, 2, 22.35), ("b", 0.0, 5.0, 1, 10.0),
+                                ("c", 100.0, 300.0, 40, 55.0)], FEATURE_SCHEMA)
+    cols = [md.expected_purchases_by_month(params, 24).alias("y")]
+    cols += [md.expected_purchases(params, i * md.WEEKS_PER_MONTH, terms=md.series_terms(
+        params, 24 * md.WEEKS_PER_MONTH)).alias(f"y{i}") for i in (1, 6, 24)]
+    for row in df.select(*cols).collect():
+        assert row["y"][0] == 0.0
+        for i in (1, 6, 24):
+            assert row["y"][i] == pytest.approx(row[f"y{i}"], rel=1e-12)
