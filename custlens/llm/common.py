@@ -47,15 +47,19 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def sampled_texts(docs: DataFrame, text: str, key: str, label: str, per_label: int) -> DataFrame:
-    """At most ``per_label`` rows of each label, chosen by a hash of their key, as (text, label).
+def sampled_texts(docs: DataFrame, labelled: DataFrame, per_label: int, chars: int,
+                  key: str = "doc_id", text: str = "text") -> list[tuple[object, str]]:
+    """(label, text) of at most ``per_label`` documents for each label, chosen by a hash of their key.
 
-    The choice reads keys and labels only; the keys chosen are at most ``per_label`` for
-    each label, small enough to broadcast to the scan that fetches their texts.
+    ``labelled`` has columns ``k`` and ``y``. The choice reads keys and labels only; the
+    keys chosen are few enough to broadcast to the scan that fetches their texts, of
+    which the middle ``chars`` characters are taken. Null keys, labels and texts are left out.
     """
-    rows = docs.select(F.col(key).alias("k"), F.col(label).alias("y")).where("k is not null and y is not null")
     order = F.struct(F.xxhash64("k").alias("h"), F.col("k"))
-    chosen = (rows.groupBy("y", F.pmod(F.xxhash64(F.lit(1), F.col("k")), F.lit(per_label)).alias("slot"))
-              .agg(F.min(order).alias("first")).select(F.col("first.k").alias("k")).distinct())
-    texts = docs.select(F.col(key).alias("k"), F.col(text).alias("text"), F.col(label).alias("label"))
-    return texts.where("text is not null and label is not null").join(F.broadcast(chosen), "k").select("text", "label")
+    slot = F.pmod(F.xxhash64(F.lit(1), F.col("k")), F.lit(per_label))
+    chosen = (labelled.where("k is not null and y is not null").groupBy("y", slot.alias("slot"))
+              .agg(F.min(order).alias("first")).select("y", F.col("first.k").alias("k")))
+    middle = F.greatest(F.lit(1), (F.length("t") - chars) / 2).cast("int")
+    texts = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).where("t is not null")
+    found = texts.join(F.broadcast(chosen), "k").select("y", F.substring("t", middle, F.lit(chars)).alias("t"))
+    return sorted((r[0], r[1]) for r in found.collect())

@@ -138,9 +138,7 @@ def fit_language_network(labelled: DataFrame, per_language: int = 384, chars: in
 
     Rows with a null key, text or language are left out. Without any other row there is no network.
     """
-    sample = sampled_texts(labelled, text, key, language, per_language)
-    middle = F.greatest(F.lit(1), (F.length("text") - chars) / 2).cast("int")
-    rows = sorted((r[0], r[1]) for r in sample.select("label", F.substring("text", middle, F.lit(chars))).collect())
+    rows = sampled_texts(labelled, labelled.select(F.col(key).alias("k"), F.col(language).alias("y")), per_language, chars, key, text)
     rows = [(label, text) for label, text in rows if any(map(str.isalpha, text))]
     return train([text for _, text in rows], [label for label, _ in rows])
 

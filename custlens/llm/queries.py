@@ -15,7 +15,9 @@ from .line_dedup import drop_repeated_lines
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
 from .packing import pack
+from .quality import clean_by_lines
 from .tokens import WORD_TOKENIZER, token_pieces
+from .toxicity import fit_toxicity, toxicity_of
 
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 1
@@ -70,3 +72,17 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     network = fit_language_network(docs.where(~held_out(4, 2)))
     found = docs.select("doc_id", held_out(4, 2).alias("held_out"), language_of(network, F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word and line counts of each document and whether the quality rules keep it."""
+    found = clean_by_lines(documents(spark, folder).select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document; a fifth of the documents is never learned from."""
+    docs, labels = documents(spark, folder), read_table(spark, folder, "labels")
+    model = fit_toxicity(docs.where(~held_out(5, 0)), labels.where(~held_out(5, 0)))
+    scored = docs.select("doc_id", held_out(5, 0).alias("held_out"), toxicity_of(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,12 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 CACHED_WORDS = 400_000
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this process, which keeps its words from one task to the next."""
+    return WordEncoder(path)
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the words of late.
 
@@ -73,7 +80,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int,
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             texts = batch.column(1).fill_null("")
