@@ -14,7 +14,9 @@ from .language import fit_language_network, language_of
 from .line_dedup import drop_repeated_lines
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
+from .neighbours import nearest_neighbours
 from .packing import pack
+from .personal_data import find_personal_data
 from .quality import clean_by_lines
 from .tokens import WORD_TOKENIZER, token_pieces
 from .toxicity import fit_toxicity, toxicity_of
@@ -86,3 +88,19 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity(docs.where(~held_out(5, 0)), labels.where(~held_out(5, 0)))
     scored = docs.select("doc_id", held_out(5, 0).alias("held_out"), toxicity_of(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector."""
+    found = nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    found = find_personal_data(documents(spark, folder).select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"] != "other")
+    return found.select("doc_id", *[count(kind) for kind in ("email", "ip", "card", "phone")],
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
