@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import zlib
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +42,10 @@ def tokenizer_path(folder: str | None = None) -> str:
 def packed_pieces(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
 
-    @F.pandas_udf("long")
-    def crc32(ids: pd.Series) -> pd.Series:
-        import zlib
-
-        return ids.map(lambda x: zlib.crc32(x.astype("<u4").tobytes()))
+    @F.arrow_udf("long")
+    def crc32(ids: pa.Array) -> pa.Array:
+        data, cuts = memoryview(ids.flatten().to_numpy().astype("<u4", copy=False)).cast("B"), ids.value_lengths().to_numpy().cumsum() * 4
+        return pa.array([zlib.crc32(data[a:b]) for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist())], pa.int64())
 
     pieces = token_pieces(documents(spark, folder), tokenizer_path(tokenizer), SEQUENCE_LENGTH, END_OF_DOCUMENT)
     pieces = stored(pieces.select("doc_id", "piece", "start", "length", crc32("ids").alias("ids_crc32")), "pieces")

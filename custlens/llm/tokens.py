@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 
 
 @lru_cache(maxsize=1)
@@ -49,7 +50,7 @@ class WordEncoder:
                 new[word] = old[word]
                 continue
             stem = word[:-1] if word[-1] in ".," and word[:-1].isalpha() else word
-            if stem.isascii():
+            if max(stem) < "\u0180":  # Latin letters, whose lower case depends on no neighbour
                 stem = stem.lower()
             parts[word] = stem, word[-1] if len(stem) < len(word) else ""
             missing.update(x for x in parts[word] if x not in new)
@@ -65,7 +66,7 @@ class WordEncoder:
         if len(self._new) > self._cached:
             self._old, self._new = self._new, {"": b""}
         split = [x.replace("\n", " ").split(" ") for x in texts]
-        self._learn(set().union(*split) - self._new.keys())
+        self._learn(set(filterfalse(self._new.__contains__, chain.from_iterable(split))))
         get = self._new.__getitem__
         return [b"".join(map(get, words)) for words in split]
 
