@@ -19,6 +19,7 @@ from .neighbours import nearest_neighbours
 from .packing import pack
 from .personal_data import find_personal_data
 from .quality import clean_by_lines
+from .repeated_passages import remove_repeats
 from .tokens import WORD_TOKENIZER, token_pieces
 from .toxicity import fit_toxicity, toxicity_of
 
@@ -104,3 +105,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"] != "other")
     return found.select("doc_id", *[count(kind) for kind in ("email", "ip", "card", "phone")],
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and runs removed from each document because earlier documents hold them."""
+    found = remove_repeats(documents(spark, folder).select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
