@@ -39,7 +39,6 @@ DECLARED_GAMMA_GAMMA = md.GammaGammaParams(p=4.5, q=1.25, v=4.4)
 QUANTILE_PROBS = [0.01, 0.25, 0.5, 0.75, 0.99]
 APPROX_SPEND_PROBS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 EXACT_QUANTILE_COLUMNS = [s.ORDERS_ONLINE, s.ORDERS_OFFLINE, s.VALUE_ONLINE, s.VALUE_OFFLINE]
-MAX_SETTINGS = 10_000
 
 
 # ---------------------------------------------------------------- loading
@@ -150,7 +149,7 @@ def approx_spend_quantiles(spark: SparkSession, folder: str, rank_error: float =
     return sketch.select(F.inline(rows))
 
 
-def approx_distinct_customers(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_customers(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct ids per non-null channel."""
     raw = raw_snapshot(spark, folder)
     return (raw.where(F.col(s.CHANNEL).isNotNull()).groupBy(s.CHANNEL)
@@ -273,8 +272,11 @@ def _campaigns(spark, folder, out_dir=None, export=True):
     campaigns = s.read_table(spark, folder, "campaign_rules")
     audiences = aud.campaign_audiences(table, campaigns)
     if export:
-        s.write_csv(audiences.select("campaign_id", s.ID),
-                    _out(spark, out_dir, "campaign_audiences"), partition_by=["campaign_id"])
+        out = _out(spark, out_dir, "campaign_audiences")
+        s.write_csv(audiences.select("campaign_id", s.ID), out, partition_by=["campaign_id"])
+        reached = audiences.select("campaign_id").distinct()
+        for row in campaigns.select("campaign_id").join(reached, "campaign_id", "left_anti").collect():
+            s.write_csv(literal_frame(spark, [], f"{s.ID} string"), f"{out}/campaign_id={row['campaign_id']}")
     return audiences, campaigns
 
 
@@ -512,21 +514,14 @@ def cltv_horizons(spark: SparkSession, folder: str, bg: md.BetaGeoParams = DECLA
     settings = s.read_table(spark, folder, "cltv_settings").select(
         F.col("setting_id").cast(T.LongType()), F.col("months").cast(T.IntegerType()),
         F.col("monthly_discount_rate").cast(T.DoubleType()))
-    n_settings = settings.count()
-    if n_settings > MAX_SETTINGS:
-        raise ValueError(f"{n_settings} settings; at most {MAX_SETTINGS} are scored in one pass")
-    rows = settings.collect()
-    if not rows:
+    max_months = settings.agg(F.max("months")).first()[0]
+    if max_months is None:
         return literal_frame(spark, [], "setting_id bigint, customer_id string, cltv double")
-    max_months = max(r["months"] for r in rows)
     features = model_rows(spark, folder).select(
         lt.CUSTOMER_ID, md.expected_order_value(gg).alias("_value"),
         md.expected_purchases_by_month(bg, max_months).alias("_y"))
-    setting_array = F.array(*[F.struct(F.lit(r["setting_id"]).cast(T.LongType()).alias("setting_id"),
-                                       F.lit(r["months"]).alias("months"),
-                                       F.lit(r["monthly_discount_rate"]).alias("d")) for r in rows])
-    per_setting = features.select(lt.CUSTOMER_ID, "_value", "_y",
-                                  F.explode(setting_array).alias("_s"))
+    one = settings.select(F.struct("setting_id", "months", F.col("monthly_discount_rate").alias("d")).alias("_s"))
+    per_setting = features.crossJoin(one)
 
     def add_month(acc, i):
         inc = (F.element_at(F.col("_y"), i + 1) - F.element_at(F.col("_y"), i))

@@ -18,7 +18,7 @@ def odd_rows():
                 customer_value_total_ever_online=0.0,
                 extracted_at=dt.datetime(2024, 6, 1, 12, 30, 45, 123456))
     texts = ["[KADIN, ERKEK]", 'say "x", y', "line one\nline two", "\ttab\t", "", None,
-             "ÇOCUK, KADİN", "ＫＡＤＩＮ", "NA", "\\N-like? no"]
+             "ÇOCUK, KADİN", "ＫＡＤＩＮ", "NA", "\\N-like? no", "\\N", "\\\\N"]
     rows = []
     for i, t in enumerate(texts):
         r = dict(base)
