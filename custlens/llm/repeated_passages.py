@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import free_names, stored
+from .common import free_names
 from .hashing import mix, powers, text_chunks
 
 LENGTH = 50
@@ -24,7 +24,7 @@ ANCHOR = 20
 WIDEST = 2 * LENGTH - ANCHOR
 PLACE_BITS = 30
 FILTER_BITS = 27
-GROUP_PIECES = 20_000
+GROUP_ANCHORS = 20_000
 SHARD_PIECES = 4_000
 
 
@@ -106,7 +106,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     Texts are UTF-8 bytes; matches never cross documents, may overlap, and are judged on the
     input. Equal pieces of text are merged before the shuffle, so a passage that very many
-    documents share is compared once.
+    documents share is sent once for each batch of rows and compared once.
 
     Returns the rows of ``docs`` with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed``
     and ``n_spans`` (removed runs), which replace columns of the same names. Null counts as
@@ -119,43 +119,53 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         for batch in batches:
             for first, _, data, offsets in text_chunks(batch.column(1)):
                 doc, anchor, _, _ = pieces(data, offsets)
-                yield pa.record_batch([pa.array(anchor.view(np.int64)), batch.column(0).take(pa.array(doc + first))], ["anchor", "doc"])
+                short = (anchor >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                yield pa.record_batch([pa.array(short), batch.column(0).take(pa.array(doc + first))], ["anchor", "doc"])
 
-    shared = (rows.mapInArrow(anchors, "anchor long, doc long").groupBy("anchor")
+    # Half of an anchor's hash tells most anchors apart; a chance match only lets more text through.
+    shared = (rows.mapInArrow(anchors, "anchor int, doc long").groupBy("anchor")
               .agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b"))
-    place = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    # A bit for each shared anchor, in a table of fixed size: a bit set by chance only lets more text through.
-    words = (shared.groupBy(F.shiftright(place, 5).cast("int").alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 31 as int))")).alias("bits"))).toPandas()
+    # A bit for each shared anchor, in a table of fixed size.
+    place = f"shiftrightunsigned(anchor, {32 - FILTER_BITS})"
+    words = (shared.groupBy(F.expr(f"shiftrightunsigned({place}, 5)").alias("word"))
+             .agg(F.expr(f"bit_or(shiftleft(1L, {place} & 31))").alias("bits"), F.count(F.lit(1)).alias("n"))).toPandas()
+    groups = max(1, int(words["n"].sum()) // GROUP_ANCHORS)
     table = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
     table[words["word"]] = words["bits"].to_numpy(np.int64).astype(np.uint32)
     held = docs.sparkSession.sparkContext.broadcast(table)
 
-    def shared_pieces(with_text: bool):
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for first, _, data, offsets in text_chunks(batch.column(1)):
-                    doc, anchor, start, end = pieces(data, offsets)
-                    bit = anchor >> np.uint64(64 - FILTER_BITS)
-                    keep = np.flatnonzero(held.value[(bit >> np.uint64(5)).astype(np.int64)] >> (bit & np.uint64(31)).astype(np.uint32) & 1)
-                    doc, anchor, start, end = doc[keep], anchor[keep], start[keep], end[keep]
-                    whole = data.tobytes()
-                    texts = [whole[a:b] for a, b in zip(start.tolist(), end.tolist())]
-                    ids = batch.column(0).take(pa.array(doc + first))
-                    if with_text:
-                        yield pa.record_batch([pa.array(anchor.view(np.int64)), pa.array(texts, pa.binary()), ids], ["anchor", "piece", "doc"])
-                    else:
-                        digests = np.array([xxhash.xxh3_64_intdigest(x) for x in texts], np.uint64).view(np.int64)
-                        yield pa.record_batch([pa.array(digests), ids, pa.array(start - offsets[doc])], ["digest", "doc", "start"])
-
-        return cut
-
-    distinct = stored(rows.mapInArrow(shared_pieces(True), "anchor long, piece binary, doc long")
-                      .groupBy("anchor", "piece").agg(F.min("doc").alias("doc")), "pieces")
-    groups = max(1, distinct.count() // GROUP_PIECES)
+    def shared_pieces(batch: pa.RecordBatch) -> Iterator[tuple[list[bytes], np.ndarray, pa.Array, np.ndarray]]:
+        """(texts, anchors, documents, starts) of the pieces whose anchors are shared."""
+        for first, _, data, offsets in text_chunks(batch.column(1)):
+            doc, anchor, start, end = pieces(data, offsets)
+            bit = anchor >> np.uint64(64 - FILTER_BITS)
+            keep = np.flatnonzero(held.value[(bit >> np.uint64(5)).astype(np.int64)] >> (bit & np.uint64(31)).astype(np.uint32) & 1)
+            doc, start, whole = doc[keep], start[keep], data.tobytes()
+            texts = [whole[a:b] for a, b in zip(start.tolist(), end[keep].tolist())]
+            yield texts, anchor[keep].view(np.int64), batch.column(0).take(pa.array(doc + first)), start - offsets[doc]
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each piece once for each batch, with its least document."""
+        for batch in batches:
+            least: dict[bytes, tuple[int, int]] = {}
+            for texts, anchor, ids, _ in shared_pieces(batch):
+                for text, own in zip(texts, zip(ids.to_pylist(), anchor.tolist())):
+                    if text not in least or own < least[text]:
+                        least[text] = own
+            ids, anchor = np.array(list(least.values()), np.int64).reshape(-1, 2).T
+            yield pa.record_batch([pa.array(anchor), pa.array(list(least), pa.binary()), pa.array(ids)], ["anchor", "piece", "doc"])
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts, _, ids, start in shared_pieces(batch):
+                digests = np.array([xxhash.xxh3_64_intdigest(x) for x in texts], np.uint64).view(np.int64)
+                yield pa.record_batch([pa.array(digests), ids, pa.array(start)], ["digest", "doc", "start"])
 
     def compare(table: pa.Table) -> pa.Table:
-        texts, ids, anchor = table["piece"].to_pylist(), table["doc"].to_numpy(), table["anchor"].to_numpy()
+        first: dict[bytes, tuple[int, int]] = {}
+        for text, own in zip(table["piece"].to_pylist(), zip(table["doc"].to_pylist(), table["anchor"].to_pylist())):
+            first[text] = min(own, first.get(text, own))
+        texts, (ids, anchor) = list(first), np.array(list(first.values()), np.int64).reshape(-1, 2).T
         _, which, times = np.unique(anchor, return_inverse=True, return_counts=True)
         several = np.flatnonzero(times[which] > 1)
         least = [np.array([x]) for x in ids]  # alone under its anchor: all copies are equal
@@ -170,9 +180,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             out += [(digest, a, b, int(found[a if len(found) > 1 else 0])) for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), size])]
         return pa.table({n: pa.array([x[i] for x in out], pa.int64()) for i, n in enumerate(("digest", "from", "to", "least"))})
 
-    decided = distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups))).applyInArrow(compare, "digest long, from long, to long, least long")
+    decided = rows.mapInArrow(distinct, "anchor long, piece binary, doc long").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups))).applyInArrow(compare, "digest long, from long, to long, least long")
     owner, runs, done = free_names(docs, "repeat_owner", "repeat_runs", "repeat_result")
-    repeats = (rows.mapInArrow(shared_pieces(False), "digest long, doc long, start long").join(decided, "digest").where("least < doc")
+    repeats = (rows.mapInArrow(occurrences, "digest long, doc long, start long").join(decided, "digest").where("least < doc")
                .groupBy(F.col("doc").alias(owner))
                .agg(F.sort_array(F.collect_list(F.struct((F.col("start") + F.col("from")).alias("a"), (F.col("start") + F.col("to") + LENGTH - 1).alias("b")))).alias("runs"))
                .select(owner, F.concat("runs.a", "runs.b").alias(runs)))
