@@ -18,7 +18,6 @@ here get the same exact answers from a few small jobs:
 from __future__ import annotations
 
 import math
-from fractions import Fraction
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,10 +31,6 @@ GROUP = "_qgroup"
 VALUE = "_qvalue"
 
 
-class NoValuesError(ValueError):
-    """A column has no value to take quantiles of."""
-
-
 class EqualEdgesError(ValueError):
     """Two quantile bin edges are equal, so the bins are not well defined."""
 
@@ -189,13 +184,11 @@ def finish_positions(values: DataFrame, targets: list[tuple]) -> dict[int, float
 
 
 def interpolation_positions(n: int, p: float) -> tuple[int, int, float]:
-    """Lower and upper 0-based positions around ``p (n - 1)`` and the fraction between.
-
-    ``p`` is taken as the simple fraction it stands for, so that 0.7 of 90 is exactly 63.
-    """
-    share = Fraction(p).limit_denominator(1_000_000)
-    lo, rest = divmod(share.numerator * (n - 1), share.denominator)
-    return lo, lo + (rest > 0), rest / share.denominator
+    """Lower and upper 0-based positions around ``p (n - 1)`` and the fraction between."""
+    h = p * (n - 1)
+    lo = math.floor(h)
+    hi = math.ceil(h)
+    return lo, hi, h - lo
 
 
 def interpolate(lo_value: float, hi_value: float, frac: float) -> float:
@@ -321,7 +314,7 @@ def quantile_edges(df: DataFrame, column: str, bins: int, *,
     probs = [j / bins for j in range(1, bins)]
     q, counts = exact_quantiles(df, [column], probs, **kwargs)
     if counts.get(column, 0) == 0:
-        raise NoValuesError(f"no values in {column} to bin")
+        raise ValueError(f"no values in {column} to bin")
     edges = [q[(column, p)] for p in probs]
     check_edges(edges, column, allow_equal)
     return edges

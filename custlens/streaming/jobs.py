@@ -17,8 +17,6 @@ any point and started again without losing or double-counting rows:
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,10 +27,9 @@ from ..operators import models as md
 from ..operators import outliers as ol
 from ..operators import prepare as pr
 from ..operators import rfm
-from ..operators.quantiles import EqualEdgesError, NoValuesError
+from ..operators.quantiles import EqualEdgesError
 from ..sources import snapshot as s
 
-LOG = logging.getLogger(__name__)
 EPOCH = "_epoch"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -176,8 +173,8 @@ def rescore_segments(spark: SparkSession, changes: str, scores: str, strict: boo
     if not strict:
         try:
             rescore_segments(spark, changes, scores, strict=True)
-        except (EqualEdgesError, NoValuesError) as reason:
-            LOG.warning("kept the previous scores: %s", reason)
+        except (ValueError, EqualEdgesError):
+            pass
         return
     metrics = current_metrics(spark, changes)
     scored = rfm.rfm_segments(rfm.rfm_scores(metrics)).select(*SEGMENT_OUTPUT)

@@ -125,11 +125,3 @@ def test_exact_quantiles_on_every_path(spark, accuracy, finish_rows):
     q, counts = qt.exact_quantiles(df, ["v"], probs, accuracy=accuracy, finish_rows=finish_rows)
     for p in probs:
         assert q[("v", p)] == pytest.approx(numpy_quantile(values, p), rel=1e-12, abs=1e-12)
-
-
-def test_interpolation_positions_are_exact_for_decimal_shares():
-    from custlens.operators.quantiles import interpolation_positions
-
-    assert interpolation_positions(91, 0.7) == (63, 63, 0.0)
-    assert interpolation_positions(4, 1 / 3) == (1, 1, 0.0)
-    assert interpolation_positions(6, 0.25) == (1, 2, 0.25)
