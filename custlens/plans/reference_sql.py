@@ -8,6 +8,8 @@ to check the Spark jobs; they are not used by the jobs themselves.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 DOUBLE_COLUMNS = ["order_num_total_ever_online", "order_num_total_ever_offline",
                   "customer_value_total_ever_offline", "customer_value_total_ever_online"]
 ALL_COLUMNS = ["master_id", "order_channel", "last_order_channel", "first_order_date",
@@ -329,6 +331,27 @@ TOP_EXPECTED_VALUE = _with(FEATURE_ROWS, f"""SELECT customer_id, {DECLARED_EXPEC
 FROM features ORDER BY exp_average_value DESC NULLS LAST, customer_id LIMIT 10""")
 
 
+RFM_SEGMENT_TRANSITIONS = f"""WITH earlier AS ({RFM_SEGMENTS}), later AS ({RFM_SEGMENTS.replace("shopper_profiles", "later_profiles")}),
+moves AS (SELECT e.segment AS segment_before, l.segment AS segment_after, count(*) AS n_customers
+  FROM earlier e FULL JOIN later l ON e.master_id = l.master_id GROUP BY ALL)
+SELECT *, n_customers / sum(n_customers) OVER (PARTITION BY segment_before) AS share FROM moves"""
+COHORT_SURVIVAL = """WITH customers AS (
+  SELECT date_trunc('month', min(CAST(first_order_date AS DATE))) AS cohort_month, max(CAST(last_order_date AS DATE)) AS last_order
+  FROM shopper_profiles GROUP BY master_id),
+months AS (SELECT cohort_month, unnest(range(0, date_diff('month', cohort_month, (SELECT max(last_order) FROM customers)) + 1)) AS months_later
+  FROM (SELECT DISTINCT cohort_month FROM customers))
+SELECT cohort_month, months_later, count(*) AS n_customers,
+       count(*) FILTER (date_diff('month', cohort_month, last_order) >= months_later) AS n_active, n_active / n_customers AS share_active
+FROM months JOIN customers USING (cohort_month) GROUP BY ALL"""
+_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in ["extracted_at", *ALL_COLUMNS[:-1]])
+CUSTOMER_MASTER_MERGE = f"""WITH {TYPED}, {TYPED.replace("typed AS", "typed_later AS").replace("shopper_profiles", "later_profiles")},
+delivered AS (SELECT * FROM typed UNION ALL SELECT * FROM typed_later),
+cleaned AS (SELECT *, translate(trim(master_id, ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS customer FROM delivered),
+placed AS (SELECT *, row_number() OVER (PARTITION BY customer ORDER BY {_ORDER}) AS place,
+                  min(extracted_at) OVER (PARTITION BY customer) AS first_extracted_at FROM cleaned)
+SELECT customer AS master_id, {", ".join(ALL_COLUMNS[1:])}, first_extracted_at FROM placed WHERE place = 1"""
+
+
 def reference_sql() -> dict[str, str]:
     """``{query name: SQL text}`` for every query with a reference statement."""
     names = ["table_shape", "column_profile", "null_counts", "describe_numeric", "preview",
@@ -340,7 +363,8 @@ def reference_sql() -> dict[str, str]:
              "audience_discount", "campaign_audiences", "audience_sizes", "rfm_campaign_run",
              "segment_channel_mix", "segment_interest_counts", "outlier_fences", "cap_outliers",
              "capping_report", "lifetime_features", "lifetime_eligibility", "bgnbd_loglik",
-             "gamma_gamma_loglik", "expected_order_value", "top_expected_value"]
+             "gamma_gamma_loglik", "expected_order_value", "top_expected_value",
+             "rfm_segment_transitions", "cohort_survival", "customer_master_merge"]
     out = {}
     for name in names:
         sql = globals()[name.upper()]

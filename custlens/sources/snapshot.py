@@ -8,7 +8,6 @@ into null; it is the only cleaning every later operator relies on.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,21 +130,9 @@ def type_snapshot(df: DataFrame) -> DataFrame:
     return df.withColumns({c: nan_to_null(c) for c in doubles})
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over at least ``min_partitions`` partitions (default: the
-    session's parallelism) when the scan yields fewer, for example a small file with a
-    single row group, and keep that small spread copy cached for the jobs that follow.
-    Large inputs already have many splits and pass through unchanged."""
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The raw snapshot from a Parquet file or folder, validated against the declared types."""
-    return spread(validate_snapshot(spark.read.parquet(path)))
+    return validate_snapshot(spark.read.parquet(path))
 
 
 def read_typed_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -191,7 +178,13 @@ CSV_READ_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists",
               single_file: bool = False, partition_by: list[str] | None = None) -> None:
-    """Write a headed CSV folder; ``single_file`` only for small summaries."""
+    """Write a headed CSV folder; ``single_file`` only for small summaries.
+
+    A text that starts with a backslash gets a second one, so that no text reads as null.
+    """
+    texts = {f.name: F.when(F.col(f.name).startswith("\\"), F.concat(F.lit("\\"), F.col(f.name))).otherwise(F.col(f.name))
+             for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in (partition_by or [])}
+    df = df.withColumns(texts) if texts else df
     out = df.coalesce(1) if single_file else df
     writer = out.write.mode(mode).options(**CSV_WRITE_OPTIONS)
     if partition_by:
@@ -200,10 +193,33 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists",
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV folder with a declared schema; nothing is inferred."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    """Read a headed CSV folder with a declared schema; nothing is inferred.
+
+    Of two backslashes at the start of a text the first is dropped, as ``write_csv`` adds it.
+    """
+    df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    texts = {f.name: F.when(F.col(f.name).startswith("\\\\"), F.expr(f"substring(`{f.name}`, 2)")).otherwise(F.col(f.name))
+             for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.withColumns(texts) if texts else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table ``name`` stored in ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def read_csv_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """A snapshot from headed CSV files as other tools write them, with the declared types.
+
+    Columns may come in any order; unknown ones are text. An empty field is null, a quoted
+    empty one is empty text. Fails if a required column is missing.
+    """
+    options = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+    header = spark.read.options(**options).csv(path).columns
+    types = {f.name: f.dataType for f in RAW_SCHEMA.fields}
+    schema = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
+    validate_snapshot(spark.createDataFrame([], schema))
+    empty = "\ue000"  # a private-use character tells quoted empty text from null
+    df = spark.read.options(**options, emptyValue=empty, mode="FAILFAST", enforceSchema="false").schema(schema).csv(path)
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c) == empty, F.lit("")).otherwise(F.col(c)) for c in texts})

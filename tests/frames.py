@@ -12,7 +12,7 @@ import pandas as pd
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for name in ("shopper_profiles", "segment_rules", "campaign_rules", "cltv_settings"):
+    for name in ("shopper_profiles", "later_profiles", "segment_rules", "campaign_rules", "cltv_settings"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con.execute(sql).df()
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from custlens.plans import jobs, streams
+from custlens.plans import exports, jobs, streams
 from custlens.plans.reference_sql import reference_sql
 
 from .frames import assert_same_rows, duckdb_result
@@ -12,7 +12,7 @@ STREAMS = {"profile_ingest_stream", "channel_summary_stream", "rfm_metrics_strea
 
 
 def run_job(spark, name, folder):
-    module = streams if name in STREAMS else jobs
+    module = streams if name in STREAMS else jobs if hasattr(jobs, name) else exports
     return getattr(module, name)(spark, folder)
 
 
