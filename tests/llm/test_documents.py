@@ -127,7 +127,10 @@ def test_merged_transforms_find_the_least_document_of_each_string(monkeypatch):
     base = "".join(RNG.choices("ab", k=90)).encode()
     texts = sorted({base[a:a + RNG.randint(50, 60)] for a in range(30)} | {bytes(RNG.choices(b"ab", k=70)) for _ in range(9)})
     ids = np.arange(len(texts))[::-1].copy()
-    for text, found in zip(texts, least_documents(texts, ids)):
+    sizes = np.array([len(x) for x in texts])
+    letters = np.frombuffer(b"".join(x.ljust(70, b"\0") for x in texts), np.uint8).reshape(-1, 70).astype(np.uint16)
+    least = np.split(least_documents(letters, sizes, ids, 50), np.cumsum(sizes - 49)[:-1])
+    for text, found in zip(texts, least):
         assert found.tolist() == [min(i for i, t in zip(ids, texts) if text[k:k + 50] in t) for k in range(len(text) - 49)]
 
 
