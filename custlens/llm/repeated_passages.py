@@ -81,19 +81,23 @@ def unpacked(data: bytes, kinds: tuple[str, ...]) -> list[np.ndarray]:
     return out
 
 
+def slices(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The values of several slices, one after the other."""
+    return values[np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)]
+
+
 def joined(parts: list[list[np.ndarray]], kinds: tuple[str, ...]) -> list[np.ndarray]:
     return [np.concatenate(x) for x in zip([np.zeros(0, k) for k in kinds], *parts)]
 
 
-def runs_by_document(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """(document, runs): touching runs are joined; a run holds its start and end in one number."""
+def joined_runs(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """(document, run) with touching runs joined; a run holds its start and end in one number."""
     order = np.lexsort((start, doc))
-    doc, start, end = doc[order], start[order], end[order]
-    new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (start[1:] > end[:-1])])) if len(doc) else np.zeros(0, np.int64)
-    last = np.append(new[1:], len(doc))[:len(new)] - 1
-    doc, runs = doc[new], start[new].astype(np.int64) << 32 | end[last]
-    own = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]])) if len(doc) else np.zeros(0, np.int64)
-    return pa.array(doc[own], pa.int64()), pa.ListArray.from_arrays(pa.array(np.append(own, len(doc)), pa.int32()), pa.array(runs, pa.int64()))
+    doc, start, end = doc[order], start[order].astype(np.int64), end[order]
+    new = np.ones(len(doc), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > end[:-1])
+    last = np.append(np.flatnonzero(new)[1:], len(doc))[:new.sum()] - 1
+    return pa.array(doc[new], pa.int64()), pa.array(start[new] << 32 | end[last], pa.int64())
 
 
 def first_holders(doc: np.ndarray, *names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -225,8 +229,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             order, _, least = first_holders(doc, anchor, digest)
             doc, anchor, digest, start, size = (x[order] for x in (doc, anchor, digest, start, size))
             gone = doc > least
-            ids, runs = runs_by_document(doc[gone], start[gone], start[gone] + size[gone])
-            yield pa.record_batch([pa.array(ids.to_numpy() % groups), pa.nulls(len(ids), pa.binary()), ids, runs], ["part", "data", "doc", "runs"])
+            ids, runs = joined_runs(doc[gone], start[gone], start[gone] + size[gone])
+            yield pa.record_batch([pa.array(ids.to_numpy() % groups), pa.nulls(len(ids), pa.binary()), ids, runs], ["part", "data", "doc", "run"])
             name, check = anchor & ~LOW | digest >> HALF, (digest & np.uint64(0xFFFF)).astype(np.uint16)
             part = group_of(anchor)
             left = np.flatnonzero(~gone)
@@ -235,7 +239,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             data = [packed(np.diff(name[x], prepend=np.uint64(0)), check[x], doc[x], start[x].astype(np.int32), size[x].astype(np.uint8))
                     for x in np.split(left, cuts[1:]) if len(x)]
             yield pa.record_batch([pa.array(part[left[cuts]]), pa.array(data, pa.binary()), pa.nulls(len(data), pa.int64()),
-                                   pa.nulls(len(data), pa.list_(pa.int64()))], ["part", "data", "doc", "runs"])
+                                   pa.nulls(len(data), pa.int64())], ["part", "data", "doc", "run"])
 
         held, number = [], 0
         for batch in batches:
@@ -259,50 +263,59 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         order, group, least = first_holders(doc, name, check)
         name, doc, start, size = name[order], doc[order], start[order], size[order]
         gone = doc > least
-        ids, runs = runs_by_document(doc[gone], start[gone], start[gone] + size[gone])
-        passed = table.filter(table["doc"].is_valid()).select(["doc", "runs"])
-        out = [passed, pa.table([ids, runs], ["doc", "runs"])]
+        ids, runs = joined_runs(doc[gone], start[gone], start[gone] + size[gone])
+        out = [table.filter(table["doc"].is_valid()).select(["doc", "run"]), pa.table([ids, runs], ["doc", "run"])]
         if len(name):
             anchor = name >> HALF
             new = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
             last = np.append(new[1:], len(name)) - 1
             several = (group[last] > group[new]) & (np.maximum.reduceat(doc, new) > np.minimum.reduceat(doc, new))
             places = np.unique(anchor[new[several]] >> np.uint64(32 - FILTER_BITS)).astype(np.int64)
-            out.append(pa.table([pa.nulls(1, pa.int64()), pa.array([places], pa.list_(pa.int64()))], ["doc", "runs"]))
-        return pa.concat_tables([t.cast(pa.schema([("doc", pa.int64()), ("runs", pa.list_(pa.int64()))])) for t in out])
+            out.append(pa.table([pa.nulls(len(places), pa.int64()), pa.array(places)], ["doc", "run"]))
+        return pa.concat_tables(out)
 
-    settled = stored(rows.mapInArrow(digests, "part long, data binary, doc long, runs array<long>")
-                     .groupBy("part").applyInArrow(settle, "doc long, runs array<long>"), "whole-pieces")
+    settled = stored(rows.mapInArrow(digests, "part long, data binary, doc long, run long")
+                     .groupBy("part").applyInArrow(settle, "doc long, run long"), "whole-pieces")
 
     # A bit for each anchor with several surroundings, in a table of fixed size. A chance hit only lets more text through.
-    words = (settled.where("doc is null").select(F.explode("runs").alias("place")).groupBy(F.expr("shiftright(place, 5)").alias("word"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(place & 31 as int)))").alias("bits"))).toPandas()
+    words = (settled.where("doc is null").groupBy(F.expr("shiftright(run, 5)").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(run & 31 as int)))").alias("bits"))).toPandas()
     bits = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
     bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
     several = docs.sparkSession.sparkContext.broadcast(bits)
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Texts of pieces whose anchors have several surroundings, once for each chunk of rows."""
+        """Texts of pieces whose anchors have several surroundings, equal ones once for each batch."""
+
+        def sent(parts: list, texts: list) -> pa.RecordBatch:
+            doc, anchor, digest, start, size, place = (np.concatenate(x) for x in zip(*parts))
+            begin, held = np.cumsum(size) - size, np.concatenate(texts)
+            order, _, least = first_holders(doc, anchor, digest)
+            left = order[doc[order] == least]
+            part = group_of(anchor)
+            left = left[np.argsort(part[left], kind="stable")]
+            cuts = np.flatnonzero(np.diff(part[left], prepend=-1))
+            each = [x for x in np.split(left, cuts[1:]) if len(x)]
+            data = [packed(anchor[x], digest[x], doc[x], start[x].astype(np.int32), size[x].astype(np.uint8), place[x].astype(np.uint8)) for x in each]
+            return pa.record_batch([pa.array(part[left[cuts]]), pa.array(data, pa.binary()),
+                                    pa.array([slices(held, begin[x], size[x]).tobytes() for x in each], pa.binary())], ["part", "data", "bytes"])
+
+        held, texts, number = [], [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, _, data, offsets in text_chunks(batch.column(1)):
-                doc, anchor, digest, start, size, place = pieces(data, offsets)
-                spot = (anchor >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+                found = pieces(data, offsets)
+                spot = (found[1] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 keep = np.flatnonzero(several.value[spot >> 5] >> (spot & 31).astype(np.uint32) & 1)
-                own = ids[doc[keep] + first]
-                order, _, least = first_holders(own, anchor[keep], digest[keep])
-                keep, own = keep[order][own[order] == least], least[own[order] == least]
-                part = group_of(anchor[keep])
-                order = np.argsort(part, kind="stable")
-                keep, own, part = keep[order], own[order], part[order]
-                cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
-                blocks, texts = [], []
-                for a, b in zip(cuts[:-1], cuts[1:]):
-                    x = keep[a:b]
-                    blocks.append(packed(anchor[x], digest[x], own[a:b], (start[x] - offsets[doc[x]]).astype(np.int32), size[x].astype(np.uint8), place[x].astype(np.uint8)))
-                    ends = np.cumsum(size[x])
-                    texts.append(data[np.arange(ends[-1]) + np.repeat(start[x] - ends + size[x], size[x])].tobytes())
-                yield pa.record_batch([pa.array(part[cuts[:-1]]), pa.array(blocks, pa.binary()), pa.array(texts, pa.binary())], ["part", "data", "bytes"])
+                doc, anchor, digest, start, size, place = (x[keep] for x in found)
+                held.append((ids[doc + first], anchor, digest, start - offsets[doc], size, place))
+                texts.append(slices(data, start, size))
+                number += len(keep)
+                if number >= BATCH_PIECES // 4:
+                    yield sent(held, texts)
+                    held, texts, number = [], [], 0
+        if held:
+            yield sent(held, texts)
 
     def compare(table: pa.Table) -> pa.Table:
         kinds = ("u8", "u8", "i8", "i4", "u1", "u1")
@@ -314,20 +327,18 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         own = doc[order] == least  # the rest is removed as a whole
         order, group = order[own], group[own]
         one = order[np.flatnonzero(np.diff(group, prepend=-1))]
-        ends = np.cumsum(size[one])
-        texts = held[np.arange(ends[-1]) + np.repeat(begin[one] - ends + size[one], size[one])]
-        piece, a, b = partly_repeated(anchor[one], doc[one], size[one], place[one], texts)
+        piece, a, b = partly_repeated(anchor[one], doc[one], size[one], place[one], slices(held, begin[one], size[one]))
         # A document may hold the piece several times.
         first, last = np.searchsorted(group, piece), np.searchsorted(group, piece, "right")
         times = last - first
-        row = order[np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)]
-        ids, runs = runs_by_document(doc[row], start[row] + np.repeat(a, times), start[row] + np.repeat(b, times))
-        return pa.table([ids, runs], ["doc", "runs"])
+        row = slices(order, first, times)
+        ids, runs = joined_runs(doc[row], start[row] + np.repeat(a, times), start[row] + np.repeat(b, times))
+        return pa.table([ids, runs], ["doc", "run"])
 
-    parts = (rows.mapInArrow(surroundings, "part long, data binary, bytes binary").groupBy("part").applyInArrow(compare, "doc long, runs array<long>"))
+    parts = (rows.mapInArrow(surroundings, "part long, data binary, bytes binary").groupBy("part").applyInArrow(compare, "doc long, run long"))
     owner, runs, done = free_names(docs, "repeat_owner", "repeat_runs", "repeat_result")
     repeats = (settled.where("doc is not null").union(parts).groupBy(F.col("doc").alias(owner))
-               .agg(F.flatten(F.collect_list("runs")).alias(runs)))
+               .agg(F.collect_list("run").alias(runs)))
 
     @F.arrow_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def without(texts: pa.Array, cuts: pa.Array) -> pa.Array:
