@@ -155,13 +155,13 @@ def all_codes(spark) -> DataFrame:
 def code_segments_from_rules(spark, rules: DataFrame) -> DataFrame:
     """Map each of the 25 RF codes to the segment of its first matching rule.
 
-    The rule table is matched against the fixed 25-code table (never against
-    customers), so the result has at most 25 rows and is safe to broadcast.
+    The rule table, of any size, is matched against the broadcast 25-code table (never
+    against customers), so the result has at most 25 rows and is safe to broadcast.
     """
     codes = all_codes(spark).select(RF_SCORE)
     pattern = F.concat(F.lit("^(?:"), F.col("rf_pattern"), F.lit(")$"))
-    matched = codes.join(F.broadcast(rules.select("rule_order", "rf_pattern", SEGMENT)),
-                         F.rlike(F.col(RF_SCORE), pattern))
+    matched = rules.select("rule_order", "rf_pattern", SEGMENT).join(
+        F.broadcast(codes), F.rlike(F.col(RF_SCORE), pattern))
     return matched.groupBy(RF_SCORE).agg(
         F.min_by(F.col(SEGMENT), F.col("rule_order")).alias(SEGMENT))
 
