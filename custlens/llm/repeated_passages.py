@@ -213,7 +213,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Returns the rows of ``docs`` with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed``
     and ``n_spans`` (removed runs), which replace columns of the same names. Null counts as
     empty. Rows with a null key stay whole and count for no other; rows that share a key are
-    one document, and copies within a document stay. An empty table gives an empty result.
+    one document, and copies within a document stay. If such rows differ in text, a run found in
+    one is cut at the same place in each, so keys should be unique. An empty table gives an empty result.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("doc is not null and text is not null")
     groups = 1 + (rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // GROUP_BYTES
