@@ -19,6 +19,7 @@ CELLS = 1 << 16
 BANDS, ROWS = 12, 3
 HASH_BITS = 44
 PLACES = 1 << 16
+BLOCK = 512
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, words: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,18 +129,20 @@ def signatures(docs: DataFrame, weights: np.ndarray, key: str, text: str) -> Dat
     return rows.mapInArrow(sign, f"doc {kind}, high long, low long, bands array<long>")
 
 
+def weighed(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, hash, weight) of the distinct shingles of some texts, weighted by TF-IDF."""
+    parts = []
+    for first, _, data, offsets in text_chunks(texts):
+        doc, hashes, times = shingles(data, offsets)
+        parts.append((doc + first, hashes, times * weights[cell(hashes)]))
+    doc, hashes, weight = (np.concatenate(x) for x in zip(*parts))
+    return doc, hashes, weight
+
+
 def similarities(left: pa.Array, right: pa.Array, weights: np.ndarray) -> np.ndarray:
     """Weighted Jaccard similarity of the TF-IDF shingles of each pair of texts."""
-    texts = pa.concat_arrays([left.cast(pa.large_string()), right.cast(pa.large_string())])
     pairs = len(left)
-    sides = []
-    for side in (texts.slice(0, pairs), texts.slice(pairs)):
-        parts = []
-        for first, _, data, offsets in text_chunks(side):
-            doc, hashes, times = shingles(data, offsets)
-            parts.append((doc + first, hashes, times * weights[cell(hashes)]))
-        sides.append([np.concatenate(x) for x in zip(*parts)])
-    doc, hashes, weight = (np.concatenate(x) for x in zip(*sides))
+    doc, hashes, weight = (np.concatenate(x) for x in zip(weighed(left, weights), weighed(right, weights)))
     order = np.lexsort((hashes, doc))
     doc, hashes, weight = doc[order], hashes[order], weight[order]
     same = np.flatnonzero((doc[1:] == doc[:-1]) & (hashes[1:] == hashes[:-1]))
@@ -147,14 +150,40 @@ def similarities(left: pa.Array, right: pa.Array, weights: np.ndarray) -> np.nda
     return both / np.maximum(np.bincount(doc, weight, pairs) - both, 1e-9)
 
 
+def links_among(texts: pa.Array, classes: np.ndarray, asks: np.ndarray, weights: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Links that join the classes of some texts, after comparing each text that asks with all of other classes.
+
+    Classes that a link joins count as one from then on, so there are fewer links than texts.
+    """
+    doc, hashes, weight = weighed(texts, weights)
+    names, place = np.unique(hashes, return_inverse=True)
+    cuts, total = np.searchsorted(doc, np.arange(len(texts) + 1)), np.bincount(doc, weight, len(texts))
+    classes, own, links = classes.copy(), np.zeros(len(names)), []
+    for i in np.flatnonzero(asks).tolist():
+        if (classes == classes[i]).all():
+            continue
+        mine = slice(cuts[i], cuts[i + 1])
+        own[place[mine]] = weight[mine]
+        both = np.bincount(doc, np.minimum(weight, own[place]), len(texts))
+        own[place[mine]] = 0
+        close = both / np.maximum(total + total[i] - both, 1e-9) >= similarity - 1e-6
+        for j in np.flatnonzero(close & (classes != classes[i])).tolist():
+            if classes[j] != classes[i]:
+                links.append((i, j))
+                classes[classes == classes[j]] = classes[i]
+    return links
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The class of near-duplicates that each document belongs to.
 
     Documents are linked if the weighted Jaccard similarity of their five-word shingles,
     weighted by TF-IDF, is at least ``similarity``; a class is what links connect. Equal
     texts are joined first, and one of them stands for all. Texts that share a band (three
-    samples) are candidates: each is compared with the smallest key of its bucket, so a
-    bucket of any size gives one pair for each member.
+    samples) are candidates. Each is first compared with one leader of its bucket, the text
+    with the most candidates, which joins most copies of an original at the cost of one pair
+    each. What is still apart from its leader is then compared with the whole bucket, so
+    every two candidates end up in one class or have been compared.
 
     Returns one row (``doc``, ``class_id``) for each distinct non-null key, with the smallest
     key of its class. Documents without words (null, empty, white space) are classes of
@@ -165,13 +194,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id
     first = signed.groupBy("high", "low").agg(F.min("doc").alias("first"), F.min("bands").alias("bands"))
     copies = (signed.join(first.select("high", "low", "first"), ["high", "low"])
               .where("doc != first").select(F.col("doc").alias("a"), F.col("first").alias("b")))
-    banded = first.select("first", F.posexplode("bands").alias("band", "bucket"))
-    leaders = (banded.groupBy("band", "bucket").agg(F.min("first").alias("leader"), F.count(F.lit(1)).alias("n"))
-               .where("n > 1").drop("n"))
-    pairs = (banded.join(leaders, ["band", "bucket"]).where("first != leader")
+    banded = first.select("first", F.explode("bands").alias("bucket"))
+    sizes = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = stored(banded.join(sizes, "bucket"), "members")
+    candidates = members.groupBy("first").agg(F.sum("n").alias("candidates"))
+    leaders = members.join(candidates, "first").groupBy("bucket").agg(F.min(F.struct(-F.col("candidates"), "first"))["first"].alias("leader"))
+    leaders = stored(leaders, "leaders")
+    pairs = (members.join(leaders, "bucket").where("first != leader")
              .select(F.col("first").alias("a"), F.col("leader").alias("b")).distinct())
-    links = verified(stored(pairs, "pairs"), docs, weights, similarity, key, text)
-    classes = components(links.union(copies))
+    led = stored(components(verified(stored(pairs, "pairs"), docs, weights, similarity, key, text)), "led")
+    rest = remaining_links(members, leaders, led, docs, weights, similarity, key, text)
+    classes = components(led.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest).union(copies))
     keys = docs.select(F.col(key).alias("doc")).where("doc is not null").distinct()
     return (keys.join(classes, keys["doc"] == classes["node"], "left")
             .select("doc", F.coalesce("root", "doc").alias("class_id")))
@@ -189,3 +222,34 @@ def verified(pairs: DataFrame, docs: DataFrame, weights: np.ndarray, similarity:
     left = texts.select(F.col("k").alias("a"), F.col("t").alias("left"))
     right = texts.select(F.col("k").alias("b"), F.col("t").alias("right"))
     return pairs.join(left, "a").join(right, "b").where(close("left", "right")).select("a", "b")
+
+
+def remaining_links(members: DataFrame, leaders: DataFrame, led: DataFrame, docs: DataFrame, weights: np.ndarray,
+                    similarity: float, key: str, text: str) -> DataFrame:
+    """Links (a, b) between members of a bucket that are in different classes after the comparison with its leader.
+
+    Members outside their leader's class are compared with the whole bucket. Both sides are
+    dealt into blocks, and each two blocks meet in one group, so no group grows with its bucket.
+    """
+    kind = members.schema["first"].dataType.simpleString()
+    classed = members.join(led, members["first"] == led["node"], "left").select("bucket", "n", "first", F.coalesce("root", "first").alias("class"))
+    main = leaders.join(led, leaders["leader"] == led["node"], "left").select("bucket", F.coalesce("root", "leader").alias("main"))
+    apart = stored(classed.where("n > 2").join(main, "bucket").withColumn("asks", F.col("class") != F.col("main")).drop("main"), "apart")
+    asking = apart.where("asks").groupBy("bucket").agg(F.count(F.lit(1)).alias("asking"))
+    deal = lambda seed, n: F.pmod(F.xxhash64(F.lit(seed), "first"), F.ceil(F.col(n) / BLOCK))
+    every = lambda n: F.sequence(F.lit(0).cast("long"), F.ceil(F.col(n) / BLOCK) - 1)
+    meeting = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
+    asked = F.transform(every("asking"), lambda i: meeting(i, F.col("held_in")))
+    asks = F.transform(every("n"), lambda j: meeting(F.col("asks_in"), j))
+    blocks = (apart.join(asking, "bucket").withColumn("asks_in", deal(1, "asking")).withColumn("held_in", deal(2, "n"))
+              .withColumn("at", F.explode(F.when(F.col("asks"), F.array_union(asked, asks)).otherwise(asked)))
+              .select("bucket", "at.i", "at.j", "first", "class", (F.col("asks") & (F.col("at.i") == F.col("asks_in"))).alias("asks")))
+    texts = docs.select(F.col(key).alias("first"), F.col(text).alias("t")).where("first is not null and t is not null")
+
+    def compare(block: pa.Table) -> pa.Table:
+        keys, classes = block["first"].combine_chunks(), block["class"].combine_chunks().dictionary_encode().indices.to_numpy()
+        asks = block["asks"].to_numpy()
+        links = links_among(block["t"].combine_chunks(), classes, asks, weights, similarity)
+        return pa.table({"a": keys.take(pa.array([i for i, _ in links], pa.int64())), "b": keys.take(pa.array([j for _, j in links], pa.int64()))})
+
+    return stored(blocks, "blocks").join(texts, "first").groupBy("bucket", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from custlens.llm import language, toxicity
+from custlens.llm import near_duplicates as near
 from custlens.llm.components import components
 from custlens.llm.line_dedup import drop_repeated_lines
 from custlens.llm.mixing import mix_sources
@@ -79,6 +80,24 @@ def test_near_copies_share_a_class(docs, none):
     assert all(found[i] == i for i in (1, 2, 3, 4, 5, 6, 7, 11)) and near_duplicates(none).count() == 0
 
 
+def test_edited_copies_share_a_class_whatever_their_ids(spark, monkeypatch):
+    """Made-up texts: copies close to their original only, and a text edited again and again."""
+    monkeypatch.setattr(near, "BLOCK", 8)
+    rng = random.Random(3)
+    edit = lambda words, name: [f"{name}x{i}" if i in places else word for places in [rng.sample(range(10, 290, 8), 4)] for i, word in enumerate(words)]
+    texts = {}
+    for group in (0, 100, 200):
+        texts[group + 50] = rng.choices(WORDS, k=300)
+        texts |= {group + i: edit(texts[group + 50], f"copy{i}") for i in range(10)}
+    texts[300] = rng.choices(WORDS, k=300)
+    for i in range(301, 310):
+        texts[i] = edit(texts[i - 1], f"step{i}")
+    others = {i: rng.choices(WORDS, k=30) for i in range(1000, 1600)}
+    rows = [(i, " ".join(words)) for i, words in (texts | others).items()]
+    found = {r["doc"]: r["class_id"] for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: i // 100 * 100 for i in texts} | {i: i for i in others}
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (5, 5)], "a long, b long")
     found = {r["node"]: r["root"] for r in components(links).collect()}
