@@ -51,25 +51,32 @@ def cell(hashes: np.ndarray) -> np.ndarray:
 
 
 def document_frequencies(docs: DataFrame, text: str) -> np.ndarray:
-    """Weight of each cell: 1 + ln((1 + documents) / (1 + documents with a shingle of the cell)).
+    """Weight of each cell: 1 + ln((1 + texts) / (1 + texts with a shingle of the cell)).
 
-    Shingles are counted in a fixed number of hashed cells, over all documents, so the table
-    has the same size for any corpus. Common shingles stand out; rare ones share their cell's
-    small count.
+    Shingles are counted in a fixed number of hashed cells, over all distinct texts, so the
+    table has the same size for any corpus. Common shingles stand out; rare ones share their
+    cell's small count. Each of n equal texts counts as 1 / n, so that only the digests of
+    repeated texts need to be joined, not the texts themselves.
     """
+    digests = [F.xxhash64(F.lit(seed), F.col(text)).alias(name) for seed, name in ((1, "high"), (2, "low"))]
+    repeated = stored(docs.select(*digests).groupBy("high", "low").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated")
+    shares = (docs.select(F.col(text).alias("text"), *digests).join(repeated, ["high", "low"], "left")
+              .select("text", (1 / F.coalesce("n", F.lit(1))).alias("share")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, rows = np.zeros(CELLS + 1, np.int64), 0
+        seen = np.zeros(CELLS + 1)
         for batch in batches:
             for first, last, data, offsets in text_chunks(batch.column(0)):
-                seen[:CELLS] += np.bincount(cell(shingles(data, offsets)[1]), minlength=CELLS)
-                seen[CELLS] += last - first
+                share = batch.column(1).slice(first, last - first).to_numpy()
+                doc, hashes, _ = shingles(data, offsets)
+                seen[:CELLS] += np.bincount(cell(hashes), share[doc], CELLS)
+                seen[CELLS] += share.sum()
         used = np.flatnonzero(seen)
         yield pa.record_batch([pa.array(used), pa.array(seen[used])], ["cell", "n"])
 
-    counts = (docs.select(text).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))).toPandas()
+    counts = shares.mapInArrow(count, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     seen = np.zeros(CELLS + 1)
-    seen[counts["cell"]] = counts["n"]
+    seen[counts["cell"]] = counts["n"].round()
     return (1 + np.log((1 + seen[CELLS]) / (1 + np.minimum(seen[:CELLS], seen[CELLS])))).astype("f4")
 
 
@@ -139,15 +146,20 @@ def weighed(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return doc, hashes, weight
 
 
+def jaccard(both: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """What two sets share as a part of their union; ``total`` is the sum of their sizes."""
+    return both / np.maximum(total - both, 1e-9)
+
+
 def similarities(left: pa.Array, right: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """Weighted Jaccard similarity of the TF-IDF shingles of each pair of texts."""
+    """Jaccard similarity of the shingles of each pair of texts: weighted by TF-IDF or plain, whichever is larger."""
     pairs = len(left)
     doc, hashes, weight = (np.concatenate(x) for x in zip(weighed(left, weights), weighed(right, weights)))
     order = np.lexsort((hashes, doc))
     doc, hashes, weight = doc[order], hashes[order], weight[order]
     same = np.flatnonzero((doc[1:] == doc[:-1]) & (hashes[1:] == hashes[:-1]))
     both = np.bincount(doc[same], np.minimum(weight[same], weight[same + 1]), pairs)
-    return both / np.maximum(np.bincount(doc, weight, pairs) - both, 1e-9)
+    return np.maximum(jaccard(both, np.bincount(doc, weight, pairs)), jaccard(np.bincount(doc[same], minlength=pairs), np.bincount(doc, minlength=pairs)))
 
 
 def links_among(texts: pa.Array, classes: np.ndarray, asks: np.ndarray, weights: np.ndarray, similarity: float) -> list[tuple[int, int]]:
@@ -158,15 +170,17 @@ def links_among(texts: pa.Array, classes: np.ndarray, asks: np.ndarray, weights:
     doc, hashes, weight = weighed(texts, weights)
     names, place = np.unique(hashes, return_inverse=True)
     cuts, total = np.searchsorted(doc, np.arange(len(texts) + 1)), np.bincount(doc, weight, len(texts))
+    number = np.diff(cuts)
     classes, own, links = classes.copy(), np.zeros(len(names)), []
     for i in np.flatnonzero(asks).tolist():
         if (classes == classes[i]).all():
             continue
         mine = slice(cuts[i], cuts[i + 1])
         own[place[mine]] = weight[mine]
-        both = np.bincount(doc, np.minimum(weight, own[place]), len(texts))
+        shared = np.minimum(weight, own[place])
         own[place[mine]] = 0
-        close = both / np.maximum(total + total[i] - both, 1e-9) >= similarity - 1e-6
+        close = np.maximum(jaccard(np.bincount(doc, shared, len(texts)), total + total[i]),
+                           jaccard(np.bincount(doc, shared > 0, len(texts)), number + number[i])) >= similarity - 1e-6
         for j in np.flatnonzero(close & (classes != classes[i])).tolist():
             if classes[j] != classes[i]:
                 links.append((i, j))
@@ -177,8 +191,9 @@ def links_among(texts: pa.Array, classes: np.ndarray, asks: np.ndarray, weights:
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The class of near-duplicates that each document belongs to.
 
-    Documents are linked if the weighted Jaccard similarity of their five-word shingles,
-    weighted by TF-IDF, is at least ``similarity``; a class is what links connect. Equal
+    Documents are linked if the Jaccard similarity of their five-word shingles, weighted by
+    TF-IDF or plain, is at least ``similarity``; a class is what links connect. The plain one
+    keeps a large group of edited copies together, whose shared shingles weigh little. Equal
     texts are joined first, and one of them stands for all. Texts that share a band (three
     samples) are candidates. Each is first compared with one leader of its bucket, the text
     with the most candidates, which joins most copies of an original at the cost of one pair

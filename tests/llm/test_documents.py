@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,21 @@ def test_edited_copies_share_a_class_whatever_their_ids(spark, monkeypatch):
     assert found == {i: i // 100 * 100 for i in texts} | {i: i for i in others}
 
 
+def test_copies_in_a_large_group_stay_similar(spark):
+    """Made-up texts: one text many times over, and a copy with four changed words."""
+    rng = random.Random(4)
+    words = rng.choices(WORDS, k=250)
+    edited = [f"new{i}" if i in (40, 90, 140, 190) else word for i, word in enumerate(words)]
+    others = [" ".join(rng.choices(WORDS, k=250)) for _ in range(40)]
+    texts = [" ".join(words)] * 40 + [" ".join(edited)] + others
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    once = spark.createDataFrame(list(enumerate(dict.fromkeys(texts))), "doc_id long, text string")
+    assert (near.document_frequencies(docs, "text") == near.document_frequencies(once, "text")).all()
+    low = np.ones(near.CELLS)
+    low[near.cell(near.shingles(*next(near.text_chunks(pa.array([" ".join(words)])))[2:])[1])] = 0.5
+    assert near.similarities(pa.array(texts[:1]), pa.array(texts[40:41]), low)[0] >= 0.8
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (5, 5)], "a long, b long")
     found = {r["node"]: r["root"] for r in components(links).collect()}
