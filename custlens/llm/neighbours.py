@@ -26,11 +26,12 @@ def bucket_order(points: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (np.maximum(np.maximum(low, -1 - low), 0) ** 2).sum(2)
 
 
-def search(queries: np.ndarray, rows: np.ndarray, visited: float = VISITED, seed: int = 23) -> np.ndarray:
+def search(queries: np.ndarray, rows: np.ndarray, count: int, visited: float = VISITED, seed: int = 23) -> np.ndarray:
     """Inner products of each query with the rows of the buckets it visits; minus infinity elsewhere.
 
     Each table cuts a few random projections into intervals. A query visits the table's
-    buckets in the order of ``bucket_order`` until they hold the share ``visited`` of the rows.
+    buckets in the order of ``bucket_order`` until they hold the share ``visited`` of the rows,
+    and at least ``count`` rows and one more, as the query itself may be among them.
     """
     rng = np.random.default_rng(seed)
     scores = np.full((len(queries), len(rows)), -np.inf)
@@ -42,7 +43,7 @@ def search(queries: np.ndarray, rows: np.ndarray, visited: float = VISITED, seed
         order = np.argsort(bucket_order(unit @ projection / scale + shift, codes), 1, kind="stable")
         before = np.cumsum(held[order], 1) - held[order]
         visits = np.zeros(order.shape, bool)
-        np.put_along_axis(visits, order, before < visited * len(rows), 1)
+        np.put_along_axis(visits, order, before < max(visited * len(rows), count + 1), 1)
         by_bucket = np.split(np.argsort(bucket.reshape(-1), kind="stable"), np.cumsum(held)[:-1])
         for members, who in zip(by_bucket, visits.T):
             asking = np.flatnonzero(who)
@@ -107,7 +108,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20, vi
         out = []
         if len(asked) and len(held):
             (query_ids, q), (ids, x) = matrix(asked), matrix(held)
-            scores = search(q, x, visited)
+            scores = search(q, x, count, visited)
             scores[query_ids[:, None] == ids[None, :]] = -np.inf
             out = [(i, a, s) for i, (a, s) in zip(query_ids.tolist(), nearest(scores, q, x, ids, count)) if len(a)]
         return pa.table({"query_id": pa.array([x[0] for x in out], pa.int64()), "ids": pa.array([x[1] for x in out], pa.list_(pa.int64())),

@@ -203,6 +203,14 @@ def test_neighbours_reach_recall_and_leave_out_unusable_vectors(spark):
     assert hits / len(out) >= 0.9
 
 
+@pytest.mark.parametrize("size", [10, 20, 40])
+def test_neighbours_of_small_tables_are_complete(spark, size):
+    vectors = np.random.default_rng(size).standard_normal((size, 16)).tolist()
+    found = nearest_neighbours(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>"), F.lit(True))
+    counts = collections.Counter(r["query_id"] for r in found.collect())
+    assert counts == {i: min(20, size - 1) for i in range(size)}
+
+
 def test_language_network_tells_held_out_texts_apart():
     rng = random.Random(1)
     words = {"one": ["the", "and", "thing", "with", "other"], "two": ["der", "und", "nicht", "schon", "über"]}
