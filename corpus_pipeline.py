@@ -21,8 +21,10 @@ from custlens.llm.tokens import token_pieces
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents whose text is in one of the labelled languages; text without letters goes."""
+    """Leave out text without letters; without labelled languages to learn from, all documents stay."""
     network = fit_language_network(docs)
+    if network is None:
+        return docs
     (found,) = free_names(docs, "found")
     return (docs.withColumn(found, language_of(network, F.col("text")))
             .where(F.col(f"{found}.lang_pred") != UNKNOWN).select(*docs.columns))

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from custlens.llm import language, toxicity
 from custlens.llm import near_duplicates as near
 from custlens.llm.components import components
@@ -222,6 +223,11 @@ def test_language_network_tells_held_out_texts_apart():
     assert language.predict(language.train([], []), ["text"])[0] == ["und"]
 
 
+def test_documents_without_language_labels_pass_the_language_stage(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert known_language(spark, unlabelled, "").count() == docs.count()
+
+
 def test_toxicity_learns_from_toxic_and_unlabelled_texts(spark):
     # "blarg" and "snork" stand for abuse in these invented texts.
     rows = [(i, sentence(40) + (" You blarg snork!" if i % 5 == 0 else "")) for i in range(1500)] + [(9000, None), (9001, "")]
