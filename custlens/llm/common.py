@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
@@ -25,6 +26,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def share_file(spark: SparkSession, name: str, data: bytes) -> str:
+    """Write ``data`` to the shared checkpoint folder and have every executor fetch it.
+
+    Tasks find their machine's copy with ``SparkFiles.get`` of the name returned; an
+    executor that starts later fetches it too.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(run_folder(spark, name))
+    out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path)
+    out.write(bytearray(data))
+    out.close()
+    spark.sparkContext.addFile(path.toString())
+    return path.getName()
+
+
+def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of all slices, one after another."""
+    ends = np.cumsum(size)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + size, size)
+
+
 def free_names(df: DataFrame, *wanted: str) -> list[str]:
     """Names for working columns that no column of ``df`` has, in any case."""
     taken = {c.lower() for c in df.columns}

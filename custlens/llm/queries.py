@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 
@@ -10,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.snapshot import read_table
+from .byte_tokens import BYTE_TOKENIZER, fit_lexicon, token_ids, token_text
 from .common import stored
 from .language import fit_language_network, language_of
+from .lexical_search import rank_documents
 from .line_dedup import drop_repeated_lines
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
@@ -22,6 +25,7 @@ from .quality import clean_by_lines
 from .repeated_passages import remove_repeats
 from .tokens import WORD_TOKENIZER, token_pieces
 from .toxicity import fit_toxicity, toxicity_of
+from .vector_codes import encode_vectors
 
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 1
@@ -36,8 +40,8 @@ def held_out(parts: int, part: int):
     return F.crc32(F.col("doc_id").cast("string")) % parts == part
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+def tokenizer_path(folder: str | None = None, name: str = WORD_TOKENIZER) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
@@ -111,3 +115,28 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and runs removed from each document because earlier documents hold them."""
     found = remove_repeats(documents(spark, folder).select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that hold the terms of each benchmark item best."""
+    found = rank_documents(documents(spark, folder), read_table(spark, folder, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and squared error of each vector, with the error of all vectors of its label."""
+    found, books = encode_vectors(read_table(spark, folder, "embeddings"))
+    codes = stored(found.select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error"), "codes")
+    labels = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    return (codes.join(labels, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of each document's byte-level tokens and of the text that they give back."""
+    path, docs = tokenizer_path(tokenizer, BYTE_TOKENIZER), documents(spark, folder)
+    encoded = docs.select("doc_id", token_ids(path, fit_lexicon(docs, path), F.col("text")).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2(token_text(path, F.col("ids")), 256).alias("decoded_sha256"))
