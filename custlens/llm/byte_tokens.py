@@ -318,14 +318,18 @@ class ByteCodec:
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids. Null lists give null, ids that the tokenizer lacks give
         nothing, and bytes that are no UTF-8 give the replacement character."""
-        flat = ids.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
-        flat = np.where((flat >= 0) & (flat < self._many), flat, self._many)
-        size = self._token_size[flat]
-        data = self._token_bytes[ranges(self._token_start[flat], size)]
-        held = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        cuts = np.append(0, np.cumsum(size))[np.append(0, np.cumsum(held))]
-        whole = data.tobytes()
-        texts = [whole[a:b].decode("utf-8", "replace") for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
+        ends, texts = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)), []
+        while len(texts) < len(ids):  # about 2**18 ids at a time
+            first = len(texts)
+            done = int(ends[first - 1]) if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, done + (1 << 18), "right")))
+            part = ids.slice(first, last - first)
+            flat = part.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+            flat = np.where((flat >= 0) & (flat < self._many), flat, self._many)
+            size = self._token_size[flat]
+            whole = self._token_bytes[ranges(self._token_start[flat], size)].tobytes()
+            cuts = np.append(0, np.cumsum(size))[np.append(0, ends[first:last] - done)].tolist()
+            texts += [whole[a:b].decode("utf-8", "replace") for a, b in zip(cuts[:-1], cuts[1:])]
         return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
 
