@@ -20,7 +20,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import ranges, share_file
+from .common import ranges, share_file, stored
 from .hashing import text_chunks
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -350,7 +350,12 @@ def fit_lexicon(docs: DataFrame, tokenizer: str, words: int = FREQUENT_WORDS, te
     """
     word = F.explode(F.regexp_extract_all(F.col(text), F.lit(SPLIT_PATTERN), F.lit(0))).alias("word")
     counts = docs.select(word).where(F.octet_length("word").between(1, LEXICON_BYTES)).groupBy("word").count()
-    frequent = sorted(r[0].encode() for r in counts.orderBy(F.desc("count"), "word").limit(words).select("word").collect())
+    counts = stored(counts, "word-counts")
+    # Leave out rare words first, so that no task offers more words than the lexicon takes from it.
+    distinct = counts.count()
+    rare = counts.agg(F.percentile_approx("count", F.lit(1 - words / distinct))).first()[0] if distinct > words else 0
+    frequent = counts.where(F.col("count") > F.lit(rare)).orderBy(F.desc("count"), "word").limit(words)
+    frequent = sorted(r[0].encode() for r in frequent.select("word").collect())
     data, size = np.frombuffer(b"".join(frequent), np.uint8), np.array([len(x) for x in frequent], np.int64)
     ids, held = byte_codec(tokenizer).word_ids(data, np.cumsum(size) - size, size)
     each = np.split(ids, np.cumsum(held)[:-1]) if frequent else []
