@@ -13,13 +13,11 @@ average order value:
 
       lg(px+q) - lg(px) - lg(q) + q ln(v) + (px-1) ln(m) + px ln(x) - (px+q) ln(xm+v)
 
-Spark has no log-gamma function, but every log-gamma term depends only on the
-parameters and the integer ``x``. The fits therefore split the likelihood in
-two: the log-gamma part comes from a histogram of ``x`` (as many rows as
-distinct order counts) evaluated on the driver, and the remainder, which needs
-only ``log`` and ``exp``, is summed over all rows by one Spark aggregate per
-Newton iteration. That aggregate returns the objective, its gradient and its
-exact Hessian, so the driver only ever holds a handful of numbers.
+The log-gamma terms are column expressions (``functions.special``). They depend only on
+the parameters and the order count ``x``, so the fits sum them over a table of distinct
+counts and everything else over the distinct model rows. Both sums come from one Spark
+job per Newton iteration, which returns the objective, its gradient and its exact Hessian:
+the driver only ever holds a handful of numbers, however many distinct counts there are.
 
 Scoring is plain column arithmetic. The expected number of purchases uses the
 Euler form of the Gauss hypergeometric function, summed as a series with
@@ -30,6 +28,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark import StorageLevel
@@ -37,13 +36,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.special import digamma, lgamma, trigamma
+from ..functions.special import digamma, digamma_sql, lgamma, lgamma_sql, trigamma, trigamma_sql
+from ..functions.special import number_sql as _num
 from .lifetime import AGE_W, FREQUENCY, MONETARY_AVG, RECENCY_W
 
 BGNBD_PENALTY = 0.001
 GAMMA_GAMMA_PENALTY = 0.01
 WEEKS_PER_MONTH = 4.345
 MONTHLY_DISCOUNT = 0.01
+_DOUBLE_FREQUENCY = f"CAST({FREQUENCY} AS DOUBLE)"
 SHORT_MONTH_WEEKS = 4  # the 3- and 6-month purchase forecasts count 4 weeks a month
 
 
@@ -99,47 +100,20 @@ def bgnbd_row_term(params: BetaGeoParams, x: Column, t: Column, big_t: Column) -
     return _bgnbd_row_parts(params.r, params.alpha, params.a, params.b, x, t, big_t)["value"]
 
 
-def bgnbd_gamma_part(params: BetaGeoParams, x: int) -> float:
-    """The log-gamma part of one row's BG/NBD log-likelihood for frequency ``x``."""
+def bgnbd_gamma_part(params: BetaGeoParams, x: str) -> Column:
+    """The log-gamma part of one row's BG/NBD log-likelihood; ``x`` is SQL of the frequency as a double."""
     r, a, b = params.r, params.a, params.b
-    return (lgamma(r + x) - lgamma(r) + lgamma(a + b) + lgamma(b + x) - lgamma(b)
-            - lgamma(a + b + x) + r * math.log(params.alpha))
+    constant = lgamma(a + b) - lgamma(r) - lgamma(b) + r * math.log(params.alpha)
+    return F.expr(f"{lgamma_sql(f'({_num(r)} + {x})')} + {lgamma_sql(f'({_num(b)} + {x})')} "
+                  f"- {lgamma_sql(f'({_num(a + b)} + {x})')} + {_num(constant)}")
 
 
-MAX_DISTINCT_FREQUENCIES = 100_000
-
-
-def frequency_histogram(df: DataFrame, x_col: str = FREQUENCY, weight: str | None = None,
-                        max_distinct: int = MAX_DISTINCT_FREQUENCIES) -> dict[int, int]:
-    """Rows per distinct order count, brought to the driver.
-
-    Capped order counts take few distinct values, whatever the number of rows.
-    At most ``max_distinct`` are accepted (the driver holds the histogram and
-    the log-gamma lookups built from it); more raise ``ValueError``: cap the
-    order counts first.
-    """
-    w = F.sum(F.col(weight)) if weight else F.count(F.lit(1))
-    rows = df.groupBy(x_col).agg(w.alias("n")).limit(max_distinct + 1).collect()
-    if len(rows) > max_distinct:
-        raise ValueError(f"more than {max_distinct} distinct order counts; "
-                         "cap the order counts before fitting")
-    hist = {}
-    for row in rows:
-        x = row[x_col]
-        if x is None:
-            raise ValueError("frequency is null")
-        if float(x) != int(x):
-            raise ValueError("frequency must be a whole number")
-        hist[int(x)] = hist.get(int(x), 0) + int(row["n"])
-    return hist
-
-
-def _lookup(values: dict[int, float], x: Column) -> Column:
-    """A literal map from order count to a driver-computed value, applied to ``x``."""
-    pairs = []
-    for k, v in values.items():
-        pairs += [F.lit(int(k)).cast(T.LongType()), F.lit(float(v))]
-    return F.element_at(F.create_map(*pairs), x.cast(T.LongType()))
+def _sums(**aggregates: DataFrame) -> list[dict[str, float]]:
+    """The columns of several one-row aggregates, read in a single job."""
+    rows = [df.select(F.lit(i).alias("i"), F.array(*[F.col(c).cast(T.DoubleType()) for c in df.columns]).alias("v"))
+            for i, df in enumerate(aggregates.values())]
+    found = dict(reduce(DataFrame.union, rows).collect())
+    return [dict(zip(df.columns, found[i])) for i, df in enumerate(aggregates.values())]
 
 
 def _loglik_frame(df: DataFrame, row_ll: Column) -> DataFrame:
@@ -150,20 +124,12 @@ def _loglik_frame(df: DataFrame, row_ll: Column) -> DataFrame:
 
 def bgnbd_loglik(features: DataFrame, params: BetaGeoParams) -> DataFrame:
     """One row: number of rows, summed and mean BG/NBD log-likelihood."""
-    hist = frequency_histogram(features)
-    gam = {x: bgnbd_gamma_part(params, x) for x in hist}
     x = F.col(FREQUENCY).cast(T.DoubleType())
-    row_ll = _lookup(gam, F.col(FREQUENCY)) + bgnbd_row_term(
-        params, x, F.col(RECENCY_W), F.col(AGE_W))
+    row_ll = bgnbd_gamma_part(params, _DOUBLE_FREQUENCY) + bgnbd_row_term(params, x, F.col(RECENCY_W), F.col(AGE_W))
     return _loglik_frame(features, row_ll)
 
 
-def _num(v: float) -> str:
-    """A double literal for SQL text that keeps every bit of ``v``."""
-    return f"CAST('{float(v)!r}' AS DOUBLE)"
-
-
-def _bgnbd_sums(compressed: DataFrame, p: np.ndarray) -> dict:
+def _bgnbd_sums(compressed: DataFrame, p: np.ndarray) -> DataFrame:
     """One aggregate: weighted sums of the row term, its gradient and Hessian.
 
     The per-row pieces are computed in successive projections so that every
@@ -201,40 +167,32 @@ def _bgnbd_sums(compressed: DataFrame, p: np.ndarray) -> dict:
             if (i, j) in hb:
                 h += f" + w * ({hb[(i, j)]})"
             exprs.append(f"sum(c * ({h})) AS h{i}{j}")
-    row = stage.selectExpr(*exprs).first()
-    g = np.array([row[f"g{i}"] for i in range(4)], dtype=float)
-    h = np.zeros((4, 4))
-    for i in range(4):
-        for j in range(i, 4):
-            h[i, j] = h[j, i] = row[f"h{i}{j}"]
-    return {"n": float(row["n"]), "f": float(row["f"]), "g": g, "h": h}
+    return stage.selectExpr(*exprs)
+
 
+def _bgnbd_gamma_sums(counts: DataFrame, p: np.ndarray) -> DataFrame:
+    """One aggregate: the log-gamma terms that depend on ``x``, with their derivatives."""
+    r, _, a, b = (float(v) for v in p)
+    stage = counts.selectExpr("c", f"{_num(r)} + x AS rx", f"{_num(b)} + x AS bx", f"{_num(a + b)} + x AS abx")
+    return stage.selectExpr(
+        f"sum(c * ({lgamma_sql('rx')} + {lgamma_sql('bx')} - {lgamma_sql('abx')})) AS f",
+        *[f"sum(c * {digamma_sql(z)}) AS psi_{z}" for z in ("rx", "bx", "abx")],
+        *[f"sum(c * {trigamma_sql(z)}) AS tri_{z}" for z in ("rx", "bx", "abx")])
 
-def _bgnbd_gamma_sums(hist: dict[int, int], p: np.ndarray) -> dict:
-    """Histogram part of the BG/NBD log-likelihood with gradient and Hessian."""
+
+def _bgnbd_objective(rows: dict[str, float], gam: dict[str, float], p: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Log-likelihood of all rows with its gradient and Hessian, from the two aggregates."""
     r, alpha, a, b = (float(v) for v in p)
-    n = float(sum(hist.values()))
-    f = n * r * math.log(alpha)
-    g = np.zeros(4)
-    h = np.zeros((4, 4))
-    g[0] += n * math.log(alpha)
-    g[1] += n * r / alpha
-    h[0, 1] += n / alpha
-    h[1, 1] += -n * r / alpha ** 2
-    for x, cnt in hist.items():
-        f += cnt * (lgamma(r + x) - lgamma(r) + lgamma(a + b) + lgamma(b + x)
-                    - lgamma(b) - lgamma(a + b + x))
-        g[0] += cnt * (digamma(r + x) - digamma(r))
-        g[2] += cnt * (digamma(a + b) - digamma(a + b + x))
-        g[3] += cnt * (digamma(a + b) + digamma(b + x) - digamma(b) - digamma(a + b + x))
-        h[0, 0] += cnt * (trigamma(r + x) - trigamma(r))
-        tab = cnt * (trigamma(a + b) - trigamma(a + b + x))
-        h[2, 2] += tab
-        h[2, 3] += tab
-        h[3, 3] += cnt * (trigamma(a + b) + trigamma(b + x) - trigamma(b) - trigamma(a + b + x))
-    h[1, 0] = h[0, 1]
-    h[3, 2] = h[2, 3]
-    return {"f": f, "g": g, "h": h}
+    n = rows["n"]
+    g = np.array([rows[f"g{i}"] for i in range(4)])
+    h = np.array([[rows[f"h{min(i, j)}{max(i, j)}"] for j in range(4)] for i in range(4)])
+    f = rows["f"] + gam["f"] + n * (lgamma(a + b) - lgamma(r) - lgamma(b) + r * math.log(alpha))
+    g += [gam["psi_rx"] + n * (math.log(alpha) - digamma(r)), n * r / alpha, n * digamma(a + b) - gam["psi_abx"],
+          n * (digamma(a + b) - digamma(b)) + gam["psi_bx"] - gam["psi_abx"]]
+    both = n * trigamma(a + b) - gam["tri_abx"]
+    h += [[gam["tri_rx"] - n * trigamma(r), n / alpha, 0, 0], [n / alpha, -n * r / alpha ** 2, 0, 0],
+          [0, 0, both, both], [0, 0, both, both + gam["tri_bx"] - n * trigamma(b)]]
+    return f, g, h
 
 
 # ---------------------------------------------------------------- optimiser
@@ -279,7 +237,8 @@ def _newton_minimise(evaluate, theta0: np.ndarray, tol: float, max_iter: int, na
         for _ in range(40):
             cand = theta + scale * step
             fc, gc, hc = evaluate(cand)
-            if np.isfinite(fc) and fc <= f + 1e-4 * scale * float(g @ step):
+            rounding = 1e-13 * abs(f)  # a decrease below this cannot be told from none
+            if np.isfinite(fc) and fc <= f + 1e-4 * scale * float(g @ step) + rounding:
                 theta, f, g, h = cand, fc, gc, hc
                 accepted = True
                 break
@@ -322,33 +281,35 @@ def fit_bgnbd(features: DataFrame, penalizer: float = BGNBD_PENALTY,
     """
     stats = features.agg(F.count(F.lit(1)).alias("n"), F.max(AGE_W).alias("s"),
                          F.min(RECENCY_W).alias("tmin"),
-                         F.count_if(F.col(RECENCY_W) > F.col(AGE_W)).alias("bad")).first()
+                         F.count_if(F.col(RECENCY_W) > F.col(AGE_W)).alias("bad"),
+                         F.count_if(F.col(FREQUENCY).isNull()).alias("missing")).first()
     n = int(stats["n"])
     if n == 0:
         raise ValueError("no rows to fit")
+    if stats["missing"]:
+        raise ValueError("frequency is null")
     if stats["tmin"] < 0 or stats["bad"]:
         raise ValueError("recency must lie between 0 and the customer age")
     scale = float(stats["s"])
     if scale <= 0:
         raise ValueError("customer ages must be positive")
     compressed = compress_features(features, scale).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = compressed.groupBy("x").agg(F.sum("c").alias("c")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        hist = frequency_histogram(compressed, "x", weight="c")
         p_init = np.ones(4) if initial is None else np.array(
             [initial.r, initial.alpha / scale, initial.a, initial.b])
 
         def evaluate(theta):
             p = np.exp(theta)
-            rows = _bgnbd_sums(compressed, p)
-            gam = _bgnbd_gamma_sums(hist, p)
-            ll = rows["f"] + gam["f"]
+            ll, g, h = _bgnbd_objective(*_sums(rows=_bgnbd_sums(compressed, p), counts=_bgnbd_gamma_sums(counts, p)), p)
             f = -ll / n + penalizer * float(p @ p)
-            g = -(rows["g"] + gam["g"]) / n + 2 * penalizer * p
-            h = -(rows["h"] + gam["h"]) / n + 2 * penalizer * np.eye(4)
+            g = -g / n + 2 * penalizer * p
+            h = -h / n + 2 * penalizer * np.eye(4)
             return _to_theta(f, g, h, p)
 
         theta, f, iters, gnorm = _newton_minimise(evaluate, np.log(p_init), tol, max_iter, "BG/NBD")
     finally:
+        counts.unpersist()
         compressed.unpersist()
     r, alpha_s, a, b = np.exp(theta)
     params = BetaGeoParams(float(r), float(alpha_s * scale), float(a), float(b))
@@ -357,9 +318,12 @@ def fit_bgnbd(features: DataFrame, penalizer: float = BGNBD_PENALTY,
 
 # ---------------------------------------------------------------- Gamma-Gamma
 
-def gamma_gamma_gamma_part(params: GammaGammaParams, x: int) -> float:
+def gamma_gamma_gamma_part(params: GammaGammaParams, x: str) -> Column:
+    """The part of one row's Gamma-Gamma log-likelihood that depends on ``x`` alone, as SQL of a double."""
     p, q = params.p, params.q
-    return lgamma(p * x + q) - lgamma(p * x) - lgamma(q) + q * math.log(params.v) + p * x * math.log(x)
+    px = f"({_num(p)} * {x})"
+    return F.expr(f"{lgamma_sql(f'({px} + {_num(q)})')} - {lgamma_sql(px)} + {px} * ln({x}) "
+                  f"+ {_num(q * math.log(params.v) - lgamma(q))}")
 
 
 def gamma_gamma_row_term(params: GammaGammaParams, x: Column, m: Column) -> Column:
@@ -371,13 +335,20 @@ def gamma_gamma_row_term(params: GammaGammaParams, x: Column, m: Column) -> Colu
 
 def gamma_gamma_loglik(features: DataFrame, params: GammaGammaParams) -> DataFrame:
     """One row: number of rows, summed and mean Gamma-Gamma log-likelihood."""
-    hist = frequency_histogram(features)
-    gam = {x: gamma_gamma_gamma_part(params, x) for x in hist}
     x = F.col(FREQUENCY).cast(T.DoubleType())
-    row_ll = _lookup(gam, F.col(FREQUENCY)) + gamma_gamma_row_term(params, x, F.col(MONETARY_AVG))
+    row_ll = gamma_gamma_gamma_part(params, _DOUBLE_FREQUENCY) + gamma_gamma_row_term(params, x, F.col(MONETARY_AVG))
     return _loglik_frame(features, row_ll)
 
 
+def _gamma_gamma_gamma_sums(counts: DataFrame, p: float, q: float) -> DataFrame:
+    """One aggregate: lg(px+q) - lg(px) over all rows, with its derivatives in ``p`` and ``q``."""
+    stage = counts.selectExpr("c", "x", f"{_num(p)} * x AS px", f"{_num(p)} * x + {_num(q)} AS pxq")
+    stage = stage.selectExpr("c", "x", f"{lgamma_sql('pxq')} - {lgamma_sql('px')} AS f", f"{digamma_sql('px')} AS psi", f"{trigamma_sql('px')} AS tri",
+                             f"{digamma_sql('pxq')} AS psi_q", f"{trigamma_sql('pxq')} AS tri_q")
+    return stage.selectExpr("sum(c * f) AS f", "sum(c * x * (psi_q - psi)) AS gp", "sum(c * psi_q) AS gq",
+                            "sum(c * x * x * (tri_q - tri)) AS hpp", "sum(c * x * tri_q) AS hpq", "sum(c * tri_q) AS hqq")
+
+
 def fit_gamma_gamma(features: DataFrame, penalizer: float = GAMMA_GAMMA_PENALTY,
                     initial: GammaGammaParams | None = None, tol: float = 1e-8,
                     max_iter: int = 200) -> FitResult:
@@ -389,27 +360,28 @@ def fit_gamma_gamma(features: DataFrame, penalizer: float = GAMMA_GAMMA_PENALTY,
     x = F.col(FREQUENCY).cast(T.DoubleType())
     m = F.col(MONETARY_AVG)
     data = features.select(x.alias("x"), m.alias("m")).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = data.groupBy("x").agg(F.count(F.lit(1)).cast(T.DoubleType()).alias("c")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         base = data.agg(F.count(F.lit(1)).alias("n"),
                         F.sum(F.col("x") * F.log("m")).alias("xlnm"),
                         F.sum(F.log("m")).alias("lnm"),
                         F.sum(F.col("x") * F.log("x")).alias("xlnx"),
-                        F.count_if((F.col("x") <= 0) | (F.col("m") <= 0)).alias("bad")).first()
+                        F.count_if(F.coalesce((F.col("x") <= 0) | (F.col("m") <= 0), F.lit(True))).alias("bad")).first()
         n = int(base["n"])
         if n == 0:
             raise ValueError("no rows to fit")
         if base["bad"]:
             raise ValueError("Gamma-Gamma needs frequency > 0 and monetary > 0")
-        hist = frequency_histogram(data, "x")
         s_xlnm, s_lnm, s_xlnx = float(base["xlnm"]), float(base["lnm"]), float(base["xlnx"])
 
         def evaluate(theta):
             p, q, v = (float(e) for e in np.exp(theta))
-            row = data.selectExpr(f"x", f"x * m + {_num(v)} AS den").selectExpr(
+            rows = data.selectExpr("x", f"x * m + {_num(v)} AS den").selectExpr(
                 "sum(x * ln(den)) AS u1", "sum(ln(den)) AS u0", "sum(x / den) AS v1",
                 "sum(1.0D / den) AS v0", "sum(x / (den * den)) AS w1",
-                "sum(1.0D / (den * den)) AS w0").first()
-            u1, u0, v1, v0, w1, w0 = (float(row[k]) for k in ("u1", "u0", "v1", "v0", "w1", "w0"))
+                "sum(1.0D / (den * den)) AS w0")
+            row, gam = _sums(rows=rows, counts=_gamma_gamma_gamma_sums(counts, p, q))
+            u1, u0, v1, v0, w1, w0 = (row[k] for k in ("u1", "u0", "v1", "v0", "w1", "w0"))
             ll = -n * lgamma(q) + n * q * math.log(v) + p * s_xlnm - s_lnm + p * s_xlnx - p * u1 - q * u0
             g = np.array([s_xlnm + s_xlnx - u1, -n * digamma(q) + n * math.log(v) - u0,
                           n * q / v - p * v1 - q * v0])
@@ -418,13 +390,11 @@ def fit_gamma_gamma(features: DataFrame, penalizer: float = GAMMA_GAMMA_PENALTY,
             h[0, 2] = h[2, 0] = -v1
             h[1, 2] = h[2, 1] = n / v - v0
             h[2, 2] = -n * q / v ** 2 + p * w1 + q * w0
-            for xv, cnt in hist.items():
-                ll += cnt * (lgamma(p * xv + q) - lgamma(p * xv))
-                g[0] += cnt * xv * (digamma(p * xv + q) - digamma(p * xv))
-                g[1] += cnt * digamma(p * xv + q)
-                h[0, 0] += cnt * xv * xv * (trigamma(p * xv + q) - trigamma(p * xv))
-                h[0, 1] += cnt * xv * trigamma(p * xv + q)
-                h[1, 1] += cnt * trigamma(p * xv + q)
+            ll += gam["f"]
+            g[:2] += gam["gp"], gam["gq"]
+            h[0, 0] += gam["hpp"]
+            h[0, 1] += gam["hpq"]
+            h[1, 1] += gam["hqq"]
             h[1, 0] = h[0, 1]
             pv = np.array([p, q, v])
             f = -ll / n + penalizer * float(pv @ pv)
@@ -435,6 +405,7 @@ def fit_gamma_gamma(features: DataFrame, penalizer: float = GAMMA_GAMMA_PENALTY,
         p0 = np.ones(3) if initial is None else np.array([initial.p, initial.q, initial.v])
         theta, f, iters, gnorm = _newton_minimise(evaluate, np.log(p0), tol, max_iter, "Gamma-Gamma")
     finally:
+        counts.unpersist()
         data.unpersist()
     p, q, v = (float(e) for e in np.exp(theta))
     return FitResult(GammaGammaParams(p, q, v), n, float(f), iters, gnorm)

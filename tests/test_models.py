@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from custlens.functions import special
 from custlens.operators import models as md
 from custlens.plans import jobs
 
@@ -159,11 +160,23 @@ def test_newton_fails_rather_than_returning_when_it_cannot_descend():
         md._newton_minimise(evaluate, np.ones(2), 1e-8, 50, "test")
 
 
-def test_frequency_histogram_refuses_too_many_distinct_counts(spark):
-    df = spark.range(1, 51).selectExpr("id AS frequency")
-    assert md.frequency_histogram(df, max_distinct=50) == {i: 1 for i in range(1, 51)}
-    with pytest.raises(ValueError, match="distinct order counts"):
-        md.frequency_histogram(df, max_distinct=49)
+def test_gamma_functions_of_columns_match_the_driver(spark):
+    values = [1e-3, 0.24, 1.0, 2.0, 7.5, 33.0, 1e4, 3e8]
+    got = spark.createDataFrame([(v,) for v in values], "z double").selectExpr(
+        "z", *[f"{f('z')} AS f{i}" for i, f in enumerate((special.lgamma_sql, special.digamma_sql, special.trigamma_sql))]).collect()
+    for z, *found in got:
+        assert found == pytest.approx([math.lgamma(z), special.digamma(z), special.trigamma(z)], rel=1e-11, abs=1e-13)
+
+
+def test_likelihoods_and_fits_take_any_number_of_order_counts(spark):
+    # Made-up customers, each with an order count of its own.
+    rows = spark.range(200_000).selectExpr(
+        "CAST(id AS STRING) AS customer_id", "50.0D + 40 * sin(id) AS recency_cltv_weekly", "100.0D + id % 7 AS T_weekly",
+        "2 + id AS frequency", "20.0D + 15 * cos(id * id) AS monetary_cltv_avg").persist()
+    p, g = md.BetaGeoParams(1.3, 20.0, 0.4, 2.5), md.GammaGammaParams(4.5, 1.25, 4.4)
+    assert md.bgnbd_loglik(rows, p).first()["n"] == 200_000
+    assert math.isfinite(md.bgnbd_loglik(rows, p).first()["ll_sum"]) and math.isfinite(md.gamma_gamma_loglik(rows, g).first()["ll_sum"])
+    assert md.fit_bgnbd(rows).n == md.fit_gamma_gamma(rows).n == 200_000
 
 
 def test_fit_diagnostics_report_the_fits_of_the_fit_queries(spark, sf0001):
