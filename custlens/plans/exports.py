@@ -20,9 +20,10 @@ from ..operators import prepare as pr
 from ..operators import rfm
 from ..operators import tiers as tr
 from ..operators.joins import attach_per_key
+from ..operators.saved_models import LifetimeModel, expected_by_frequency
 from ..session import run_folder
 from ..sources import snapshot as s
-from .jobs import SNAPSHOT, fit_and_score, model_rows
+from .jobs import SNAPSHOT, fit_and_score, fit_models, model_rows
 
 LATER = "later_profiles"
 
@@ -145,6 +146,60 @@ def churn_risk(spark: SparkSession, folder: str) -> DataFrame:
         F.col(s.ID).alias(lt.CUSTOMER_ID), rfm.SEGMENT, *columns, "p_alive")
 
 
+def _single_rows(rows: DataFrame, *numbers: str) -> DataFrame:
+    """The given columns of ids that are on exactly one row; partial sums keep a hot id small."""
+    once = rows.groupBy(s.ID).agg(F.count(F.lit(1)).alias("_n"), *[F.max(c).alias(c) for c in numbers])
+    return once.where("_n = 1").drop("_n")
+
+
+def backtest(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """How forecasts from one typed snapshot compare with what a later one shows, by order count.
+
+    Both models are fitted on the earlier snapshot; a fit that does not converge fails the job.
+    The horizon is the time between the two analysis dates; it must be positive. Compared are
+    model rows whose customer is on exactly one row of each snapshot and has a known later
+    spend. Actual orders and spend are later minus earlier totals as delivered, never capped;
+    a customer whose totals fell counts as negative.
+    """
+    as_of, until = pr.analysis_date_value(earlier), pr.analysis_date_value(later)
+    if until <= as_of:
+        raise ValueError(f"the later snapshot ({until}) must end after the earlier one ({as_of})")
+    before = pr.add_totals(earlier)
+    rows = lt.with_lifetime_columns(ol.cap_outliers(before, ol.outlier_fences(earlier)), as_of)
+    _, fits = fit_models(lt.eligible(rows).select(*lt.FEATURE_COLUMNS))
+    numbers = [lt.RECENCY_W, lt.AGE_W, lt.FREQUENCY, lt.MONETARY_AVG]
+    first = lt.eligible(_single_rows(rows, *numbers, pr.TOTAL_ORDERS, pr.TOTAL_VALUE))
+    second = _single_rows(pr.add_totals(later), pr.TOTAL_ORDERS, pr.TOTAL_VALUE).select(
+        s.ID, F.col(pr.TOTAL_ORDERS).alias("_orders_then"), F.col(pr.TOTAL_VALUE).alias("_value_then"))
+    compared = first.join(second.where(F.col("_value_then").isNotNull()), s.ID).select(
+        *numbers, (F.col("_orders_then") - F.col(pr.TOTAL_ORDERS)).alias("more_orders"), (F.col("_value_then") - F.col(pr.TOTAL_VALUE)).alias("more_value"))
+    return expected_by_frequency(compared, fits["bgnbd"].params, fits["gamma_gamma"].params, (until - as_of).days / lt.DAYS_PER_WEEK)
+
+
+def cltv_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts from the first export against orders and spend by the second, by order count."""
+    return backtest(*(s.read_typed_snapshot(spark, f"{folder.rstrip('/')}/{name}.parquet") for name in (SNAPSHOT, LATER)))
+
+
+def learn_lifetime_model(typed: DataFrame, month: int = 6) -> LifetimeModel:
+    """Fences, fitted models and tier edges of a typed snapshot."""
+    fences = ol.outlier_fences(typed)
+    features = lt.lifetime_features(ol.cap_outliers(typed, fences), pr.analysis_date_value(typed))
+    _, fits = fit_and_score(features, month)
+    return LifetimeModel({c: v[2:] for c, v in fences.items()}, fits["bgnbd"].params, fits["gamma_gamma"].params, fits["edges"], month)
+
+
+def cltv_score_next_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The second export scored with a model learned from the first and read back from its table.
+
+    Writes the tables ``model`` and ``scores``. A fit that does not converge fails the job.
+    """
+    out = out_dir or run_folder(spark, "cltv_score_next_export")
+    first, second = (s.read_typed_snapshot(spark, f"{folder.rstrip('/')}/{name}.parquet") for name in (SNAPSHOT, LATER))
+    learn_lifetime_model(first).save(spark, f"{out}/model")
+    return _written(LifetimeModel.load(spark, f"{out}/model").score(second), f"{out}/scores")
+
+
 def lifetime_value_report(snapshot: DataFrame, month: int = 6) -> tuple[DataFrame, DataFrame]:
     """The lifetime-value table of a loaded snapshot, with both models fitted, and its tier summary."""
     typed = s.type_snapshot(snapshot)

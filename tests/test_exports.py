@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from custlens.operators import lifetime as lt
+from custlens.operators import models as md
 from custlens.plans import exports, jobs
 from custlens.sources import snapshot as s
 
@@ -50,3 +52,46 @@ def test_report_from_csv_equals_report_from_table(spark, sf0001, out_dir):
     frame.drop(columns=["order_channel"]).to_csv(f"{out_dir}/short.csv", index=False)
     with pytest.raises(s.SnapshotSchemaError):
         s.read_csv_snapshot(spark, f"{out_dir}/short.csv")
+
+
+def test_backtest_compares_customers_on_one_row_of_each_export(spark, sf0001):
+    found = exports.cltv_backtest(spark, sf0001).toPandas().set_index("frequency").sort_index()
+    rows = jobs.lifetime_features(spark, sf0001)
+    bg, gg = jobs.bgnbd_fit(spark, sf0001).first(), jobs.gamma_gamma_fit(spark, sf0001).first()
+    weeks = md.expected_purchases(md.BetaGeoParams(bg["r"], bg["alpha"], bg["a"], bg["b"]), 12.0)  # the exports are 84 days apart
+    value = md.expected_order_value(md.GammaGammaParams(gg["p"], gg["q"], gg["v"]))
+    want = rows.select(lt.CUSTOMER_ID, "frequency", weeks.alias("orders"), (weeks * value).alias("value")).toPandas()
+    for name, side in (("shopper_profiles", "before"), ("later_profiles", "after")):
+        t = pq.read_table(f"{sf0001}/{name}.parquet").to_pandas().drop_duplicates("master_id", keep=False).set_index("master_id")
+        orders = t["order_num_total_ever_online"] + t["order_num_total_ever_offline"]
+        spend = t["customer_value_total_ever_online"] + t["customer_value_total_ever_offline"]
+        want = want.merge(orders.rename(f"orders_{side}"), left_on="customer_id", right_index=True)
+        want = want.merge(spend.rename(f"spend_{side}"), left_on="customer_id", right_index=True)
+    want = want[want["spend_after"].notna()]
+    want["more_orders"], want["more_value"] = want["orders_after"] - want["orders_before"], want["spend_after"] - want["spend_before"]
+    means = want.groupby("frequency")[["orders", "more_orders", "value", "more_value"]].mean()
+    assert (found["customers"] == want.groupby("frequency").size()).all() and len(found) == len(means)
+    for ours, theirs in zip(("mean_expected_orders", "mean_actual_orders", "mean_expected_value", "mean_actual_value"), means.columns):
+        assert found[ours].to_numpy() == pytest.approx(means[theirs].to_numpy(), rel=1e-6, abs=1e-9)
+
+
+def test_backtest_needs_a_later_export(spark, sf0001):
+    typed = s.read_typed_snapshot(spark, f"{sf0001}/shopper_profiles.parquet")
+    with pytest.raises(ValueError, match="must end after"):
+        exports.backtest(typed, typed)
+
+
+def test_a_saved_model_scores_its_own_export_as_the_full_job_does(spark, sf0001, out_dir):
+    typed = s.read_typed_snapshot(spark, f"{sf0001}/shopper_profiles.parquet")
+    learned = exports.learn_lifetime_model(typed)
+    learned.save(spark, f"{out_dir}/model")
+    model = exports.LifetimeModel.load(spark, f"{out_dir}/model")
+    assert model == learned
+    key = ["customer_id", "frequency", "monetary_cltv_avg", "T_weekly", "recency_cltv_weekly"]
+    got = model.score(typed).toPandas().sort_values(key).reset_index(drop=True)
+    want = jobs.cltv_prediction(spark, sf0001, export=False).toPandas().sort_values(key).reset_index(drop=True)
+    assert got["cltv"].to_numpy() == pytest.approx(want["cltv"].to_numpy(), rel=1e-6) and (got["cltv_segment"] == want["cltv_segment"]).mean() > 0.999
+    # Other rows do not matter as long as the analysis date stays.
+    as_of = jobs.analysis_date(spark, sf0001).first()[0]
+    part = model.score(typed.where("master_id < '8'"), as_of).toPandas().sort_values(key).reset_index(drop=True)
+    assert part.equals(got[got["customer_id"] < "8"].reset_index(drop=True))
