@@ -2,11 +2,11 @@
 
 The snapshot has a shared walk-in account that holds a tenth of all rows, and a
 real export may hold worse. A plain shuffle join on the customer id sends all
-rows of such a key to one task. ``attach_per_key`` splits the hot keys off:
-their few key-table rows are broadcast (a bounded set, at most ``max_hot_keys``
-rows), the hot rows are joined in place without a shuffle, and only the
-remaining rows take part in the shuffle join. Adaptive execution's skew-join
-splitting stays on for anything beyond the bound.
+rows of such a key to one task, even if the other side lacks the key.
+``attach_per_key`` finds the hot keys among the rows themselves with a
+heavy-hitter sketch, joins their rows in place with the hot keys' few rows of
+the other side, and shuffles only the rest. Adaptive execution's skew-join
+splitting stays on for anything less hot.
 """
 
 from __future__ import annotations
@@ -15,32 +15,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 50_000
-DEFAULT_MAX_HOT_KEYS = 1_000
+SKETCH_KEYS = 1_000
 DEFAULT_BROADCAST_ROWS = 100_000
 
 
-def attach_per_key(rows: DataFrame, keyed: DataFrame, key: str, row_count: str,
-                   how: str = "inner", hot_rows: int = DEFAULT_HOT_ROWS,
-                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+def hot_keys(rows: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> list:
+    """Non-null keys on more than ``hot_rows`` rows, by one scan of the key column.
+
+    The sketch tracks a bounded number of keys, so the list is short; it never misses a
+    key that holds more than about a thousandth of the rows.
+    """
+    sketch = F.expr(f"approx_top_k(`{key}`, {SKETCH_KEYS}, {8 * SKETCH_KEYS})")
+    found = rows.where(F.col(key).isNotNull()).agg(sketch.alias("top")).first()["top"]
+    return [item for item, count in found or [] if count > hot_rows]
+
+
+def attach_per_key(rows: DataFrame, keyed: DataFrame, key: str, how: str = "inner",
+                   hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Join every row of ``rows`` with the single row of ``keyed`` holding its key.
 
-    ``keyed`` has one row per key and a column ``row_count`` that bounds how many
-    rows of ``rows`` carry the key (for example the snapshot rows per customer).
-    Keys above ``hot_rows`` rows are the hot keys; the ``max_hot_keys`` largest of
-    them are broadcast. ``how`` is ``inner`` or ``left`` (rows without a key row
-    are kept with nulls).
+    ``how`` is ``inner`` or ``left`` (rows without a key row are kept with nulls).
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    hot = (keyed.where(F.col(row_count) > hot_rows)
-           .orderBy(F.col(row_count).desc(), F.col(key))
-           .limit(max_hot_keys))
-    hot_keys = hot.select(key)
-    hot_part = rows.join(F.broadcast(hot), key, "inner")
-    cold_rows = rows.join(F.broadcast(hot_keys), key, "left_anti")
-    cold_keyed = keyed.join(F.broadcast(hot_keys), key, "left_anti")
-    cold_part = cold_rows.join(cold_keyed, key, how)
-    return hot_part.unionByName(cold_part)
+    hot = hot_keys(rows, key, hot_rows)
+    if not hot:
+        return rows.join(keyed, key, how)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    few = F.broadcast(keyed.where(is_hot))  # at most one row for each hot key
+    return rows.where(is_hot).join(few, key, how).unionByName(rows.where(~is_hot).join(keyed.where(~is_hot), key, how))
 
 
 def checked_broadcast_join(big: DataFrame, small: DataFrame, on: str | list[str],

@@ -265,13 +265,12 @@ def finish_columns(df: DataFrame, targets: list[tuple]) -> dict[int, float]:
     return {int(r["tid"]): float(r["_v"]) for r in picked}
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], *,
-                    accuracy: int = 2_000, finish_rows: int = 200_000, **kwargs
-                    ) -> tuple[dict[tuple[str, float], float | None], dict[str, int]]:
-    """Linearly interpolated quantiles of several columns; nulls and NaN skipped.
+def values_at_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], *,
+                        accuracy: int = 2_000, finish_rows: int = 200_000, **kwargs
+                        ) -> tuple[dict[tuple[str, int], float], dict[str, int]]:
+    """The values on either side of each quantile of several columns; nulls and NaN skipped.
 
-    Returns ``({(column, p): value}, {column: count})``; a column without values
-    gives ``None``. The first job counts the values and brackets each wanted
+    Returns ``({(column, 0-based ascending position): value}, {column: count})``. The first job counts the values and brackets each wanted
     position with the sketch; the second reads the exact values from the
     brackets. Columns too large for one bracket window, or a bracket that
     missed, go through the narrowing loop of ``order_statistics``.
@@ -303,6 +302,22 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     if slow:
         stats.update(order_statistics(long_values(df, list(slow)), slow, counts,
                                       accuracy=accuracy, finish_rows=finish_rows, **kwargs))
+    return stats, counts
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], **kwargs
+                    ) -> tuple[dict[tuple[str, float], float | None], dict[str, int]]:
+    """Linearly interpolated quantiles of several columns; nulls and NaN skipped.
+
+    Returns ``({(column, p): value}, {column: count})``; a column without values gives ``None``.
+    """
+    stats, counts = values_at_quantiles(df, columns, probs, **kwargs)
+    return interpolated(stats, counts, columns, probs), counts
+
+
+def interpolated(stats: dict[tuple[str, int], float], counts: dict[str, int], columns: Sequence[str],
+                 probs: Sequence[float]) -> dict[tuple[str, float], float | None]:
+    """Quantiles from the values around them, as ``values_at_quantiles`` gives them."""
     out: dict[tuple[str, float], float | None] = {}
     for c in columns:
         n = counts.get(c, 0)
@@ -312,7 +327,52 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
                 continue
             lo, hi, frac = interpolation_positions(n, p)
             out[(c, p)] = interpolate(stats[(c, lo)], stats[(c, hi)], frac)
-    return out, counts
+    return out
+
+
+TEXT_BYTES = 6  # bytes of text that a double holds exactly
+
+
+def _text_number(text: str, chunk: int) -> Column:
+    """Six bytes of a text as a number that sorts as they do; missing bytes count as 0."""
+    held = F.substring(F.encode(F.col(text), "utf-8"), chunk * TEXT_BYTES + 1, TEXT_BYTES)
+    return F.conv(F.rpad(F.hex(held), 2 * TEXT_BYTES, "0"), 16, 10).cast(T.DoubleType())
+
+
+def texts_within_ties(df: DataFrame, number: str, text: str, wanted: Sequence[tuple[int, float]], *,
+                      last_rows: int = 100_000, **kwargs) -> list[str]:
+    """The text at each 0-based position in ascending order of (number, text).
+
+    ``wanted`` holds (position, the number there). The rows that tie on that number are
+    narrowed by the text, six bytes at a time, as ``order_statistics`` narrows numbers; at
+    most ``last_rows`` texts of each tie are sorted in the end. Rows with a null are left out.
+    """
+    df = df.where(F.col(number).isNotNull() & F.col(text).isNotNull())
+    tied = [F.col(number) == F.lit(v) for _, v in wanted]
+
+    def sizes(before: list[Column], within: list[Column]) -> list[tuple[int, int]]:
+        row = df.agg(*[F.count_if(c).alias(f"b{i}") for i, c in enumerate(before)], *[F.count_if(c).alias(f"w{i}") for i, c in enumerate(within)],
+                     F.max(F.octet_length(text)).alias("longest")).first()
+        nonlocal longest
+        longest = row["longest"] or 0
+        return [(row[f"b{i}"], row[f"w{i}"]) for i in range(len(before))]
+
+    longest = 0
+    held = sizes([F.col(number) < F.lit(v) for _, v in wanted], tied)
+    left, count = [k - b for (k, _), (b, _) in zip(wanted, held)], [w for _, w in held]
+    chunk = 0
+    while max(count, default=0) > last_rows and chunk * TEXT_BYTES < longest:
+        value = _text_number(text, chunk)
+        large = [i for i, n in enumerate(count) if n > last_rows]
+        member = F.explode(F.array(*[F.when(tied[i], F.struct(F.lit(str(i)).alias(GROUP), value.alias(VALUE))) for i in large])).alias("m")
+        values = df.select(member).where("m is not null").select("m.*")
+        found = order_statistics(values, {str(i): [left[i]] for i in large}, {str(i): count[i] for i in large}, **kwargs)
+        at = {i: F.lit(found[(str(i), left[i])]) for i in large}
+        for i, (b, w) in zip(large, sizes([tied[i] & (value < at[i]) for i in large], [tied[i] & (value == at[i]) for i in large])):
+            left[i], count[i], tied[i] = left[i] - b, w, tied[i] & (value == at[i])
+        chunk += 1
+    row = df.agg(*[F.sort_array(F.collect_list(F.when(c, F.col(text))))[F.lit(k)].alias(f"t{i}") for i, (c, k) in enumerate(zip(tied, left))]).first()
+    return list(row)
 
 
 def quantile_edges(df: DataFrame, column: str, bins: int, *,

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +20,8 @@ from ..functions.columns import days_between, money_sum_or_zero, sum_or_zero
 from ..sources import snapshot as s
 from .joins import attach_per_key
 from .prepare import TOTAL_ORDERS, TOTAL_VALUE, analysis_date_value
-from .quantiles import (bin_by_edges, check_edges, exact_quantiles, ordinal_rank)
+from .quantiles import (NoValuesError, bin_by_edges, check_edges, interpolated, ordinal_rank,
+                        texts_within_ties, values_at_quantiles)
 
 RECENCY, FREQUENCY, MONETARY = "recency", "frequency", "monetary"
 ROW_COUNT = "n_rows"
@@ -50,19 +52,17 @@ TABLE_OUTPUT = SCORE_OUTPUT + [SEGMENT, s.INTERESTS]
 
 
 def customer_totals(prepared: DataFrame) -> DataFrame:
-    """Per id: latest order date, summed orders, summed spend and snapshot row count.
+    """Per id: latest order date, summed orders and summed spend.
 
     Partial aggregates combine before the shuffle, so a hot id is cheap.
     """
     return (prepared.groupBy(s.ID)
             .agg(F.max(s.LAST_DATE).alias("_last"),
                  sum_or_zero(TOTAL_ORDERS).cast(T.DoubleType()).alias(FREQUENCY),
-                 money_sum_or_zero(TOTAL_VALUE).alias(MONETARY),
-                 F.count(F.lit(1)).cast(T.LongType()).alias(ROW_COUNT)))
+                 money_sum_or_zero(TOTAL_VALUE).alias(MONETARY)))
 
 
-def rfm_metrics(prepared: DataFrame, as_of: dt.date | None = None,
-                keep_row_count: bool = False) -> DataFrame:
+def rfm_metrics(prepared: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Recency, frequency and monetary per customer with monetary above 0.
 
     ``as_of`` defaults to the analysis date over all rows of ``prepared``.
@@ -71,8 +71,7 @@ def rfm_metrics(prepared: DataFrame, as_of: dt.date | None = None,
     totals = customer_totals(prepared)
     out = (totals.where(F.col(MONETARY) > 0)
            .withColumn(RECENCY, days_between(F.col("_last"), F.lit(as_of))))
-    cols = METRIC_COLUMNS + ([ROW_COUNT] if keep_row_count else [])
-    return out.select(*cols)
+    return out.select(*METRIC_COLUMNS)
 
 
 def frequency_rank(metrics: DataFrame, rank_col: str = FREQUENCY_RANK) -> DataFrame:
@@ -80,52 +79,59 @@ def frequency_rank(metrics: DataFrame, rank_col: str = FREQUENCY_RANK) -> DataFr
     return ordinal_rank(metrics, [FREQUENCY, s.ID], rank_col)
 
 
-def rank_quintile(rank_col: str, n: int) -> F.Column:
-    """Quintile bin of a 1-based rank among ``n``: ``max(1, ceil(5 (k - 1) / (n - 1)))``."""
-    if n < 2:
-        raise ValueError("quintiles of ranks need at least two customers")
-    k = F.col(rank_col).cast(T.LongType())
-    ceil_div = F.floor((F.lit(QUINTILES) * (k - 1) + F.lit(n - 2)) / F.lit(n - 1))
-    return F.greatest(F.lit(1), ceil_div).cast(T.IntegerType())
+def frequency_cuts(metrics: DataFrame, n: int, frequency_at: dict[int, float]) -> list[tuple[float, str]]:
+    """The last (frequency, id) of each quintile of the ordinal rank but the highest.
+
+    Rank k of n lies above the j-th edge, 1 + j (n - 1) / 5, exactly if the customer comes
+    after the one at 0-based position j (n - 1) div 5. ``frequency_at`` gives the frequency at
+    these positions.
+    """
+    wanted = [(k, frequency_at[k]) for k in (j * (n - 1) // QUINTILES for j in range(1, QUINTILES))]
+    return [(f, customer) for (_, f), customer in zip(wanted, texts_within_ties(metrics, FREQUENCY, s.ID, wanted))]
 
 
-def rfm_edges(ranked: DataFrame, **quantile_args) -> dict:
-    """Customer count and the quintile edges of recency, frequency rank and monetary."""
+def rfm_edges(metrics: DataFrame, **quantile_args) -> dict:
+    """Quintile edges of recency and monetary and the frequency cuts, from a few small aggregates."""
     probs = [j / QUINTILES for j in range(1, QUINTILES)]
-    q, counts = exact_quantiles(ranked, [RECENCY, MONETARY], probs, **quantile_args)
+    columns = [RECENCY, FREQUENCY, MONETARY]
+    stats, counts = values_at_quantiles(metrics, columns, probs, **quantile_args)
     n = counts.get(RECENCY, 0)
     if n == 0:
-        raise ValueError("no customers with positive spend to score")
-    edges = {RECENCY: [q[(RECENCY, p)] for p in probs],
-             MONETARY: [q[(MONETARY, p)] for p in probs],
-             FREQUENCY_RANK: [1 + j * (n - 1) / QUINTILES for j in range(1, QUINTILES)]}
-    for name, e in edges.items():
+        raise NoValuesError("no customers with positive spend to score")
+    q = interpolated(stats, counts, columns, probs)
+    edges = {name: [q[(name, p)] for p in probs] for name in (RECENCY, MONETARY)}
+    for name, e in (*edges.items(), (FREQUENCY_RANK, [1 + j * (n - 1) / QUINTILES for j in range(1, QUINTILES)])):
         check_edges(e, name)
-    return {"n": n, "edges": edges}
+    return edges | {FREQUENCY: frequency_cuts(metrics, n, {k: v for (c, k), v in stats.items() if c == FREQUENCY})}
+
+
+def frequency_score(cuts: list[tuple[float, str]]) -> F.Column:
+    """1 plus the number of cuts that a customer comes after, by frequency and then id."""
+    after = [(F.col(FREQUENCY) > F.lit(f)) | ((F.col(FREQUENCY) == F.lit(f)) & (F.col(s.ID) > F.lit(customer))) for f, customer in cuts]
+    return sum((F.when(c, 1).otherwise(0) for c in after), F.lit(1)).cast(T.IntegerType())
 
 
-def score_ranked(ranked: DataFrame, fit: dict) -> DataFrame:
-    """Scores and RF code for metrics that already carry ``frequency_rank``."""
-    e = fit["edges"]
-    scored = ranked.withColumns({
-        "recency_score": (F.lit(QUINTILES + 1) - bin_by_edges(RECENCY, e[RECENCY])).cast(T.IntegerType()),
-        "frequency_score": rank_quintile(FREQUENCY_RANK, fit["n"]),
-        "monetary_score": bin_by_edges(MONETARY, e[MONETARY]),
+def score_by_edges(metrics: DataFrame, edges: dict) -> DataFrame:
+    """Scores and RF code of customers whose edges and frequency cuts are known."""
+    scored = metrics.withColumns({
+        "recency_score": (F.lit(QUINTILES + 1) - bin_by_edges(RECENCY, edges[RECENCY])).cast(T.IntegerType()),
+        "frequency_score": frequency_score(edges[FREQUENCY]),
+        "monetary_score": bin_by_edges(MONETARY, edges[MONETARY]),
     })
     return scored.withColumn(RF_SCORE, F.concat(F.col("recency_score").cast("string"),
                                                 F.col("frequency_score").cast("string")))
 
 
-def rfm_scores(metrics: DataFrame, keep: list[str] | None = None, **quantile_args) -> DataFrame:
+def rfm_scores(metrics: DataFrame, **quantile_args) -> DataFrame:
     """Recency, frequency and monetary scores 1 to 5 and the two-digit RF code.
 
-    The rank step checkpoints the metrics once; the quantile jobs and the final
-    projection then read that checkpoint instead of recomputing the grouping.
+    Customers are scored by comparing them with a few cut points, so nothing is sorted or
+    ranked as a whole. The metrics are cached, as the cut points and the result all read them;
+    call ``metrics.unpersist()`` once the result is written.
     """
-    ranked = frequency_rank(metrics)
-    fit = rfm_edges(ranked, **quantile_args)
-    extra = [c for c in (keep or []) if c in ranked.columns]
-    return score_ranked(ranked, fit).select(*SCORE_OUTPUT, *extra)
+    metrics.persist(StorageLevel.MEMORY_AND_DISK)
+    edges = rfm_edges(metrics, **quantile_args)
+    return score_by_edges(metrics, edges).select(*SCORE_OUTPUT)
 
 
 def segment_of(code: str | F.Column) -> F.Column:
@@ -194,19 +200,18 @@ def rfm_score_grid(segmented: DataFrame) -> DataFrame:
 def attach_interests(segmented: DataFrame, prepared: DataFrame) -> DataFrame:
     """Pair every scored customer with each of its snapshot rows' interest text.
 
-    ``segmented`` must carry the per-id snapshot row count ``n_rows``; ids with
-    many rows (the walk-in account) are joined from a broadcast side instead of
-    one shuffle partition.
+    Ids with many rows, such as the walk-in account, are joined in place instead of in one
+    shuffle partition.
     """
     rows = prepared.select(s.ID, s.INTERESTS)
-    joined = attach_per_key(rows, segmented, s.ID, ROW_COUNT, how="inner")
+    joined = attach_per_key(rows, segmented, s.ID, how="inner")
     return joined.select(*TABLE_OUTPUT)
 
 
 def build_rfm(prepared: DataFrame, as_of: dt.date | None = None, **quantile_args) -> DataFrame:
-    """Scored and segmented customers, one row each, with their snapshot row count."""
-    metrics = rfm_metrics(prepared, as_of, keep_row_count=True)
-    return rfm_segments(rfm_scores(metrics, keep=[ROW_COUNT], **quantile_args))
+    """Scored and segmented customers, one row each."""
+    metrics = rfm_metrics(prepared, as_of)
+    return rfm_segments(rfm_scores(metrics, **quantile_args))
 
 
 def rfm_table(prepared: DataFrame, as_of: dt.date | None = None, **quantile_args) -> DataFrame:

@@ -141,8 +141,8 @@ def churn_risk(spark: SparkSession, folder: str) -> DataFrame:
     gone = p.a / (p.b + x - 1) * F.pow((p.alpha + age) / (p.alpha + t), p.r + x)
     columns = [lt.RECENCY_W, lt.AGE_W, lt.FREQUENCY, lt.MONETARY_AVG]
     rows = features.select(F.col(lt.CUSTOMER_ID).alias(s.ID), *columns, (1 / (1 + gone)).alias("p_alive"))
-    segmented = rfm.build_rfm(_prepared(spark, folder)).select(s.ID, rfm.SEGMENT, rfm.ROW_COUNT)
-    return attach_per_key(rows, segmented, s.ID, rfm.ROW_COUNT, how="left").select(
+    segmented = rfm.build_rfm(_prepared(spark, folder)).select(s.ID, rfm.SEGMENT)
+    return attach_per_key(rows, segmented, s.ID, how="left").select(
         F.col(s.ID).alias(lt.CUSTOMER_ID), rfm.SEGMENT, *columns, "p_alive")
 
 
@@ -223,7 +223,7 @@ def customer_report(snapshot: DataFrame, out_dir: str | None = None) -> DataFram
     s.write_csv(rfm.rfm_segment_summary(segmented), f"{out}/rfm_segment_summary", single_file=True)
     s.write_csv(table, f"{out}/cltv_table")
     s.write_csv(tiers, f"{out}/cltv_tier_summary", single_file=True)
-    scored = segmented.select(F.col(s.ID).alias(lt.CUSTOMER_ID), rfm.RF_SCORE, rfm.SEGMENT, rfm.ROW_COUNT)
+    scored = segmented.select(F.col(s.ID).alias(lt.CUSTOMER_ID), rfm.RF_SCORE, rfm.SEGMENT)
     values = [c for c in table.columns if c != lt.CUSTOMER_ID]
-    return attach_per_key(table, scored, lt.CUSTOMER_ID, rfm.ROW_COUNT, how="left").select(
+    return attach_per_key(table, scored, lt.CUSTOMER_ID, how="left").select(
         lt.CUSTOMER_ID, rfm.RF_SCORE, rfm.SEGMENT, *values)

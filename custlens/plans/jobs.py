@@ -166,10 +166,10 @@ def csv_round_trip(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 # ---------------------------------------------------------------- RFM
 
-def _metrics(spark, folder, keep_row_count=False):
+def _metrics(spark, folder):
     prepared = prepared_snapshot(spark, folder)
     as_of = pr.analysis_date_value(prepared)
-    return prepared, rfm.rfm_metrics(prepared, as_of, keep_row_count=keep_row_count)
+    return prepared, rfm.rfm_metrics(prepared, as_of)
 
 
 def rfm_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,35 +201,35 @@ def rfm_bin_edges(spark: SparkSession, folder: str) -> DataFrame:
     return literal_frame(spark, rows, "metric string, j int, edge double")
 
 
-def _scored(spark, folder, keep_row_count=True):
-    prepared, metrics = _metrics(spark, folder, keep_row_count=True)
-    scores = rfm.rfm_scores(metrics, keep=[rfm.ROW_COUNT] if keep_row_count else None)
+def _scored(spark, folder):
+    prepared, metrics = _metrics(spark, folder)
+    scores = rfm.rfm_scores(metrics)
     return prepared, scores
 
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return _scored(spark, folder, keep_row_count=False)[1]
+    return _scored(spark, folder)[1]
 
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
-    scores = _scored(spark, folder, keep_row_count=False)[1]
+    scores = _scored(spark, folder)[1]
     return rfm.rfm_segments(scores).select(s.ID, rfm.RF_SCORE, rfm.SEGMENT)
 
 
 def rfm_segments_by_rules(spark: SparkSession, folder: str) -> DataFrame:
-    scores = _scored(spark, folder, keep_row_count=False)[1]
+    scores = _scored(spark, folder)[1]
     rules = s.read_table(spark, folder, "segment_rules")
     return rfm.rfm_segments_by_rules(scores, rules).select(s.ID, rfm.RF_SCORE, rfm.SEGMENT)
 
 
 def rfm_score_grid(spark: SparkSession, folder: str) -> DataFrame:
-    scores = _scored(spark, folder, keep_row_count=False)[1]
+    scores = _scored(spark, folder)[1]
     return rfm.rfm_score_grid(scores)
 
 
 def rfm_segment_summary(spark: SparkSession, folder: str, out_dir: str | None = None,
                         export: bool = True) -> DataFrame:
-    segmented = rfm.rfm_segments(_scored(spark, folder, keep_row_count=False)[1])
+    segmented = rfm.rfm_segments(_scored(spark, folder)[1])
     summary = rfm.rfm_segment_summary(segmented)
     if export:
         s.write_csv(summary, _out(spark, out_dir, "rfm_segment_summary"), single_file=True)
@@ -294,9 +294,9 @@ def audience_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def segment_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot rows of scored customers per (segment, channel), with their spend."""
     prepared, scores = _scored(spark, folder)
-    segmented = rfm.rfm_segments(scores).select(s.ID, rfm.SEGMENT, rfm.ROW_COUNT)
+    segmented = rfm.rfm_segments(scores).select(s.ID, rfm.SEGMENT)
     rows = prepared.select(s.ID, s.CHANNEL, pr.TOTAL_VALUE)
-    joined = attach_per_key(rows, segmented, s.ID, rfm.ROW_COUNT)
+    joined = attach_per_key(rows, segmented, s.ID)
     return (joined.groupBy(rfm.SEGMENT, s.CHANNEL)
             .agg(F.count(F.lit(1)).cast(T.LongType()).alias("n_rows"),
                  money_sum_or_zero(pr.TOTAL_VALUE).alias("total_value")))
@@ -314,17 +314,15 @@ def segment_interest_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_rfm_scores(spark: SparkSession, folder: str, rank_error: float = 0.001) -> DataFrame:
-    """RFM scores with recency and monetary edges from the sketch (frequency rank is exact)."""
-    _, metrics = _metrics(spark, folder)
-    ranked = rfm.frequency_rank(metrics)
-    n = ranked.count()
+    """RFM scores with recency and monetary edges from the sketch (frequency cuts are exact)."""
+    metrics = _metrics(spark, folder)[1].persist(StorageLevel.MEMORY_AND_DISK)
     probs = [j / rfm.QUINTILES for j in range(1, rfm.QUINTILES)]
-    edges = {rfm.RECENCY: qt.approx_quantiles(ranked, rfm.RECENCY, probs, rank_error),
-             rfm.MONETARY: qt.approx_quantiles(ranked, rfm.MONETARY, probs, rank_error),
-             rfm.FREQUENCY_RANK: [1 + j * (n - 1) / rfm.QUINTILES for j in range(1, rfm.QUINTILES)]}
+    edges = {name: qt.approx_quantiles(metrics, name, probs, rank_error) for name in (rfm.RECENCY, rfm.MONETARY)}
     for name, e in edges.items():
         qt.check_edges(e, name)
-    scored = rfm.rfm_segments(rfm.score_ranked(ranked, {"n": n, "edges": edges}))
+    stats, counts = qt.values_at_quantiles(metrics, [rfm.FREQUENCY], probs)
+    edges[rfm.FREQUENCY] = rfm.frequency_cuts(metrics, counts[rfm.FREQUENCY], {k: v for (_, k), v in stats.items()})
+    scored = rfm.rfm_segments(rfm.score_by_edges(metrics, edges))
     return scored.select(s.ID, *rfm.SCORE_COLUMNS, rfm.SEGMENT)
 
 
@@ -344,8 +342,8 @@ def rfm_campaign_run(spark: SparkSession, folder: str, out_dir: str | None = Non
     side["top_by_spend"] = pr.top_k(prepared, pr.TOTAL_VALUE, 10)
     side["top_by_orders"] = pr.top_k(prepared, pr.TOTAL_ORDERS, 10)
     as_of = pr.analysis_date_value(prepared)
-    metrics = rfm.rfm_metrics(prepared, as_of, keep_row_count=True)
-    segmented = rfm.rfm_segments(rfm.rfm_scores(metrics, keep=[rfm.ROW_COUNT]))
+    metrics = rfm.rfm_metrics(prepared, as_of)
+    segmented = rfm.rfm_segments(rfm.rfm_scores(metrics))
     side["rfm_segment_summary"] = rfm.rfm_segment_summary(segmented)
     table = rfm.attach_interests(segmented, prepared).persist(StorageLevel.MEMORY_AND_DISK)
     new_brand = aud.audience_new_brand(table)
@@ -565,8 +563,8 @@ def segment_tier_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     """Model rows per (RFM segment, CLTV tier); a model row of an unscored id has a null segment."""
     tiered = _tiered(spark, folder)[2].select(F.col(lt.CUSTOMER_ID).alias(s.ID), tr.TIER)
     _, scores = _scored(spark, folder)
-    segmented = rfm.rfm_segments(scores).select(s.ID, rfm.SEGMENT, rfm.ROW_COUNT)
-    joined = attach_per_key(tiered, segmented, s.ID, rfm.ROW_COUNT, how="left")
+    segmented = rfm.rfm_segments(scores).select(s.ID, rfm.SEGMENT)
+    joined = attach_per_key(tiered, segmented, s.ID, how="left")
     return (joined.groupBy(rfm.SEGMENT, tr.TIER)
             .agg(F.count(F.lit(1)).cast(T.LongType()).alias("n_rows")))
 
@@ -579,7 +577,7 @@ def customer_value_profile(spark: SparkSession, folder: str) -> DataFrame:
                    F.max(tr.CLTV).alias("max_cltv"),
                    F.max_by(F.col(tr.TIER), F.col(tr.CLTV)).alias("best_tier"))
               .withColumnRenamed(lt.CUSTOMER_ID, s.ID))
-    _, scores = _scored(spark, folder, keep_row_count=False)
+    _, scores = _scored(spark, folder)
     segmented = rfm.rfm_segments(scores)
     joined = segmented.join(per_id, s.ID, "left")
     return joined.select(s.ID, rfm.RECENCY, rfm.FREQUENCY, rfm.MONETARY, rfm.RF_SCORE, rfm.SEGMENT,

@@ -149,18 +149,17 @@ def customer_state_stream(spark: SparkSession, source: str, changes: str, checkp
     return _run(writer, available_now)
 
 
-def current_metrics(spark: SparkSession, changes: str, keep_row_count: bool = False) -> DataFrame:
+def current_metrics(spark: SparkSession, changes: str) -> DataFrame:
     """RFM metrics from the latest customer state: the analysis date is taken over
     all customers, then customers without positive spend drop out."""
     state = latest_per_key(spark.read.parquet(changes), [s.ID])
     as_of = pr.analysis_date_value(state, "last_order")
     out = (state.select(s.ID, "last_order",
                         F.coalesce(F.col(rfm.FREQUENCY), F.lit(0.0)).cast(T.DoubleType()).alias(rfm.FREQUENCY),
-                        F.coalesce(F.col(rfm.MONETARY).cast(T.DoubleType()), F.lit(0.0)).alias(rfm.MONETARY),
-                        rfm.ROW_COUNT)
+                        F.coalesce(F.col(rfm.MONETARY).cast(T.DoubleType()), F.lit(0.0)).alias(rfm.MONETARY))
            .where(F.col(rfm.MONETARY) > 0)
            .withColumn(rfm.RECENCY, F.datediff(F.lit(as_of), F.col("last_order")).cast(T.LongType())))
-    return out.select(*rfm.METRIC_COLUMNS, *([rfm.ROW_COUNT] if keep_row_count else []))
+    return out.select(*rfm.METRIC_COLUMNS)
 
 
 SEGMENT_OUTPUT = rfm.SCORE_OUTPUT + [rfm.SEGMENT]
@@ -182,6 +181,7 @@ def rescore_segments(spark: SparkSession, changes: str, scores: str, strict: boo
     metrics = current_metrics(spark, changes)
     scored = rfm.rfm_segments(rfm.rfm_scores(metrics)).select(*SEGMENT_OUTPUT)
     scored.write.mode("overwrite").parquet(scores)
+    metrics.unpersist()
 
 
 def rfm_segments_stream(spark: SparkSession, source: str, changes: str, scores: str,

@@ -3,7 +3,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from custlens.operators.joins import attach_per_key, checked_broadcast_join
+from custlens.operators.joins import attach_per_key, checked_broadcast_join, hot_keys
 from custlens.sources import snapshot as s
 
 from .frames import assert_same_rows
@@ -39,14 +39,24 @@ def test_csv_round_trip_keeps_everything(spark):
 
 
 def test_attach_per_key_equals_plain_join(spark):
-    rows = spark.createDataFrame([("hot", i) for i in range(300)] + [(f"k{i}", i) for i in range(50)]
-                                 + [("missing", 1)], "id string, v long")
-    keyed = (rows.groupBy("id").agg(F.count("*").alias("n"))
-             .where("id <> 'missing'").withColumn("w", F.length("id")))
+    rows = spark.createDataFrame([("hot", i) for i in range(300)] + [("unscored", i) for i in range(200)]
+                                 + [(f"k{i}", i) for i in range(50)] + [("missing", 1), (None, 2)], "id string, v long")
+    keyed = rows.select("id").distinct().where("id not in ('missing', 'unscored')").withColumn("w", F.length("id"))
     for how in ("inner", "left"):
-        got = attach_per_key(rows, keyed, "id", "n", how=how, hot_rows=100).toPandas()
         want = rows.join(keyed, "id", how).toPandas()
-        assert_same_rows(got[list(want.columns)], want)
+        for hot_rows in (100, 1000):
+            got = attach_per_key(rows, keyed, "id", how=how, hot_rows=hot_rows).toPandas()
+            assert_same_rows(got[list(want.columns)], want)
+
+
+def test_hot_keys_are_found_even_if_no_row_attaches_to_them(spark):
+    # Made-up ids: one holds a third of the rows and is missing on the other side.
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 'unscored', CAST(id AS STRING)) AS id")
+    keyed = rows.where("id <> 'unscored'").withColumn("w", F.lit(1))
+    assert hot_keys(rows, "id", 5000) == ["unscored"]
+    joined = attach_per_key(rows, keyed, "id", hot_rows=5000)
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "= unscored" in plan and joined.count() == 20_000
 
 
 def test_checked_broadcast_join_salts_beyond_the_limit(spark):

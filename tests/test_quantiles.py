@@ -66,7 +66,8 @@ def test_bins_match_pandas_qcut_on_random_samples(spark):
 def test_frequency_ties_break_by_id(spark):
     metrics = spark.createDataFrame([(i, 3.0) for i in "edcba"], "master_id string, frequency double")
     ranked = rfm.frequency_rank(metrics)
-    rows = ranked.select("master_id", rfm.FREQUENCY_RANK, rfm.rank_quintile(rfm.FREQUENCY_RANK, 5).alias("s")).collect()
+    score = rfm.frequency_score(rfm.frequency_cuts(metrics, 5, dict.fromkeys(range(5), 3.0)))
+    rows = ranked.select("master_id", rfm.FREQUENCY_RANK, score.alias("s")).collect()
     assert {r["master_id"]: (r[rfm.FREQUENCY_RANK], r["s"]) for r in rows} == {
         "a": (1, 1), "b": (2, 2), "c": (3, 3), "d": (4, 4), "e": (5, 5)}
 
@@ -84,8 +85,9 @@ def test_ordinal_rank_over_many_partitions(spark):
 
 def test_rank_quintile_matches_qcut_of_ranks(spark):
     for n in list(range(2, 40)) + [101, 257]:
-        df = spark.range(1, n + 1).select(F.col("id").alias("k"))
-        got = [r["s"] for r in df.orderBy("k").select(rfm.rank_quintile("k", n).alias("s")).collect()]
+        df = spark.range(1, n + 1).select(F.format_string("c%04d", "id").alias("master_id"), F.lit(2.0).alias("frequency"))
+        score = rfm.frequency_score(rfm.frequency_cuts(df, n, dict.fromkeys(range(n), 2.0)))
+        got = [r["s"] for r in df.orderBy("master_id").select(score.alias("s")).collect()]
         want = pd.qcut(np.arange(1, n + 1), 5, labels=[1, 2, 3, 4, 5]).astype(int).tolist()
         assert got == want, n
 
@@ -133,3 +135,19 @@ def test_interpolation_positions_are_exact_for_decimal_shares():
     assert interpolation_positions(91, 0.7) == (63, 63, 0.0)
     assert interpolation_positions(4, 1 / 3) == (1, 1, 0.0)
     assert interpolation_positions(6, 0.25) == (1, 2, 0.25)
+
+
+@pytest.mark.parametrize("shared", ["", "a prefix of many bytes: "])
+def test_frequency_scores_from_cut_points_equal_scores_from_ranks(spark, shared, monkeypatch):
+    # Made-up customers: most tie on their frequency, so ids decide; some ids differ late or not in ASCII.
+    rng = np.random.default_rng(11)
+    ids = [f"{shared}{i:05x}" for i in rng.permutation(4000)] + [f"{shared}{i:03x}é" for i in range(300)] + [shared, shared + "0"]
+    rows = [(c, int(i % 50), float(2 if i % 5 else 3 + i % 4), float(i + 1)) for i, c in enumerate(ids)]
+    metrics = spark.createDataFrame(rows, "master_id string, recency long, frequency double, monetary double").repartition(5)
+    monkeypatch.setattr(qt.texts_within_ties, "__kwdefaults__", {"last_rows": 7})
+    got = rfm.rfm_scores(metrics).toPandas().set_index("master_id")["frequency_score"]
+    order = pd.DataFrame(rows, columns=["id", "r", "f", "m"])
+    order["bytes"] = order["id"].str.encode("utf-8")
+    order = order.sort_values(["f", "bytes"])
+    want = pd.qcut(np.arange(1, len(order) + 1), 5, labels=False) + 1
+    assert (got.loc[order["id"]].to_numpy() == want).all()
