@@ -17,6 +17,9 @@ from ..sources import snapshot as s
 from .joins import checked_broadcast_join
 from .rfm import MONETARY, SEGMENT
 
+# Up to this many different patterns are tried on each row's text once, each compiled once a task.
+MAX_PATTERNS = 100
+
 # The two standing campaigns: segments, spend threshold and interest words.
 NEW_BRAND_SEGMENTS = ["champions", "loyal_customers"]
 NEW_BRAND_MIN_MONETARY = 250.0
@@ -45,16 +48,23 @@ def campaign_audiences(rfm_table: DataFrame, campaigns: DataFrame) -> DataFrame:
 
     Campaigns are exploded to one row per distinct targeted segment and joined on
     the segment name. Segments are few, so the campaign side is broadcast after a
-    size check (a shuffle on ten keys would leave most tasks idle).
+    size check (a shuffle on ten keys would leave most tasks idle). Interest patterns are
+    matched before the join; only a rule table with more than ``MAX_PATTERNS`` different ones
+    has them compiled for each pair of row and campaign.
     """
+    patterns = [r[0] for r in campaigns.select("interest_pattern").where("interest_pattern is not null").distinct()
+                .limit(MAX_PATTERNS + 1).collect()]
+    few = len(patterns) <= MAX_PATTERNS
+    matched = F.array(*[F.when(matches_pattern(s.INTERESTS, p), F.lit(p)) for p in patterns if few]).cast("array<string>")
     targets = (campaigns
                .select("campaign_id", "campaign_name", "min_monetary", "interest_pattern",
                        F.explode(F.array_distinct(F.col("segments"))).alias(SEGMENT)))
-    rows = rfm_table.select(s.ID, SEGMENT, MONETARY, s.INTERESTS)
+    rows = rfm_table.select(s.ID, SEGMENT, MONETARY, matched.alias("_matched") if few else s.INTERESTS)
     joined = checked_broadcast_join(rows, targets, SEGMENT, salt_column=s.ID)
     spend_ok = F.col("min_monetary").isNull() | (F.col(MONETARY) > F.col("min_monetary"))
-    interest_ok = (F.col("interest_pattern").isNull()
-                   | matches_pattern(s.INTERESTS, F.col("interest_pattern")))
+    pattern = F.col("interest_pattern")
+    interest_ok = pattern.isNull() | (F.coalesce(F.array_contains("_matched", pattern), F.lit(False)) if few
+                                      else matches_pattern(s.INTERESTS, pattern))
     return (joined.where(spend_ok & interest_ok)
             .select(F.col("campaign_id").cast(T.LongType()), "campaign_name", s.ID))
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import clamp, literal_frame
 from ..sources import snapshot as s
-from .quantiles import approx_quantiles, exact_quantiles
+from .quantiles import approx_quantiles_of, exact_quantiles
 
 LOW_P, HIGH_P = 0.01, 0.99
 FENCE_WIDTH = 1.5
@@ -46,11 +46,8 @@ def approx_outlier_fences(df: DataFrame, columns: list[str] | None = None,
                           rank_error: float = 0.001) -> dict:
     """Fences from sketch percentiles, each within ``rank_error n`` ranks of exact."""
     cols = columns or s.COUNT_SPEND_COLUMNS
-    out = {}
-    for c in cols:
-        p01, p99 = approx_quantiles(df, c, [LOW_P, HIGH_P], rank_error)
-        out[c] = (p01, p99) + fence_limits(p01, p99)
-    return out
+    found = approx_quantiles_of(df, cols, [LOW_P, HIGH_P], rank_error)
+    return {c: (p01, p99) + fence_limits(p01, p99) for c, (p01, p99) in found.items()}
 
 
 def fences_frame(spark, fences: dict) -> DataFrame:

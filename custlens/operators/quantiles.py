@@ -438,12 +438,19 @@ def ordinal_rank(df: DataFrame, order_by: Sequence[str], rank_col: str = "rank",
             .drop("_pid", "_pos"))
 
 
+def approx_quantiles_of(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
+                        rank_error: float = 0.001) -> dict[str, list[float | None]]:
+    """Quantiles of several columns from Spark's mergeable sketch, in one pass over the rows.
+
+    Each lies within ``rank_error n`` ranks; a column without values gives ``None``.
+    """
+    accuracy = max(1, int(math.ceil(2.0 / rank_error)))
+    fractions = F.array(*[F.lit(p) for p in probs])
+    row = df.agg(*[F.percentile_approx(_clean(c), fractions, accuracy).alias(f"q{i}") for i, c in enumerate(columns)]).first()
+    return {c: list(q) if q is not None else [None] * len(probs) for c, q in zip(columns, row)}
+
+
 def approx_quantiles(df: DataFrame, column: str, probs: Sequence[float],
                      rank_error: float = 0.001) -> list[float | None]:
-    """Quantiles from Spark's mergeable sketch; each lies within ``rank_error n`` ranks."""
-    accuracy = max(1, int(math.ceil(2.0 / rank_error)))
-    c = F.col(column).cast(T.DoubleType())
-    clean = F.when(~F.isnan(c), c)
-    row = df.agg(F.percentile_approx(clean, F.array(*[F.lit(p) for p in probs]),
-                                     accuracy).alias("q")).first()
-    return list(row["q"]) if row["q"] is not None else [None] * len(probs)
+    """``approx_quantiles_of`` a single column."""
+    return approx_quantiles_of(df, [column], probs, rank_error)[column]

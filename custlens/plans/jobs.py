@@ -317,7 +317,7 @@ def approx_rfm_scores(spark: SparkSession, folder: str, rank_error: float = 0.00
     """RFM scores with recency and monetary edges from the sketch (frequency cuts are exact)."""
     metrics = _metrics(spark, folder)[1].persist(StorageLevel.MEMORY_AND_DISK)
     probs = [j / rfm.QUINTILES for j in range(1, rfm.QUINTILES)]
-    edges = {name: qt.approx_quantiles(metrics, name, probs, rank_error) for name in (rfm.RECENCY, rfm.MONETARY)}
+    edges = qt.approx_quantiles_of(metrics, [rfm.RECENCY, rfm.MONETARY], probs, rank_error)
     for name, e in edges.items():
         qt.check_edges(e, name)
     stats, counts = qt.values_at_quantiles(metrics, [rfm.FREQUENCY], probs)

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from custlens.operators import audiences
 from custlens.operators import lifetime as lt
 from custlens.operators import models as md
 from custlens.plans import exports, jobs
@@ -95,3 +96,23 @@ def test_a_saved_model_scores_its_own_export_as_the_full_job_does(spark, sf0001,
     as_of = jobs.analysis_date(spark, sf0001).first()[0]
     part = model.score(typed.where("master_id < '8'"), as_of).toPandas().sort_values(key).reset_index(drop=True)
     assert part.equals(got[got["customer_id"] < "8"].reset_index(drop=True))
+
+
+def test_campaign_patterns_match_alike_before_and_after_the_join(spark, sf0001, monkeypatch):
+    rows = lambda: sorted(map(tuple, jobs.campaign_audiences(spark, sf0001, export=False).collect()))
+    before = rows()
+    monkeypatch.setattr(audiences, "MAX_PATTERNS", 0)
+    assert before and rows() == before
+
+
+def test_approximate_scores_and_fences_lie_within_their_rank_error(spark, sf0001):
+    exact = jobs.rfm_scores(spark, sf0001).toPandas().set_index("master_id").sort_index()
+    found = jobs.approx_rfm_scores(spark, sf0001).toPandas().set_index("master_id").sort_index()
+    assert (found["frequency_score"] == exact["frequency_score"]).all()
+    for score in ("recency_score", "monetary_score"):
+        assert (found[score] != exact[score]).mean() <= 4 * 0.002 + 8 / len(exact)
+    snapshot = pq.read_table(f"{sf0001}/shopper_profiles.parquet").to_pandas()
+    for r in jobs.approx_outlier_fences(spark, sf0001).collect():
+        values = snapshot[r["column_name"]].dropna()
+        for name, p in (("p01", 0.01), ("p99", 0.99)):
+            assert (values < r[name]).mean() - 0.002 <= p <= (values <= r[name]).mean() + 0.002
