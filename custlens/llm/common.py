@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import run_folder
@@ -68,19 +68,28 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def passages(text: Column, chars: int, number: int = 4) -> Column:
+    """A text of at most ``chars`` characters as it is; of a longer one, ``number`` passages spread evenly over it, one a line."""
+    size = chars // number
+    start = lambda i: (F.floor((F.length(text) - size) * i / (number - 1)) + 1).cast("int")
+    return F.when(F.length(text) <= chars, text).otherwise(F.concat_ws("\n", *[F.substring(text, start(i), F.lit(size)) for i in range(number)]))
+
+
 def sampled_texts(docs: DataFrame, labelled: DataFrame, per_label: int, chars: int,
                   key: str = "doc_id", text: str = "text") -> list[tuple[object, str]]:
-    """(label, text) of at most ``per_label`` documents for each label, chosen by a hash of their key.
+    """(label, text) of ``per_label`` documents for each label, or of all if it has fewer: those with the smallest key hashes.
 
-    ``labelled`` has columns ``k`` and ``y``. The choice reads keys and labels only; the
-    keys chosen are few enough to broadcast to the scan that fetches their texts, of
-    which the middle ``chars`` characters are taken. Null keys, labels and texts are left out.
+    ``labelled`` has columns ``k`` and ``y``. The choice reads keys and labels only: twice
+    the rows wanted pass by their hash, and of these the smallest stay. The keys chosen are
+    few enough to broadcast to the scan that fetches their texts, of which ``passages`` of
+    ``chars`` characters in all are taken. Null keys, labels and texts are left out; rows
+    that share a key send one text.
     """
-    order = F.struct(F.xxhash64("k").alias("h"), F.col("k"))
-    slot = F.pmod(F.xxhash64(F.lit(1), F.col("k")), F.lit(per_label))
-    chosen = (labelled.where("k is not null and y is not null").groupBy("y", slot.alias("slot"))
-              .agg(F.min(order).alias("first")).select("y", F.col("first.k").alias("k")))
-    middle = F.greatest(F.lit(1), (F.length("t") - chars) / 2).cast("int")
+    labelled = labelled.where("k is not null and y is not null").withColumn("h", F.xxhash64("k"))
+    shares = labelled.groupBy("y").agg((2.0 * per_label / F.approx_count_distinct("k")).alias("share"))
+    near = labelled.join(F.broadcast(shares), "y").where(F.pmod("h", F.lit(1 << 40)) < F.col("share") * (1 << 40))
+    order = Window.partitionBy("y").orderBy(F.pmod("h", F.lit(1 << 40)), "k")
+    chosen = near.select("y", "k", "h").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label).select("y", "k")
     texts = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).where("t is not null")
-    found = texts.join(F.broadcast(chosen), "k").select("y", F.substring("t", middle, F.lit(chars)).alias("t"))
-    return sorted((r[0], r[1]) for r in found.collect())
+    found = texts.join(F.broadcast(chosen), "k").select("y", "k", passages(F.col("t"), chars).alias("t"))
+    return sorted((r[0], r[1]) for r in found.groupBy("y", "k").agg(F.min("t").alias("t")).select("y", "t").collect())

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import sampled_texts
+from .common import sampled_texts, stored
 from .hashing import LOWER
 
 WINDOW = 256
@@ -134,9 +134,10 @@ def predict(network: ByteNetwork | None, texts: list[str | None]) -> tuple[list[
 
 def fit_language_network(labelled: DataFrame, per_language: int = 384, chars: int = 1024,
                          key: str = "doc_id", text: str = "text", language: str = "lang") -> ByteNetwork | None:
-    """Train on up to ``per_language`` documents of each language, ``chars`` characters from the middle of each.
+    """Train on up to ``per_language`` documents of each language, on passages of ``chars`` characters spread over each.
 
-    Rows with a null key, text or language are left out. Without any other row there is no network.
+    Rows with a null key, text or language are left out, and rows that share a key count
+    once. Without any other row, as in an empty table, there is no network.
     """
     rows = sampled_texts(labelled, labelled.select(F.col(key).alias("k"), F.col(language).alias("y")), per_language, chars, key, text)
     rows = [(label, text) for label, text in rows if any(map(str.isalpha, text))]
@@ -147,6 +148,7 @@ def language_of(network: ByteNetwork | None, text: Column) -> Column:
     """Column of (lang_pred, score): the network's language for a whole text.
 
     ``und`` with score 0 if the text is null or has no letter, or if there is no network.
+    Each row is judged by its own text, so repeated rows get the same answer.
     """
 
     @F.arrow_udf("lang_pred string, score double")
@@ -157,3 +159,23 @@ def language_of(network: ByteNetwork | None, text: Column) -> Column:
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     return named(text)
+
+
+def in_known_language(docs: DataFrame, unusual: float = 0.001, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
+    """The documents written in one of the languages that ``docs`` labels.
+
+    Left out are texts without letters, and texts whose score lies below that of all but a
+    share ``unusual`` of the documents whose label the network confirms. Confirmed documents
+    stay whatever their score. The floor is taken over all documents, each scored once.
+
+    Returns rows of ``docs`` with all their columns; repeated rows stay or go together.
+    Without labelled languages to learn from, all documents stay.
+    """
+    network = fit_language_network(docs, key=key, text=text, language=language)
+    if network is None:
+        return docs
+    scored = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own"), language_of(network, F.col(text)).alias("found")), "languages")
+    name, score = F.col("found.lang_pred"), F.col("found.score")
+    confirmed = F.coalesce(name == F.col("own")[language], F.lit(False))
+    floor = scored.where(confirmed).agg(F.percentile_approx(score, F.lit(unusual), F.lit(100_000))).first()[0] or 0.0
+    return scored.where((name != UNKNOWN) & (confirmed | (score >= floor))).select("own.*")

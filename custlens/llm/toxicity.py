@@ -84,11 +84,11 @@ def fit_non_negative(doc: np.ndarray, cells: np.ndarray, toxic: np.ndarray, prio
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_texts: int = 2048, unlabelled_texts: int = 4096, chars: int = 20_000,
                  key: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel | None:
-    """Fit on up to so many confirmed toxic and unlabelled documents, ``chars`` characters of each.
+    """Fit on up to so many confirmed toxic and unlabelled documents, passages of ``chars`` characters of each.
 
     The class prior is the toxic share of ``labels``. Labels of clean documents serve for
-    nothing else. Null keys, labels and texts are left out; without a toxic and an
-    unlabelled example there is no model.
+    nothing else. Null keys, labels and texts are left out, and rows that share a key count
+    once; without a toxic and an unlabelled example, as in empty tables, there is no model.
     """
     known = labels.select(F.col(key).alias("k"), F.col(toxic).alias("y")).where("k is not null and y is not null")
     prior = known.agg(F.avg(F.col("y").cast("double"))).first()[0]

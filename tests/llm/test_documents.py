@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import known_language
+from corpus_pipeline import STAGES, known_language
 from custlens.llm import language, toxicity
 from custlens.llm import near_duplicates as near
+from custlens.llm.common import sampled_texts, stored
 from custlens.llm.components import components
 from custlens.llm.line_dedup import drop_repeated_lines
 from custlens.llm.mixing import mix_sources
@@ -21,7 +22,7 @@ from custlens.llm.packing import complete_bins, pack
 from custlens.llm.personal_data import find_personal_data
 from custlens.llm.quality import clean_by_lines
 from custlens.llm.repeated_passages import least_documents, remove_repeats
-from custlens.llm.tokens import WORD_TOKENIZER, token_pieces
+from custlens.llm.tokens import WORD_TOKENIZER, WordEncoder, token_pieces
 
 RNG = random.Random(7)
 WORDS = ["".join(RNG.choices("abcdefghilmnoprstu", k=RNG.randint(3, 9))) for _ in range(900)]
@@ -145,6 +146,17 @@ def test_pieces_equal_whole_text_encoding_and_pack_without_gaps(spark, docs, non
     assert token_pieces(none, path, 256, 1).count() == 0
 
 
+def test_words_with_special_characters_equal_whole_text_encoding():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
+    rng = random.Random(2)
+    # Random characters made up for the test: apostrophes, accents alone, other scripts, special tokens.
+    parts = [*"aAzéÉ'1²9.,-_ \n\tΣσßİı\u0301\u00adж日½ªº·’", " ", " ", "'s", "<|endoftext|>", "word ", "x" * 300]
+    texts = ["", " ", "\n\t"] + ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(3000)]
+    ids, sizes = encoder.encode(pa.array(texts), 1)
+    expected = [[*x.ids, 1] for x in encoder._tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+
+
 def test_repeated_bytes_match_brute_force(docs, none):
     rows = sorted({r[:2] for r in ROWS if r[0] is not None})
     seen, want = set(), {}
@@ -228,6 +240,38 @@ def test_documents_without_language_labels_pass_the_language_stage(spark, docs):
     assert known_language(spark, unlabelled, "").count() == docs.count()
 
 
+def test_unfamiliar_text_leaves_at_the_language_stage(spark):
+    rng = random.Random(4)
+    words = {"one": ["the", "and", "thing", "with", "other"], "two": ["der", "und", "nicht", "schon", "mein"]}
+    rows = [(i, " ".join(rng.choices(words[x], k=60)), x if i % 7 else None) for i in range(400) for x in [("one", "two")[i % 2]]]
+    # Made up for the test: random signs and letters, mixed text and text without letters.
+    rows += [(1000 + i, "".join(rng.choices("qxzjvkw#@%7", k=300)), None) for i in range(40)] + [(2000, "12 34 !", None), (2001, None, "one")]
+    kept = {r[0] for r in known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()}
+    assert kept >= {i for i in range(400) if i % 7} and len(kept & set(range(400))) > 390
+    assert len([i for i in kept if 1000 <= i < 2000]) < 10 and not kept & {2000, 2001}
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_stages_keep_all_columns_of_the_documents(spark, docs, none, empty):
+    now = (none if empty else docs).withColumns({"n_chars": F.length("text").cast("long"), "copies": F.lit("own"), "others": F.lit(1.5)})
+    for name, stage in STAGES[:-1]:
+        after = stored(stage(spark, now, ""), "stage")
+        assert after.dtypes == now.dtypes and (empty or after.count())
+        now = after
+    assert all(r["copies"] == "own" and r["others"] == 1.5 and r["n_lines"] in ("x", "y", None) for r in now.collect())
+    packed = STAGES[-1][1](spark, now, "")
+    assert packed.agg(F.sum("length")).first()[0] is None if empty else packed.count() >= now.count()
+
+
+def test_samples_hold_every_row_below_the_bound_and_one_text_for_each_key(spark):
+    texts = spark.createDataFrame([(i % 300, f"text {i % 300}") for i in range(900)] + [(7, None), (None, "x"), (300, "ab" * 5000)], "doc_id long, text string")
+    labelled = texts.select(F.col("doc_id").alias("k"), F.when(F.col("doc_id") < 100, "few").otherwise("many").alias("y"))
+    found = sampled_texts(texts, labelled, 100, 400)
+    assert collections.Counter(y for y, _ in found) == {"few": 100, "many": 100} and len(set(found)) == 200
+    everything = sampled_texts(texts, labelled, 1000, 400)
+    assert len(everything) == 301 and max(len(t) for _, t in everything) == 403
+
+
 def test_toxicity_learns_from_toxic_and_unlabelled_texts(spark):
     # "blarg" and "snork" stand for abuse in these invented texts.
     rows = [(i, sentence(40) + (" You blarg snork!" if i % 5 == 0 else "")) for i in range(1500)] + [(9000, None), (9001, "")]
