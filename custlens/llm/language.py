@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import sampled_texts, stored
+from .common import sampled_texts
 from .hashing import LOWER
 
 WINDOW = 256
@@ -166,7 +166,8 @@ def in_known_language(docs: DataFrame, unusual: float = 0.001, key: str = "doc_i
 
     Left out are texts without letters, and texts whose score lies below that of all but a
     share ``unusual`` of the documents whose label the network confirms. Confirmed documents
-    stay whatever their score. The floor is taken over all documents, each scored once.
+    stay whatever their score. The floor is taken over all documents; they are scored again
+    for the choice, which costs less than another copy of the texts.
 
     Returns rows of ``docs`` with all their columns; repeated rows stay or go together.
     Without labelled languages to learn from, all documents stay.
@@ -174,7 +175,7 @@ def in_known_language(docs: DataFrame, unusual: float = 0.001, key: str = "doc_i
     network = fit_language_network(docs, key=key, text=text, language=language)
     if network is None:
         return docs
-    scored = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own"), language_of(network, F.col(text)).alias("found")), "languages")
+    scored = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own"), language_of(network, F.col(text)).alias("found"))
     name, score = F.col("found.lang_pred"), F.col("found.score")
     confirmed = F.coalesce(name == F.col("own")[language], F.lit(False))
     floor = scored.where(confirmed).agg(F.percentile_approx(score, F.lit(unusual), F.lit(100_000))).first()[0] or 0.0
