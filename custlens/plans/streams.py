@@ -58,8 +58,7 @@ def rfm_segments_stream(spark: SparkSession, folder: str, out_dir: str | None =
     out = _folder(spark, out_dir, "rfm_segments_stream")
     sj.rfm_segments_stream(spark, _source(folder, file_glob), f"{out}/changes", f"{out}/scores", f"{out}/checkpoint",
                            file_glob=file_glob or "*.parquet")
-    sj.rescore_segments(spark, f"{out}/changes", f"{out}/scores")
-    return spark.read.parquet(f"{out}/scores")
+    return sj.current_segments(spark, f"{out}/changes", f"{out}/scores")
 
 
 def cltv_scores_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -68,4 +67,4 @@ def cltv_scores_stream(spark: SparkSession, folder: str, out_dir: str | None = N
     out = _folder(spark, out_dir, "cltv_scores_stream")
     sj.cltv_scores_stream(spark, _source(folder, file_glob), f"{out}/rows", f"{out}/scores", f"{out}/checkpoint",
                           bg, gg, file_glob=file_glob or "*.parquet")
-    return spark.read.parquet(f"{out}/scores")
+    return sj.current_lifetime_scores(spark, f"{out}/scores")

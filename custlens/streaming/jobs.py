@@ -8,22 +8,23 @@ any point and started again without losing or double-counting rows:
   micro-batch land exactly once. No watermark is set, so late rows are kept.
 * ``summary_stream`` and ``customer_state_stream`` keep running aggregates in
   the state store (update mode). Each micro-batch writes the keys it changed to
-  its own epoch folder, replacing that folder if the batch is replayed; the
-  current table is the latest row per key across epochs (``latest_per_key``).
-* ``rfm_segments_stream`` and ``cltv_scores_stream`` rescore from the current
-  state after every batch, because quantile edges, fences and the analysis date
-  move when rows arrive.
+  a change log (``change_log``), whose base and latest epochs give the current table.
+* ``rfm_segments_stream`` and ``cltv_scores_stream`` keep their scores in such a
+  log too, with the quintile edges, fences and analysis date they were taken
+  with. A batch that moves none of these adds the scores of its own customers
+  or rows; one that does rescores everything into a new base.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import MONEY_DECIMAL
+from ..functions.columns import MONEY_DECIMAL, literal_frame
 from ..operators import lifetime as lt
 from ..operators import models as md
 from ..operators import outliers as ol
@@ -31,9 +32,9 @@ from ..operators import prepare as pr
 from ..operators import rfm
 from ..operators.quantiles import EqualEdgesError, NoValuesError
 from ..sources import snapshot as s
+from .change_log import EPOCH, ChangeLog, latest_per_key
 
 LOG = logging.getLogger(__name__)
-EPOCH = "_epoch"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -62,27 +63,6 @@ def _run(writer, available_now: bool = True, timeout_s: float | None = None):
     return query
 
 
-def _epoch_path(out: str, epoch_id: int) -> str:
-    return f"{out.rstrip('/')}/{EPOCH}={epoch_id:020d}"
-
-
-def write_epoch(batch: DataFrame, out: str, epoch_id: int) -> None:
-    """Write one micro-batch's rows to its own epoch folder, replacing it on replay."""
-    batch.write.mode("overwrite").parquet(_epoch_path(out, epoch_id))
-
-
-def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The most recent row of every key in an epoch changelog.
-
-    Each key has at most one row per epoch, so a group holds at most as many
-    rows as there were micro-batches, however hot the key.
-    """
-    values = [c for c in changes.columns if c not in keys and c != EPOCH]
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(EPOCH)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
 # ---------------------------------------------------------------- ingest
 
 def ingest_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -107,13 +87,18 @@ def summary_stream(spark: SparkSession, source: str, changes: str, checkpoint: s
            .agg(F.count(F.lit(1)).cast(T.LongType()).alias("n_customers"),
                 F.sum(pr.TOTAL_ORDERS).alias("total_orders"),
                 F.sum(F.col(pr.TOTAL_VALUE).cast(MONEY_DECIMAL)).alias("total_value")))
-    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, epoch: write_epoch(batch, changes, epoch)))
+
+    def sink(batch, epoch):
+        log = ChangeLog(batch.sparkSession, changes)
+        log.write(batch, epoch)
+        log.fold([s.CHANNEL], epoch)
+
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _run(writer, available_now)
 
 
 def current_summary(spark: SparkSession, changes: str) -> DataFrame:
-    latest = latest_per_key(spark.read.parquet(changes), [s.CHANNEL])
+    latest = latest_per_key(ChangeLog(spark, changes).read(), [s.CHANNEL])
     return latest.select(
         s.CHANNEL, F.col("n_customers").cast(T.LongType()),
         F.coalesce(F.col("total_orders"), F.lit(0.0)).cast(T.DoubleType()).alias("total_orders"),
@@ -127,8 +112,8 @@ def customer_state_stream(spark: SparkSession, source: str, changes: str, checkp
                           available_now: bool = True, after_batch=None):
     """Running per-customer latest order date, orders, spend and row count.
 
-    ``after_batch(spark)`` runs after each batch's changes are written, for jobs
-    that rescore from the current state.
+    ``after_batch(spark, epoch)`` runs after each batch's changes are written, for jobs
+    that keep scores of the current state.
     """
     use_rocksdb_state(spark)
     prepared = pr.add_totals(s.type_snapshot(
@@ -140,20 +125,19 @@ def customer_state_stream(spark: SparkSession, source: str, changes: str, checkp
                 F.count(F.lit(1)).cast(T.LongType()).alias(rfm.ROW_COUNT)))
 
     def sink(batch, epoch):
-        write_epoch(batch, changes, epoch)
+        log = ChangeLog(batch.sparkSession, changes)
+        log.write(batch, epoch)
+        log.fold([s.ID], epoch)
         if after_batch is not None:
-            after_batch(batch.sparkSession)
+            after_batch(batch.sparkSession, epoch)
 
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(sink))
     return _run(writer, available_now)
 
 
-def current_metrics(spark: SparkSession, changes: str) -> DataFrame:
-    """RFM metrics from the latest customer state: the analysis date is taken over
-    all customers, then customers without positive spend drop out."""
-    state = latest_per_key(spark.read.parquet(changes), [s.ID])
-    as_of = pr.analysis_date_value(state, "last_order")
+def _metrics(state: DataFrame, as_of: dt.date) -> DataFrame:
+    """RFM metrics of customer states with positive spend."""
     out = (state.select(s.ID, "last_order",
                         F.coalesce(F.col(rfm.FREQUENCY), F.lit(0.0)).cast(T.DoubleType()).alias(rfm.FREQUENCY),
                         F.coalesce(F.col(rfm.MONETARY).cast(T.DoubleType()), F.lit(0.0)).alias(rfm.MONETARY))
@@ -162,62 +146,116 @@ def current_metrics(spark: SparkSession, changes: str) -> DataFrame:
     return out.select(*rfm.METRIC_COLUMNS)
 
 
+def current_metrics(spark: SparkSession, changes: str) -> DataFrame:
+    """RFM metrics from the latest customer state: the analysis date is taken over
+    all customers, then customers without positive spend drop out."""
+    state = latest_per_key(ChangeLog(spark, changes).read(), [s.ID])
+    return _metrics(state, pr.analysis_date_value(state, "last_order"))
+
+
+# ---------------------------------------------------------------- scores and what they depend on
+
+SETTINGS = "settings"
+
+
+def _stored_settings(spark: SparkSession, scores: str, before: int) -> str | None:
+    """The cut points and date behind the scores as text; None if there are no usable scores."""
+    rows = ChangeLog(spark, f"{scores}/{SETTINGS}").read(before)
+    return None if rows is None else rows.agg(F.max_by(SETTINGS, EPOCH)).first()[0]
+
+
+def _store_settings(spark: SparkSession, scores: str, epoch: int, settings: str | None) -> None:
+    """One row as a new base, so that a reader never opens more than one small file."""
+    ChangeLog(spark, f"{scores}/{SETTINGS}").write_base(literal_frame(spark, [(settings,)], f"{SETTINGS} string"), epoch)
+
+
 SEGMENT_OUTPUT = rfm.SCORE_OUTPUT + [rfm.SEGMENT]
 
 
-def rescore_segments(spark: SparkSession, changes: str, scores: str, strict: bool = True) -> None:
-    """Score and segment every current customer and replace the scores table.
+def rescore_segments(spark: SparkSession, changes: str, scores: str, epoch: int) -> None:
+    """Bring the scores up to date with the customers that ``epoch`` changed.
 
-    With ``strict=False`` (between micro-batches) a state that cannot be scored
-    yet, such as equal quintile edges among the first few customers, keeps the
-    previous scores; the final rescoring is strict.
+    If the analysis date and all edges are as before, only these customers are scored; one who no
+    longer has positive spend gets a row without scores. Otherwise all customers are scored. A state that
+    cannot be scored yet, such as equal quintile edges among the first few customers, keeps the
+    previous scores, and the next batch scores everyone.
     """
-    if not strict:
-        try:
-            rescore_segments(spark, changes, scores, strict=True)
-        except (EqualEdgesError, NoValuesError) as reason:
-            LOG.warning("kept the previous scores: %s", reason)
+    log = ChangeLog(spark, f"{scores}/rows")
+    state = latest_per_key(ChangeLog(spark, changes).read(), [s.ID])
+    as_of = pr.analysis_date_value(state, "last_order")
+    metrics = _metrics(state, as_of)
+    try:
+        edges = rfm.rfm_edges(metrics)
+    except (EqualEdgesError, NoValuesError) as reason:
+        LOG.warning("kept the previous scores: %s", reason)
+        _store_settings(spark, scores, epoch, None)
         return
-    metrics = current_metrics(spark, changes)
-    scored = rfm.rfm_segments(rfm.rfm_scores(metrics)).select(*SEGMENT_OUTPUT)
-    scored.write.mode("overwrite").parquet(scores)
-    metrics.unpersist()
+    settings = repr((as_of.isoformat(), sorted(edges.items())))
+    scored = lambda part: rfm.rfm_segments(rfm.score_by_edges(part, edges)).select(*SEGMENT_OUTPUT)
+    if settings == _stored_settings(spark, scores, epoch):
+        changed = ChangeLog(spark, changes).read_epoch(epoch)
+        log.write(changed.select(s.ID).join(scored(_metrics(changed, as_of)), s.ID, "left"), epoch)
+        log.fold([s.ID], epoch)
+    else:
+        log.write_base(scored(metrics), epoch)
+    _store_settings(spark, scores, epoch, settings)
+
+
+def current_segments(spark: SparkSession, changes: str, scores: str) -> DataFrame:
+    """Scores and segment of every current customer.
+
+    Fails with the reason if the latest state cannot be scored.
+    """
+    latest = ChangeLog(spark, changes).epochs()[-1]
+    if _stored_settings(spark, scores, latest + 1) is None:
+        rfm.rfm_edges(current_metrics(spark, changes))
+    return latest_per_key(ChangeLog(spark, f"{scores}/rows").read(), [s.ID]).where(F.col(rfm.RF_SCORE).isNotNull())
 
 
 def rfm_segments_stream(spark: SparkSession, source: str, changes: str, scores: str,
                         checkpoint: str, **kwargs):
-    """Customer state stream that rescores all customers after every batch."""
+    """Customer state stream that keeps every customer's scores and segment current."""
     return customer_state_stream(spark, source, changes, checkpoint,
-                                 after_batch=lambda sp: rescore_segments(sp, changes, scores, strict=False),
+                                 after_batch=lambda sp, epoch: rescore_segments(sp, changes, scores, epoch),
                                  **kwargs)
 
 
 # ---------------------------------------------------------------- lifetime-value scoring
 
-def rescore_lifetime(spark: SparkSession, rows: str, scores: str,
+SCORE_COLUMNS = lt.FEATURE_COLUMNS + ["exp_sales_3_month", "exp_sales_6_month", "exp_average_value", "cltv"]
+
+
+def rescore_lifetime(spark: SparkSession, rows: str, scores: str, epoch: int,
                      bg: md.BetaGeoParams, gg: md.GammaGammaParams, months: int = 6) -> None:
-    """Cap, build model rows and score every row ingested so far; replace the scores table."""
-    typed = spark.read.parquet(rows).drop(EPOCH)
-    fences = ol.outlier_fences(typed)
-    capped = ol.cap_outliers(typed, fences)
-    features = lt.lifetime_features(capped, pr.analysis_date_value(typed))
-    scored = md.score_lifetime(features, bg, gg, months)
-    cols = lt.FEATURE_COLUMNS + ["exp_sales_3_month", "exp_sales_6_month", "exp_average_value", "cltv"]
-    scored.select(*cols).write.mode("overwrite").parquet(scores)
+    """Score the rows of ``epoch``, or all rows so far if they move a fence or the analysis date."""
+    ingested = ChangeLog(spark, rows)
+    typed = ingested.read().drop(EPOCH)
+    fences, as_of = ol.outlier_fences(typed), pr.analysis_date_value(typed)
+    limits = sorted((column, fence[2:]) for column, fence in fences.items())
+    settings = repr((as_of.isoformat(), limits, bg, gg, months))
+    scored = lambda part: md.score_lifetime(lt.lifetime_features(ol.cap_outliers(part, fences), as_of), bg, gg, months).select(*SCORE_COLUMNS)
+    log = ChangeLog(spark, f"{scores}/rows")
+    if settings == _stored_settings(spark, scores, epoch):
+        log.write(scored(ingested.read_epoch(epoch)), epoch)
+    else:
+        log.write_base(scored(typed), epoch)
+    _store_settings(spark, scores, epoch, settings)
+
+
+def current_lifetime_scores(spark: SparkSession, scores: str) -> DataFrame:
+    return ChangeLog(spark, f"{scores}/rows").read().select(*SCORE_COLUMNS)
 
 
 def cltv_scores_stream(spark: SparkSession, source: str, rows: str, scores: str, checkpoint: str,
                        bg: md.BetaGeoParams, gg: md.GammaGammaParams, months: int = 6,
                        file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
                        available_now: bool = True):
-    """Log typed rows per epoch (replay-safe) and rescore the whole table after each batch."""
+    """Log typed rows per epoch (replay-safe) and keep the score of every row current."""
     typed = s.type_snapshot(read_snapshot_stream(spark, source, file_glob, max_files_per_trigger))
 
     def sink(batch, epoch):
-        write_epoch(batch, rows, epoch)
-        rescore_lifetime(batch.sparkSession, rows, scores, bg, gg, months)
+        ChangeLog(batch.sparkSession, rows).write(batch, epoch)
+        rescore_lifetime(batch.sparkSession, rows, scores, epoch, bg, gg, months)
 
     writer = typed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _run(writer, available_now)
-
-
