@@ -6,20 +6,23 @@ exports also read ``later_profiles.parquet``, a later export of the same custome
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import money_sum, money_sum_or_zero
 from ..operators import audiences as aud
+from ..operators import history as hs
 from ..operators import lifetime as lt
 from ..operators import models as md
 from ..operators import outliers as ol
 from ..operators import prepare as pr
+from ..operators import reorder as rd
 from ..operators import rfm
 from ..operators import tiers as tr
+from ..operators.drift import distribution_shift
 from ..operators.joins import attach_per_key
+from ..operators.order_log import snapshot_from_orders, split_orders
 from ..operators.saved_models import LifetimeModel, expected_by_frequency
 from ..session import run_folder
 from ..sources import snapshot as s
@@ -113,8 +116,8 @@ def merge_customers(snapshot: DataFrame, merged: DataFrame | None = None) -> Dat
     wins whole; equal times are settled by the other columns in table order, the id as delivered
     first. ``delivered_id`` keeps that id, so merging an export again changes nothing.
     """
-    values = [c for c in s.RAW_SCHEMA.names if c not in (s.ID, s.EXTRACTED_AT)]
-    rows = snapshot.select(F.translate(F.trim(s.ID), ascii_uppercase, ascii_lowercase).alias("customer"), F.struct(s.EXTRACTED_AT, F.col(s.ID).alias("delivered_id"), *values).alias("row"),
+    values = hs.STATE
+    rows = snapshot.select(hs.cleaned_id().alias("customer"), F.struct(s.EXTRACTED_AT, F.col(s.ID).alias("delivered_id"), *values).alias("row"),
                            F.col(s.EXTRACTED_AT).alias("first_extracted_at"))
     if merged is not None:
         rows = rows.union(merged.select(s.ID, F.struct(s.EXTRACTED_AT, "delivered_id", *values), "first_extracted_at"))
@@ -130,6 +133,48 @@ def customer_master_merge(spark: SparkSession, folder: str, out_dir: str | None
     return _written(merge_customers(second, merged), f"{out}/second").drop("delivered_id")
 
 
+def customer_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every state of every customer in both exports, with the time it was valid.
+
+    The first export's sightings are written, the second's added to them, late rows included.
+    Writes the tables ``first``, ``sightings`` and ``history``.
+    """
+    out = out_dir or run_folder(spark, "customer_history")
+    first, second = (s.read_typed_snapshot(spark, f"{folder.rstrip('/')}/{name}.parquet") for name in (SNAPSHOT, LATER))
+    seen = _written(hs.sightings(first), f"{out}/first")
+    seen = _written(hs.sightings(second, seen), f"{out}/sightings")
+    return _written(hs.state_periods(seen), f"{out}/history")
+
+
+def export_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far customers' RFM metrics and model inputs have shifted between the two exports.
+
+    Each export has its own analysis date and fences, as when models and cut points are refitted.
+    """
+    typed = [s.read_typed_snapshot(spark, f"{folder.rstrip('/')}/{name}.parquet") for name in (SNAPSHOT, LATER)]
+    metrics = [rfm.rfm_metrics(pr.add_totals(t)).withColumn(rfm.MONETARY, F.round(rfm.MONETARY, 2)) for t in typed]
+    features = [lt.lifetime_features(ol.cap_outliers(t, ol.outlier_fences(t)), pr.analysis_date_value(t)) for t in typed]
+    shifts = [distribution_shift(*metrics, [rfm.RECENCY, rfm.FREQUENCY, rfm.MONETARY]).select(F.lit("rfm_metrics").alias("source"), "*"),
+              distribution_shift(*features, [lt.RECENCY_W, lt.AGE_W, lt.FREQUENCY, lt.MONETARY_AVG]).select(F.lit("lifetime_features").alias("source"), "*")]
+    return shifts[0].union(shifts[1])
+
+
+def reorder_propensity(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The chance that each customer of both exports orders again, from a model that did not learn from it.
+
+    A model learned from all of them is written as ``model``, read back, and scores every
+    customer of the later export as the table ``scores``.
+    """
+    out = out_dir or run_folder(spark, "reorder_propensity")
+    before, after = (_prepared(spark, folder, name) for name in (SNAPSHOT, LATER))
+    features = rd.customer_features(before, pr.analysis_date_value(before))
+    labelled = _written(rd.with_outcome(features, after), f"{out}/labelled")
+    rd.fit_reorder_model(labelled).save(f"{out}/model")
+    newest = rd.customer_features(after, pr.analysis_date_value(after))
+    rd.reorder_scores(newest, PipelineModel.load(f"{out}/model")).select(s.ID, rd.SCORE).write.parquet(f"{out}/scores")
+    return rd.held_out_scores(labelled)
+
+
 def churn_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each customer still buys, from the fitted purchase model, with the RFM segment.
 
@@ -227,3 +272,11 @@ def customer_report(snapshot: DataFrame, out_dir: str | None = None) -> DataFram
     values = [c for c in table.columns if c != lt.CUSTOMER_ID]
     return attach_per_key(table, scored, lt.CUSTOMER_ID, how="left").select(
         lt.CUSTOMER_ID, rfm.RF_SCORE, rfm.SEGMENT, *values)
+
+
+def snapshot_from_order_log(orders: DataFrame, lines: DataFrame, products: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """The customer snapshot of an order log, written as ``snapshot``; unusable orders go to ``set_aside``."""
+    out = out_dir or run_folder(orders.sparkSession, "snapshot_from_orders")
+    usable, set_aside = split_orders(orders)
+    set_aside.write.parquet(f"{out}/set_aside")
+    return _written(snapshot_from_orders(usable, lines, products), f"{out}/snapshot")

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import contains_text, literal_frame, money_sum_or_zero, sum_or_zero
 from ..operators import audiences as aud
+from ..operators import categories as ct
 from ..operators import lifetime as lt
 from ..operators import models as md
 from ..operators import outliers as ol
@@ -29,6 +30,7 @@ from ..operators import profile as pf
 from ..operators import quantiles as qt
 from ..operators import rfm
 from ..operators import tiers as tr
+from ..operators.control_groups import hold_back
 from ..operators.joins import attach_per_key
 from ..session import run_concurrently, run_folder
 from ..sources import snapshot as s
@@ -267,16 +269,20 @@ def audience_discount(spark: SparkSession, folder: str, out_dir: str | None = No
     return ids
 
 
+def write_id_lists(audiences: DataFrame, campaigns: DataFrame, path: str) -> None:
+    """One list of ids per campaign, also for a campaign that reaches nobody."""
+    s.write_csv(audiences.select("campaign_id", s.ID), path, partition_by=["campaign_id"])
+    reached = audiences.select("campaign_id").distinct()
+    for row in campaigns.select("campaign_id").join(reached, "campaign_id", "left_anti").collect():
+        s.write_csv(literal_frame(campaigns.sparkSession, [], f"{s.ID} string"), f"{path}/campaign_id={row['campaign_id']}")
+
+
 def _campaigns(spark, folder, out_dir=None, export=True):
     table = _rfm_table(spark, folder)[2].persist(StorageLevel.MEMORY_AND_DISK)
     campaigns = s.read_table(spark, folder, "campaign_rules")
     audiences = aud.campaign_audiences(table, campaigns)
     if export:
-        out = _out(spark, out_dir, "campaign_audiences")
-        s.write_csv(audiences.select("campaign_id", s.ID), out, partition_by=["campaign_id"])
-        reached = audiences.select("campaign_id").distinct()
-        for row in campaigns.select("campaign_id").join(reached, "campaign_id", "left_anti").collect():
-            s.write_csv(literal_frame(spark, [], f"{s.ID} string"), f"{out}/campaign_id={row['campaign_id']}")
+        write_id_lists(audiences, campaigns, _out(spark, out_dir, "campaign_audiences"))
     return audiences, campaigns
 
 
@@ -286,6 +292,28 @@ def campaign_audiences(spark: SparkSession, folder: str, out_dir: str | None = N
     return _campaigns(spark, folder, out_dir, export)[0]
 
 
+def campaign_test_groups(spark: SparkSession, folder: str, out_dir: str | None = None, seed: int = 0) -> DataFrame:
+    """Every campaign's customers, a random tenth of each segment held back as control group.
+
+    Writes the table ``groups`` and the id lists ``contact`` and ``held_back``.
+    """
+    out = _out(spark, out_dir, "campaign_test_groups")
+    _, segmented, table = _rfm_table(spark, folder)
+    campaigns = s.read_table(spark, folder, "campaign_rules")
+    members = aud.campaign_audiences(table, campaigns).select("campaign_id", s.ID).distinct()
+    members.join(segmented.select(s.ID, rfm.SEGMENT), s.ID).write.parquet(f"{out}/members")
+    hold_back(spark.read.parquet(f"{out}/members"), seed).write.parquet(f"{out}/groups")
+    groups = spark.read.parquet(f"{out}/groups")
+    write_id_lists(groups.where("not is_control"), campaigns, f"{out}/contact")
+    write_id_lists(groups.where("is_control"), campaigns, f"{out}/held_back")
+    return groups
+
+
+def next_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The category to advertise to each customer next."""
+    return ct.next_category(typed_snapshot(spark, folder))
+
+
 def audience_sizes(spark: SparkSession, folder: str) -> DataFrame:
     audiences, campaigns = _campaigns(spark, folder, export=False)
     return aud.audience_sizes(audiences, campaigns)
