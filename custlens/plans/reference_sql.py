@@ -344,12 +344,33 @@ SELECT cohort_month, months_later, count(*) AS n_customers,
        count(*) FILTER (date_diff('month', cohort_month, last_order) >= months_later) AS n_active, n_active / n_customers AS share_active
 FROM months JOIN customers USING (cohort_month) GROUP BY ALL"""
 _ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in ["extracted_at", *ALL_COLUMNS[:-1]])
-CUSTOMER_MASTER_MERGE = f"""WITH {TYPED}, {TYPED.replace("typed AS", "typed_later AS").replace("shopper_profiles", "later_profiles")},
+DELIVERED = f"""{TYPED}, {TYPED.replace("typed AS", "typed_later AS").replace("shopper_profiles", "later_profiles")},
 delivered AS (SELECT * FROM typed UNION ALL SELECT * FROM typed_later),
-cleaned AS (SELECT *, translate(trim(master_id, ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS customer FROM delivered),
+cleaned AS (SELECT *, translate(trim(master_id, ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS customer FROM delivered)"""
+CUSTOMER_MASTER_MERGE = f"""WITH {DELIVERED},
 placed AS (SELECT *, row_number() OVER (PARTITION BY customer ORDER BY {_ORDER}) AS place,
                   min(extracted_at) OVER (PARTITION BY customer) AS first_extracted_at FROM cleaned)
 SELECT customer AS master_id, {", ".join(ALL_COLUMNS[1:])}, first_extracted_at FROM placed WHERE place = 1"""
+_STATE = ", ".join(ALL_COLUMNS[1:-1])
+CUSTOMER_HISTORY = f"""WITH {DELIVERED},
+seen AS (SELECT * FROM cleaned QUALIFY row_number() OVER (PARTITION BY customer, extracted_at ORDER BY {_ORDER}) = 1),
+changes AS (SELECT * FROM seen WINDOW each_customer AS (PARTITION BY customer ORDER BY extracted_at)
+  QUALIFY row_number() OVER each_customer = 1 OR row({_STATE}) IS DISTINCT FROM lag(row({_STATE})) OVER each_customer)
+SELECT customer AS master_id, {_STATE}, extracted_at AS valid_from,
+       lead(extracted_at) OVER (PARTITION BY customer ORDER BY extracted_at) AS valid_to FROM changes"""
+DRIFT_FEATURES = {"rfm_metrics": ["recency", "frequency", "round(monetary, 2)"],
+                  "lifetime_features": ["recency_cltv_weekly", "T_weekly", "frequency", "monetary_cltv_avg"]}
+_DRIFT_ROWS = " UNION ALL ".join(
+    f"SELECT '{source}' AS source, '{'monetary' if 'round' in f else f}' AS feature, CAST({f} AS DOUBLE) AS v, {side} AS side FROM {source}_{side}"
+    for source, features in DRIFT_FEATURES.items() for f in features for side in (0, 1))
+EXPORT_DRIFT = f"""WITH rfm_metrics_0 AS ({RFM_METRICS}), rfm_metrics_1 AS ({RFM_METRICS.replace("shopper_profiles", "later_profiles")}),
+lifetime_features_0 AS ({LIFETIME_FEATURES}), lifetime_features_1 AS ({LIFETIME_FEATURES.replace("shopper_profiles", "later_profiles")}),
+long AS ({_DRIFT_ROWS}),
+sizes AS (SELECT source, feature, count(*) FILTER (side = 0) AS n_before, count(*) FILTER (side = 1) AS n_after,
+                 avg(v) FILTER (side = 0) AS mean_before, avg(v) FILTER (side = 1) AS mean_after FROM long GROUP BY ALL),
+shares AS (SELECT source, feature, count(*) FILTER (side = 0) OVER upto / n_before - count(*) FILTER (side = 1) OVER upto / n_after AS gap
+  FROM long JOIN sizes USING (source, feature) WINDOW upto AS (PARTITION BY source, feature ORDER BY v))
+SELECT source, feature, n_before, n_after, mean_before, mean_after, max(abs(gap)) AS shift FROM sizes JOIN shares USING (source, feature) GROUP BY ALL"""
 
 
 def reference_sql() -> dict[str, str]:
@@ -364,7 +385,8 @@ def reference_sql() -> dict[str, str]:
              "segment_channel_mix", "segment_interest_counts", "outlier_fences", "cap_outliers",
              "capping_report", "lifetime_features", "lifetime_eligibility", "bgnbd_loglik",
              "gamma_gamma_loglik", "expected_order_value", "top_expected_value",
-             "rfm_segment_transitions", "cohort_survival", "customer_master_merge"]
+             "rfm_segment_transitions", "cohort_survival", "customer_master_merge",
+             "customer_history", "export_drift"]
     out = {}
     for name in names:
         sql = globals()[name.upper()]

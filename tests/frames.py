@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -12,8 +13,8 @@ import pandas as pd
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for name in ("shopper_profiles", "later_profiles", "segment_rules", "campaign_rules", "cltv_settings"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    for path in Path(folder).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 
 
