@@ -21,7 +21,7 @@ from .merging import PairMerges
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 WORD_END = "</w>"
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 MERGED_AT_ONCE = 1 << 14
 LONG_WORD = 256  # above this, rounds over many words would wait for one
 
@@ -157,6 +157,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int,
                     [batch.column(0).slice(first, last - first).take(pa.array(owner)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
                      pa.array(lengths, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
                     [key, "piece", "start", "length", "ids"])
+        # The process waits for later tasks of any kind; memory it keeps is lost to them.
+        pa.default_memory_pool().release_unused()
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key), F.col(text)).mapInArrow(pieces, f"`{key}` {kind}, piece int, start long, length long, ids array<int>")
