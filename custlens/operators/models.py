@@ -31,6 +31,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -447,23 +448,23 @@ def series_terms(params: BetaGeoParams, t_max: float, x_min: float = 0.0,
 
 
 HORNER_MAX_TERMS = 48
+MONTH_CELLS = 1 << 15  # months times rows in numpy at once: small enough for a core's cache
 
 
-def _hyp2f1(a_: float, b_: float, c: str, z: str, terms: int, horner: bool = False) -> str:
+def _hyp2f1(a_: float, b_: float, c: str, z: str, terms: int) -> str:
     """SQL text of 2F1(a_, b_; c; z) truncated after ``terms`` terms.
 
     Short series use Horner form, ``1 + k1 (1 + k2 (1 + ...))`` with
     ``k_j = (a_+j-1)(b_+j-1) z / ((c+j-1) j)``: plain arithmetic that Spark
     compiles into generated code. Long series (small ``alpha`` with long
     horizons) run the same recurrence in an ``aggregate`` loop instead of one
-    deeply nested expression; ``horner`` keeps Horner form at any length, for
-    use inside higher-order functions, which are interpreted either way.
+    deeply nested expression.
     ``c`` and ``z`` are SQL expressions.
 
     The series is written as SQL text and parsed once: building the same tree
     one column operation at a time costs a round trip to the JVM per node.
     """
-    if horner or terms <= HORNER_MAX_TERMS:
+    if terms <= HORNER_MAX_TERMS:
         inner = "1.0D"
         for j in range(terms - 1, 0, -1):
             coef = (a_ + j - 1) * (b_ + j - 1) / j
@@ -475,26 +476,16 @@ def _hyp2f1(a_: float, b_: float, c: str, z: str, terms: int, horner: bool = Fal
             f"(_acc, _j) -> named_struct('u', {u}, 's', _acc.s + {u}), _acc -> _acc.s)")
 
 
-def _expected_purchases_at(r, alpha, a, b, t: str, x: str, tx: str, big_t: str, terms,
-                           horner: bool = False) -> str:
-    """SQL text of Y(t) for one parameter set; ``t``, ``x``, ``tx``, ``big_t`` are SQL.
-
-    With ``horner`` (used inside higher-order functions, which Spark interprets
-    without eliminating common subexpressions) ``c`` and ``z`` are computed once
-    and bound to a lambda variable instead of being repeated at every series term.
-    """
+def _expected_purchases_at(r, alpha, a, b, t: str, x: str, tx: str, big_t: str, terms) -> str:
+    """SQL text of Y(t) for one parameter set; ``t``, ``x``, ``tx``, ``big_t`` are SQL."""
     c = f"({_num(a + b - 1.0)} + {x})"
     z = f"({t} / ({_num(alpha)} + {big_t} + {t}))"
-    c_ref, z_ref = ("_v.c", "_v.z") if horner else (c, z)
-    series = _hyp2f1(a + b - 1.0 - r, a - 1.0, c_ref, z_ref, terms, horner)
-    h = f"(exp({_num(a - 1.0)} * ln(1.0D - {z_ref})) * {series})"
+    series = _hyp2f1(a + b - 1.0 - r, a - 1.0, c, z, terms)
+    h = f"(exp({_num(a - 1.0)} * ln(1.0D - {z})) * {series})"
     log_odds = (f"({_num(math.log(a))} - ln({_num(b - 1.0)} + {x}) + ({_num(r)} + {x}) * "
                 f"(ln({_num(alpha)} + {big_t}) - ln({_num(alpha)} + {tx})))")
     denom = f"(1.0D + CASE WHEN {x} > 0 THEN exp({log_odds}) ELSE 0.0D END)"
-    y = f"({c_ref} / {_num(a - 1.0)} * (1.0D - {h}) / {denom})"
-    if horner:
-        return f"element_at(transform(array(named_struct('c', {c}, 'z', {z})), _v -> {y}), 1)"
-    return y
+    return f"({c} / {_num(a - 1.0)} * (1.0D - {h}) / {denom})"
 
 
 def _column_sql(name: str) -> str:
@@ -516,7 +507,7 @@ def expected_purchases(params: BetaGeoParams, t_weeks: float, x: str = FREQUENCY
                                       _column_sql(tx), _column_sql(big_t), terms))
 
 
-def _expected_purchases(params, t_max, t, xs, txs, ts, terms=None, horner=False) -> str:
+def _expected_purchases(params, t_max, t, xs, txs, ts, terms=None) -> str:
     """SQL text of Y(t); ``t_max`` bounds ``t`` and fixes the number of series terms."""
     r, alpha, a, b = params.r, params.alpha, params.a, params.b
     if terms is None:
@@ -524,28 +515,71 @@ def _expected_purchases(params, t_max, t, xs, txs, ts, terms=None, horner=False)
         terms = max(series_terms(q, float(t_max)) for q in
                     (near if abs(a - 1.0) < 1e-6 else [params]))
     if abs(a - 1.0) < 1e-6:
-        lo = _expected_purchases_at(r, alpha, 1.0 - 1e-6, b, t, xs, txs, ts, terms, horner)
-        hi = _expected_purchases_at(r, alpha, 1.0 + 1e-6, b, t, xs, txs, ts, terms, horner)
+        lo = _expected_purchases_at(r, alpha, 1.0 - 1e-6, b, t, xs, txs, ts, terms)
+        hi = _expected_purchases_at(r, alpha, 1.0 + 1e-6, b, t, xs, txs, ts, terms)
         return f"(({lo} + {hi}) / 2.0D)"
-    return _expected_purchases_at(r, alpha, a, b, t, xs, txs, ts, terms, horner)
+    return _expected_purchases_at(r, alpha, a, b, t, xs, txs, ts, terms)
+
+
+def purchases_at(params: BetaGeoParams, weeks: np.ndarray, x: np.ndarray, tx: np.ndarray, big_t: np.ndarray,
+                 terms: int) -> np.ndarray:
+    """Y(t) for each of ``weeks`` (first axis) and each row; the formula of ``expected_purchases`` on arrays."""
+    r, alpha, a, b = params.r, params.alpha, params.a, params.b
+    if abs(a - 1.0) < 1e-6:
+        near = (BetaGeoParams(r, alpha, v, b) for v in (1.0 - 1e-6, 1.0 + 1e-6))
+        return sum(purchases_at(p, weeks, x, tx, big_t, terms) for p in near) / 2.0
+    c = a + b - 1.0 + x
+    z = weeks[:, None] / (alpha + big_t + weeks[:, None])
+    series = np.ones_like(z)
+    for j in range(terms - 1, 0, -1):
+        series *= z
+        series *= (a + b - 2.0 - r + j) * (a - 2.0 + j) / j / (c + (j - 1))
+        series += 1.0
+    log_odds = math.log(a) - np.log(b - 1.0 + x) + (r + x) * (np.log(alpha + big_t) - np.log(alpha + tx))
+    return c / (a - 1.0) * (1.0 - np.exp((a - 1.0) * np.log1p(-z)) * series) / (1.0 + np.where(x > 0, np.exp(log_odds), 0.0))
+
+
+def _from_purchases(params: BetaGeoParams, weeks: np.ndarray, result) -> Column:
+    """An array for each row, with what ``result`` makes of Y after each of ``weeks`` (first axis); NaN becomes null."""
+    near = [BetaGeoParams(params.r, params.alpha, a, params.b) for a in (1.0 - 1e-6, 1.0 + 1e-6)]
+    terms = max(series_terms(q, float(weeks.max())) for q in (near if abs(params.a - 1.0) < 1e-6 else [params]))
+    rows = max(1, MONTH_CELLS // len(weeks))
+
+    @F.arrow_udf("array<double>")
+    def found(*columns: pa.Array) -> pa.Array:
+        x, tx, big_t = (c.to_numpy(zero_copy_only=False).astype(float) for c in columns)
+        with np.errstate(all="ignore"):
+            parts = [result(purchases_at(params, weeks, x[i:i + rows], tx[i:i + rows], big_t[i:i + rows], terms)).T for i in range(0, len(x), rows)]
+        values = np.concatenate(parts) if parts else np.zeros((0, 1))
+        ends = np.arange(len(x) + 1, dtype=np.int32) * values.shape[1]
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.reshape(-1), pa.float64(), from_pandas=True))
+
+    # Or each use of an element would work out the array again.
+    return found.asNondeterministic()(F.col(FREQUENCY).cast(T.DoubleType()), F.col(RECENCY_W), F.col(AGE_W))
+
+
+def _discounted(y: np.ndarray, months: int, rate: float) -> np.ndarray:
+    """Discounted purchases of ``months`` months, from Y at the ends of months 0, 1, ..."""
+    total = np.zeros(y.shape[1])
+    for i in range(1, months + 1):
+        total += (y[i] - y[i - 1]) / (1.0 + rate) ** i
+    return total
 
 
 def expected_purchases_by_month(params: BetaGeoParams, months: int,
                                 weeks_per_month: float = WEEKS_PER_MONTH) -> Column:
-    """Array of Y(i w) for i = 0..months (Y(0) = 0), one series per month in a loop.
+    """Array of Y(i w) for i = 0..months (Y(0) = 0).
 
-    Used for many horizons at once, where one projection per month would grow
-    the generated code with every month.
+    Used for many months at once: they share one pass over the series, in numpy.
     """
-    r, alpha, a, b = params.r, params.alpha, params.a, params.b
-    near = [BetaGeoParams(r, alpha, 1.0 - 1e-6, b), BetaGeoParams(r, alpha, 1.0 + 1e-6, b)]
-    terms = max(series_terms(q, months * weeks_per_month)
-                for q in (near if abs(a - 1.0) < 1e-6 else [params]))
-    xs = f"CAST({_column_sql(FREQUENCY)} AS DOUBLE)"
-    t = f"(CAST(_i AS DOUBLE) * {_num(weeks_per_month)})"
-    y = _expected_purchases(params, months * weeks_per_month, t, xs, _column_sql(RECENCY_W),
-                            _column_sql(AGE_W), terms, horner=True)
-    return F.expr(f"transform(sequence(0, {months}), _i -> {y})")
+    return _from_purchases(params, np.arange(months + 1) * weeks_per_month, lambda y: y)
+
+
+def discounted_purchases_by_setting(params: BetaGeoParams, settings: list[tuple[int, float]],
+                                    weeks_per_month: float = WEEKS_PER_MONTH) -> Column:
+    """Array with the discounted purchases of each (months, monthly discount rate), all from one series of months."""
+    weeks = np.arange(max(months for months, _ in settings) + 1) * weeks_per_month
+    return _from_purchases(params, weeks, lambda y: np.stack([_discounted(y, months, rate) for months, rate in settings]))
 
 
 def expected_order_value(params: GammaGammaParams, x: Column | None = None,
@@ -583,10 +617,10 @@ def lifetime_value(bg: BetaGeoParams, gg: GammaGammaParams, months: int = 6,
 def score_lifetime(features: DataFrame, bg: BetaGeoParams, gg: GammaGammaParams,
                    months: int = 6, discount: float = MONTHLY_DISCOUNT) -> DataFrame:
     """Model rows plus 3- and 6-month expected purchases, expected order value and CLTV."""
-    scored = features.withColumns({
-        "exp_sales_3_month": expected_purchases(bg, 3 * SHORT_MONTH_WEEKS),
-        "exp_sales_6_month": expected_purchases(bg, 6 * SHORT_MONTH_WEEKS),
+    weeks = np.array([3.0 * SHORT_MONTH_WEEKS, 6.0 * SHORT_MONTH_WEEKS, *np.arange(months + 1) * WEEKS_PER_MONTH])
+    found = _from_purchases(bg, weeks, lambda y: np.stack([y[0], y[1], _discounted(y[2:], months, discount)]))
+    return features.withColumn("_found", found).withColumns({
+        "exp_sales_3_month": F.col("_found")[0],
+        "exp_sales_6_month": F.col("_found")[1],
         "exp_average_value": expected_order_value(gg),
-    })
-    return scored.withColumn("cltv", lifetime_value(bg, gg, months, discount,
-                                                    order_value=F.col("exp_average_value")))
+    }).withColumn("cltv", F.col("exp_average_value") * F.col("_found")[2]).drop("_found")

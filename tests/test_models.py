@@ -215,3 +215,20 @@ def test_monthly_series_matches_single_horizons_for_long_series(spark):
         assert row["y"][0] == 0.0
         for i in (1, 6, 24):
             assert row["y"][i] == pytest.approx(row[f"y{i}"], rel=1e-12)
+
+
+def test_horizon_settings_share_one_series_in_numpy(spark, sf0001):
+    features = jobs.model_rows(spark, sf0001)
+    settings = spark.createDataFrame([(1, 6, 0.01), (2, 1, 0.0), (3, 30, 0.02)], "setting_id long, months int, monthly_discount_rate double")
+    value = lambda at_once: jobs.horizon_values(features, settings, jobs.DECLARED_BGNBD, jobs.DECLARED_GAMMA_GAMMA, at_once)
+    found = value(256)
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    sums = lambda df: {r[0]: (r[1], r[2]) for r in df.groupBy("setting_id").agg(F.count("cltv"), F.sum("cltv")).collect()}
+    plain = {i: features.select(md.lifetime_value(jobs.DECLARED_BGNBD, jobs.DECLARED_GAMMA_GAMMA, months, rate).alias("v")).agg(F.count("v"), F.sum("v")).first()
+             for i, months, rate in settings.collect() if months < 12}
+    one, two = sums(found), sums(value(2))
+    assert one.keys() == two.keys() == {1, 2, 3}
+    for i in one:
+        assert one[i] == pytest.approx(two[i], rel=1e-11)
+    for i, row in plain.items():
+        assert one[i] == pytest.approx(tuple(row), rel=1e-9)
