@@ -1,7 +1,10 @@
 import os
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from custlens.operators import rfm
 from custlens.plans import jobs
 from custlens.session import run_concurrently
 
@@ -48,3 +51,11 @@ def test_cltv_report_run_exports_every_table(spark, sf0001, out_dir):
     assert set(os.listdir(out_dir)) == expected
     table_rows = spark.read.option("header", True).csv(os.path.join(out_dir, "cltv_table")).count()
     assert table_rows == sum(r["customers"] for r in summary)
+
+
+def test_segments_follow_the_rules_and_work_out_the_code_once(spark):
+    codes = [f"{i}{j}" for i in range(7) for j in range(7)] + [None, "555"]
+    found = spark.createDataFrame([(c,) for c in codes], "code string").select("code", rfm.segment_of("code")).collect()
+    rule = lambda code: next((name for pattern, name in rfm.SEGMENT_RULES if code and re.fullmatch(pattern, code)), None)
+    assert all(name == rule(code) for code, name in found)
+    assert str(rfm.segment_of(F.concat(F.lit("5"), F.lit("5")))).count("concat") == 1
