@@ -30,6 +30,7 @@ LETTERS = SIDE + 1
 WIDEST = 2 * SIDE + 1
 PLACE_BITS = 30
 FILTER_BITS = 27
+BLOCK_WORDS = 1 << 12
 GROUP_BYTES = 24 << 20
 BATCH_PIECES = 1 << 20
 MERGED_PIECES = 8_000
@@ -203,6 +204,27 @@ def partly_repeated(anchor: np.ndarray, doc: np.ndarray, size: np.ndarray, place
     return tuple(np.concatenate(found, 1))
 
 
+def filter_blocks(places: DataFrame) -> DataFrame:
+    """(block, bits): the bits at the places in column ``run``, as bytes of whole blocks of words."""
+
+    def pack(table: pa.Table) -> pa.Table:
+        words = np.zeros(BLOCK_WORDS, "<u4")
+        words[table["word"].to_numpy() % BLOCK_WORDS] = table["bits"].to_numpy()
+        return pa.table({"block": table["word"].slice(0, 1).cast(pa.int64()).to_numpy() // BLOCK_WORDS, "bits": pa.array([words.tobytes()], pa.binary())})
+
+    words = (places.groupBy(F.expr("shiftright(run, 5)").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(run & 31 as int)))").alias("bits")))
+    return words.groupBy(F.floor(F.col("word") / BLOCK_WORDS)).applyInArrow(pack, "block long, bits binary")
+
+
+def filter_bits(places: DataFrame) -> np.ndarray:
+    """All bits of the filter. Tasks pack them, so the driver gets one bit for each place at most, however many rows there are."""
+    bits = np.zeros(1 << (FILTER_BITS - 5), "<u4")
+    for block, held in filter_blocks(places).collect():
+        bits[block * BLOCK_WORDS:(block + 1) * BLOCK_WORDS] = np.frombuffer(held, "<u4")
+    return bits
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove each byte covered by a 50-byte string that also starts in a document with a smaller key.
 
@@ -279,11 +301,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                      .groupBy("part").applyInArrow(settle, "doc long, run long"), "whole-pieces")
 
     # A bit for each anchor with several surroundings, in a table of fixed size. A chance hit only lets more text through.
-    words = (settled.where("doc is null").groupBy(F.expr("shiftright(run, 5)").alias("word"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(run & 31 as int)))").alias("bits"))).toPandas()
-    bits = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
-    several = docs.sparkSession.sparkContext.broadcast(bits)
+    several = docs.sparkSession.sparkContext.broadcast(filter_bits(settled.where("doc is null").select("run")))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Texts of pieces whose anchors have several surroundings, equal ones once for each batch."""

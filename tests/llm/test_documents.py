@@ -21,7 +21,7 @@ from custlens.llm.neighbours import nearest_neighbours
 from custlens.llm.packing import complete_bins, pack
 from custlens.llm.personal_data import find_personal_data
 from custlens.llm.quality import clean_by_lines
-from custlens.llm.repeated_passages import least_documents, remove_repeats
+from custlens.llm.repeated_passages import filter_bits, filter_blocks, least_documents, remove_repeats
 from custlens.llm.tokens import WORD_TOKENIZER, WordEncoder, token_pieces
 
 RNG = random.Random(7)
@@ -282,3 +282,10 @@ def test_toxicity_learns_from_toxic_and_unlabelled_texts(spark):
     right = [(found[i] >= 0.5) == (i % 5 == 0) for i in range(700, 1500)]
     assert sum(right) / len(right) > 0.97 and found[9000] == found[9001] < 0.5
     assert toxicity.fit_toxicity(table, labels.where("toxic = 2")) is None
+
+
+def test_places_of_repeated_anchors_reach_the_driver_as_packed_bits(spark):
+    places = spark.range(60_000).select((F.col("id") * 3 + (1 << 20)).alias("run"))
+    bits = np.unpackbits(filter_bits(places).view(np.uint8), bitorder="little")
+    assert (np.flatnonzero(bits) == np.arange(60_000) * 3 + (1 << 20)).all()
+    assert filter_blocks(places).count() == 2 and not filter_bits(places.where("run < 0")).any()
