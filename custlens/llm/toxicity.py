@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from .common import sampled_texts
 from .hashing import LETTER, Words, text_chunks
 
 CELLS = 1 << 20
+DOCUMENTS_AT_ONCE = 256
 # Whole words, and beginnings that tell related words in languages that compound or inflect.
 PREFIXES = (None, 4, 5, 6)
 
@@ -39,6 +41,12 @@ def text_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return doc[first], np.stack([(x[first] >> np.uint64(44)).astype(np.int32) for x in cells], 1)
 
 
+def distinct_cells(doc: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(document, cell) of the distinct cells of each document, in order."""
+    pairs = np.unique(np.repeat(doc.astype(np.int64), cells.shape[1]) * CELLS + cells.reshape(-1))
+    return (pairs // CELLS).astype(np.int32), (pairs % CELLS).astype(np.int32)
+
+
 def fit_non_negative(doc: np.ndarray, cells: np.ndarray, toxic: np.ndarray, prior: float,
                      steps: int = 200, rate: float = 0.05, noise: float = 4.0) -> ToxicityModel:
     """Minimise prior * E_toxic[loss(1)] + max(0, E_unlabelled[loss(0)] - prior * E_toxic[loss(0)]).
@@ -46,12 +54,12 @@ def fit_non_negative(doc: np.ndarray, cells: np.ndarray, toxic: np.ndarray, prio
     Where the second part would fall below zero, the classifier has begun to learn the
     unlabelled examples by heart, and the step goes the other way on that part. Each cell
     pays for its weight as much as chance alone would move its gradient, ``noise`` standard
-    deviations, so most cells get none.
+    deviations, so most cells get none. ``doc`` is in ascending order; few documents are
+    unfolded at once, as the driver holds this.
     """
-    pairs = np.unique(np.repeat(doc.astype(np.int64), cells.shape[1]) * CELLS + cells.reshape(-1))
-    doc, cell = pairs // CELLS, pairs % CELLS
     n, n_toxic, n_other = len(toxic), int(toxic.sum()), int((~toxic).sum())
-    held = np.bincount(cell, ~toxic[doc], CELLS) / n_other
+    parts = [distinct_cells(doc[a:b], cells[a:b]) for a, b in pairwise(np.searchsorted(doc, [*range(0, n, DOCUMENTS_AT_ONCE), n]).tolist())]
+    held = sum(np.bincount(cell[~toxic[owner]], minlength=CELLS) for owner, cell in parts) / n_other
     price = noise * np.sqrt((held + 1 / n_other) * (prior ** 2 / n_toxic + 1 / n_other))
     share_p, share_u = toxic / n_toxic, ~toxic / n_other
 
@@ -63,9 +71,11 @@ def fit_non_negative(doc: np.ndarray, cells: np.ndarray, toxic: np.ndarray, prio
         return prior * share_p * (p - 1) + on_rest if rest >= 0 else -on_rest
 
     b = np.log(prior / (1 - prior))
-    first = np.bincount(cell, gradient(np.full(n, b))[doc], CELLS)
+    first, error = np.zeros(CELLS), gradient(np.full(n, b))
+    for owner, cell in parts:
+        np.add.at(first, cell, error[owner])
     telling = np.abs(first) > price
-    doc, cell = doc[telling[cell]], cell[telling[cell]]
+    doc, cell = (np.concatenate(x).astype(np.int64) for x in zip(*[(owner[telling[cell]], cell[telling[cell]]) for owner, cell in parts]))
     used, column = np.unique(cell, return_inverse=True)
     w, m, v = np.zeros(len(used)), np.zeros(len(used) + 1), np.zeros(len(used) + 1)
     for step in range(1, steps + 1):

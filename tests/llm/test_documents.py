@@ -3,6 +3,7 @@
 import collections
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -289,3 +290,15 @@ def test_places_of_repeated_anchors_reach_the_driver_as_packed_bits(spark):
     bits = np.unpackbits(filter_bits(places).view(np.uint8), bitorder="little")
     assert (np.flatnonzero(bits) == np.arange(60_000) * 3 + (1 << 20)).all()
     assert filter_blocks(places).count() == 2 and not filter_bits(places.where("run < 0")).any()
+
+
+def test_toxicity_is_fitted_in_little_memory():
+    rng = np.random.default_rng(1)
+    doc, cells = np.repeat(np.arange(3000), 300), rng.integers(0, toxicity.CELLS, (900_000, 4)).astype(np.int32)
+    toxic = np.arange(3000) % 3 == 0
+    cells[toxic[doc], 0] = 7  # a cell that every toxic document has
+    tracemalloc.start()
+    model = toxicity.fit_non_negative(doc, cells, toxic, 0.3, steps=20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert model.weights.argmax() == 7 and peak < 6 * cells.nbytes
