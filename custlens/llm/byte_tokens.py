@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -330,8 +331,12 @@ def token_ids(tokenizer: str, lexicon: str, text: Column) -> Column:
     """The ids of each whole text without special tokens around it; null and empty texts have none."""
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return byte_codec(tokenizer).encode(texts, Lexicon(SparkFiles.get(lexicon)))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = Lexicon(SparkFiles.get(lexicon))
+        for texts in batches:
+            yield byte_codec(tokenizer).encode(texts, words)
+        # The process waits for later tasks of any kind; memory it keeps is lost to them.
+        pa.default_memory_pool().release_unused()
 
     return encode.asNondeterministic()(text)  # or each use of the ids would encode again
 
@@ -340,7 +345,9 @@ def token_text(tokenizer: str, ids: Column) -> Column:
     """The text that a list of ids stands for; special tokens stay in it."""
 
     @F.arrow_udf("string")
-    def decode(held: pa.Array) -> pa.Array:
-        return byte_codec(tokenizer).decode(held)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for held in batches:
+            yield byte_codec(tokenizer).decode(held)
+        pa.default_memory_pool().release_unused()
 
     return decode(ids)
