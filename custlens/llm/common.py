@@ -14,6 +14,9 @@ from ..session import run_folder
 SPACES = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+BITS_PER_KEY = 32
+MOST_BITS = 1 << 27
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table in the shared checkpoint folder and read it back.
@@ -26,6 +29,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def maybe_among(df: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """``df`` with a column ``among``: false only where ``keys`` has no row with the same values in ``columns``.
+
+    Keys are hashed into a bitmap that every task gets, of 16 MB at most, so that rows
+    without a partner can be left out before a join moves them. A chance hit, about one row
+    in 32 or more if there are over four million keys, is left to the join. ``keys`` is read twice.
+    """
+    places = min(MOST_BITS, BITS_PER_KEY * (keys.count() + 1))
+    place = F.pmod(F.xxhash64(*columns), F.lit(places))
+    bitmap = (keys.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    among = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    return df.join(F.broadcast(bitmap), F.bitmap_bucket_number(place) == F.col("part"), "left").select(*df.columns, among.alias("among"))
+
+
 def share_file(spark: SparkSession, name: str, data: bytes) -> str:
     """Write ``data`` to the shared checkpoint folder and have every executor fetch it.
 

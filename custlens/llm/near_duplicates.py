@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import stored
+from .common import maybe_among, stored
 from .components import components
 from .hashing import Words, mix, text_chunks
 
@@ -55,28 +55,27 @@ def document_frequencies(docs: DataFrame, text: str) -> np.ndarray:
 
     Shingles are counted in a fixed number of hashed cells, over all distinct texts, so the
     table has the same size for any corpus. Common shingles stand out; rare ones share their
-    cell's small count. Each of n equal texts counts as 1 / n, so that only the digests of
-    repeated texts need to be joined, not the texts themselves.
+    cell's small count. Equal texts count once: texts whose digest is repeated are grouped by
+    it, and all others are counted where they are read.
     """
     digests = [F.xxhash64(F.lit(seed), F.col(text)).alias(name) for seed, name in ((1, "high"), (2, "low"))]
-    repeated = stored(docs.select(*digests).groupBy("high", "low").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated")
-    shares = (docs.select(F.col(text).alias("text"), *digests).join(repeated, ["high", "low"], "left")
-              .select("text", (1 / F.coalesce("n", F.lit(1))).alias("share")))
+    repeated = stored(docs.select(*digests).groupBy("high", "low").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated")
+    texts = maybe_among(docs.select(F.col(text).alias("text"), *digests), repeated, "high", "low")
+    once = texts.where("among").groupBy("high", "low").agg(F.first("text").alias("text"))
+    distinct = texts.where("not among").select("text").union(once.select("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(CELLS + 1)
+        seen = np.zeros(CELLS + 1, np.int64)
         for batch in batches:
             for first, last, data, offsets in text_chunks(batch.column(0)):
-                share = batch.column(1).slice(first, last - first).to_numpy()
-                doc, hashes, _ = shingles(data, offsets)
-                seen[:CELLS] += np.bincount(cell(hashes), share[doc], CELLS)
-                seen[CELLS] += share.sum()
+                seen[:CELLS] += np.bincount(cell(shingles(data, offsets)[1]), minlength=CELLS)
+                seen[CELLS] += last - first
         used = np.flatnonzero(seen)
         yield pa.record_batch([pa.array(used), pa.array(seen[used])], ["cell", "n"])
 
-    counts = shares.mapInArrow(count, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counts = distinct.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     seen = np.zeros(CELLS + 1)
-    seen[counts["cell"]] = counts["n"].round()
+    seen[counts["cell"]] = counts["n"]
     return (1 + np.log((1 + seen[CELLS]) / (1 + np.minimum(seen[:CELLS], seen[CELLS])))).astype("f4")
 
 
@@ -225,6 +224,15 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id
             .select("doc", F.coalesce("root", "doc").alias("class_id")))
 
 
+def texts_of(keys: DataFrame, name: str, docs: DataFrame, key: str, text: str, as_text: str) -> DataFrame:
+    """(``name``, ``as_text``): texts of the documents that column ``name`` of ``keys`` lists, and of few others.
+
+    Most documents have no candidate, so a join with these texts moves a part of the corpus only.
+    """
+    texts = docs.select(F.col(key).alias(name), F.col(text).alias(as_text)).where(F.col(name).isNotNull() & F.col(as_text).isNotNull())
+    return maybe_among(texts, keys, name).where("among").drop("among")
+
+
 def verified(pairs: DataFrame, docs: DataFrame, weights: np.ndarray, similarity: float, key: str, text: str) -> DataFrame:
     """The pairs (a, b) whose texts reach the similarity."""
 
@@ -233,9 +241,7 @@ def verified(pairs: DataFrame, docs: DataFrame, weights: np.ndarray, similarity:
         found = [similarities(left.slice(i, 256), right.slice(i, 256), weights) for i in range(0, len(left), 256)]
         return pa.array(np.concatenate(found) >= similarity - 1e-6)
 
-    texts = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).where("k is not null and t is not null")
-    left = texts.select(F.col("k").alias("a"), F.col("t").alias("left"))
-    right = texts.select(F.col("k").alias("b"), F.col("t").alias("right"))
+    left, right = (texts_of(pairs, name, docs, key, text, side) for name, side in (("a", "left"), ("b", "right")))
     return pairs.join(left, "a").join(right, "b").where(close("left", "right")).select("a", "b")
 
 
@@ -259,7 +265,6 @@ def remaining_links(members: DataFrame, leaders: DataFrame, led: DataFrame, docs
     blocks = (apart.join(asking, "bucket").withColumn("asks_in", deal(1, "asking")).withColumn("held_in", deal(2, "n"))
               .withColumn("at", F.explode(F.when(F.col("asks"), F.array_union(asked, asks)).otherwise(asked)))
               .select("bucket", "at.i", "at.j", "first", "class", (F.col("asks") & (F.col("at.i") == F.col("asks_in"))).alias("asks")))
-    texts = docs.select(F.col(key).alias("first"), F.col(text).alias("t")).where("first is not null and t is not null")
 
     def compare(block: pa.Table) -> pa.Table:
         keys, classes = block["first"].combine_chunks(), block["class"].combine_chunks().dictionary_encode().indices.to_numpy()
@@ -267,4 +272,5 @@ def remaining_links(members: DataFrame, leaders: DataFrame, led: DataFrame, docs
         links = links_among(block["t"].combine_chunks(), classes, asks, weights, similarity)
         return pa.table({"a": keys.take(pa.array([i for i, _ in links], pa.int64())), "b": keys.take(pa.array([j for _, j in links], pa.int64()))})
 
-    return stored(blocks, "blocks").join(texts, "first").groupBy("bucket", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
+    blocks = stored(blocks, "blocks")
+    return blocks.join(texts_of(blocks, "first", docs, key, text, "t"), "first").groupBy("bucket", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")

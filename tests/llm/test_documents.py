@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import STAGES, known_language
 from custlens.llm import language, toxicity
 from custlens.llm import near_duplicates as near
-from custlens.llm.common import sampled_texts, stored
+from custlens.llm.common import maybe_among, sampled_texts, stored
 from custlens.llm.components import components
 from custlens.llm.line_dedup import drop_repeated_lines
 from custlens.llm.mixing import mix_sources
@@ -117,6 +118,32 @@ def test_copies_in_a_large_group_stay_similar(spark):
     assert near.similarities(pa.array(texts[:1]), pa.array(texts[40:41]), low)[0] >= 0.8
 
 
+def test_only_texts_with_candidates_are_shuffled(spark):
+    """Made-up texts: 2,000 unrelated ones, 20 copies and 20 edited copies, with tables too large to broadcast."""
+    rng = random.Random(5)
+    texts = [" ".join(f"{rng.getrandbits(40):x}" for _ in range(200)) for _ in range(2000)]
+    texts += texts[:20] + [f"{text} end" for text in texts[20:40]]
+    docs = stored(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "docs")
+    folders = [str(d) for d in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+    files = lambda: {path: path.stat().st_size for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+    limit, before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), files()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = {r["doc"]: r["class_id"] for r in near_duplicates(docs).collect()}
+        written = sum(size for path, size in files().items() if path not in before)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found == {i: i if i < 2000 else i - 2000 for i in range(2040)}
+    assert written < 0.6 * sum(map(len, texts))
+
+
+def test_rows_without_a_partner_are_told_apart(spark):
+    keys = spark.range(0, 30_000, 10).withColumnRenamed("id", "k")
+    found = maybe_among(spark.range(40_000).withColumnRenamed("id", "k"), keys, "k").where("among")
+    assert found.where("k < 30000 and k % 10 = 0").count() == 3000 and found.count() < 3000 + 0.05 * 37_000
+    assert maybe_among(keys, keys.where("k < 0"), "k").where("among").count() == 0
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (5, 5)], "a long, b long")
     found = {r["node"]: r["root"] for r in components(links).collect()}
