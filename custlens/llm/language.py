@@ -178,5 +178,6 @@ def in_known_language(docs: DataFrame, unusual: float = 0.001, key: str = "doc_i
     scored = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own"), language_of(network, F.col(text)).alias("found"))
     name, score = F.col("found.lang_pred"), F.col("found.score")
     confirmed = F.coalesce(name == F.col("own")[language], F.lit(False))
-    floor = scored.where(confirmed).agg(F.percentile_approx(score, F.lit(unusual), F.lit(100_000))).first()[0] or 0.0
+    # Not with where(confirmed): Spark would run the network for the filter and once more for the score, in two processes a task.
+    floor = scored.agg(F.percentile_approx(F.when(confirmed, score), F.lit(unusual), F.lit(100_000))).first()[0] or 0.0
     return scored.where((name != UNKNOWN) & (confirmed | (score >= floor))).select("own.*")

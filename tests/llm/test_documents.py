@@ -279,6 +279,19 @@ def test_unfamiliar_text_leaves_at_the_language_stage(spark):
     assert len([i for i in kept if 1000 <= i < 2000]) < 10 and not kept & {2000, 2001}
 
 
+def test_texts_are_judged_once_for_the_floor_and_once_for_the_choice(spark, docs, monkeypatch):
+    judged = spark.sparkContext.accumulator(0)
+
+    @F.udf("lang_pred string, score double")
+    def named(text):
+        judged.add(1)
+        return "en", 0.5
+
+    monkeypatch.setattr(language, "language_of", lambda network, text: named(text))
+    language.in_known_language(docs).collect()
+    assert judged.value == 2 * docs.count()
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_stages_keep_all_columns_of_the_documents(spark, docs, none, empty):
     now = (none if empty else docs).withColumns({"n_chars": F.length("text").cast("long"), "copies": F.lit("own"), "others": F.lit(1.5)})
