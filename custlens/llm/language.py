@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import send_few_texts
 from .common import sampled_texts
 from .hashing import LOWER
 
@@ -172,6 +173,7 @@ def in_known_language(docs: DataFrame, unusual: float = 0.001, key: str = "doc_i
     Returns rows of ``docs`` with all their columns; repeated rows stay or go together.
     Without labelled languages to learn from, all documents stay.
     """
+    send_few_texts(docs.sparkSession)
     network = fit_language_network(docs, key=key, text=text, language=language)
     if network is None:
         return docs

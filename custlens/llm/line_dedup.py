@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import send_few_texts
 from .common import SPACES, free_names
 
 
@@ -53,6 +54,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_chars: int
     empty line and comes back empty. Rows with a null key keep their lines and count for
     no other document; rows that share a key are one document.
     """
+    send_few_texts(docs.sparkSession)
     docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")])
     owner, lost, done = free_names(docs, "line_owner", "line_lost", "line_result")
     lines = long_lines(docs, key, text, min_chars)

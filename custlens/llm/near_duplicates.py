@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import send_few_texts
 from .common import maybe_among, stored
 from .components import components
 from .hashing import Words, mix, text_chunks
@@ -203,6 +204,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id
     key of its class. Documents without words (null, empty, white space) are classes of
     their own. Rows that share a key are one document. An empty table gives an empty result.
     """
+    send_few_texts(docs.sparkSession)
     weights = document_frequencies(docs, text)
     signed = stored(signatures(docs, weights, key, text), "signatures")
     first = signed.groupBy("high", "low").agg(F.min("doc").alias("first"), F.min("bands").alias("bands"))

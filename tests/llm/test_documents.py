@@ -16,6 +16,7 @@ from custlens.llm import language, toxicity
 from custlens.llm import near_duplicates as near
 from custlens.llm.common import maybe_among, sampled_texts, stored
 from custlens.llm.components import components
+from custlens.llm.language import in_known_language
 from custlens.llm.line_dedup import drop_repeated_lines
 from custlens.llm.mixing import mix_sources
 from custlens.llm.near_duplicates import near_duplicates
@@ -25,6 +26,7 @@ from custlens.llm.personal_data import find_personal_data
 from custlens.llm.quality import clean_by_lines
 from custlens.llm.repeated_passages import filter_bits, filter_blocks, least_documents, remove_repeats
 from custlens.llm.tokens import WORD_TOKENIZER, WordEncoder, token_pieces
+from custlens.session import ROWS_AT_ONCE, TEXTS_AT_ONCE
 
 RNG = random.Random(7)
 WORDS = ["".join(RNG.choices("abcdefghilmnoprstu", k=RNG.randint(3, 9))) for _ in range(900)]
@@ -137,6 +139,18 @@ def test_only_texts_with_candidates_are_shuffled(spark):
     assert written < 0.6 * sum(map(len, texts))
 
 
+@pytest.mark.parametrize("operator", [in_known_language, drop_repeated_lines, near_duplicates])
+@pytest.mark.parametrize("limit, most", [(None, TEXTS_AT_ONCE), ("0", TEXTS_AT_ONCE), ("100", 100)])
+def test_texts_reach_python_a_few_at_a_time(spark, none, operator, limit, most):
+    sizes = lambda batches: (pa.record_batch([pa.array([batch.num_rows])], ["n"]) for batch in batches)
+    spark.conf.unset(ROWS_AT_ONCE) if limit is None else spark.conf.set(ROWS_AT_ONCE, limit)
+    try:
+        operator(none)
+        assert spark.range(0, 2000, 1, 1).mapInArrow(sizes, "n long").agg(F.max("n")).first()[0] == most
+    finally:
+        spark.conf.unset(ROWS_AT_ONCE)
+
+
 def test_rows_without_a_partner_are_told_apart(spark):
     keys = spark.range(0, 30_000, 10).withColumnRenamed("id", "k")
     found = maybe_among(spark.range(40_000).withColumnRenamed("id", "k"), keys, "k").where("among")
